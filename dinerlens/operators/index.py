@@ -65,14 +65,14 @@ def read_index(spark: SparkSession, location: str) -> DataFrame:
 def index_stats(spark: SparkSession, location: str) -> DataFrame:
     """Document count, mean rating, number of top-level fields and stored bytes."""
     docs = read_index(spark, location)
-    sizes = docs.select("_metadata.file_path", "_metadata.file_size").distinct().agg(
-        F.sum("file_size").alias("size_bytes")
+    size_bytes = (
+        docs.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]
     )
     counts = docs.agg(F.count(F.lit(1)).alias("doc_count"), F.avg("rating").alias("mean_rating"))
-    return counts.crossJoin(sizes).select(
+    return counts.select(
         F.col("doc_count").cast("long"), "mean_rating",
         F.lit(len(docs.columns)).cast("int").alias("field_count"),
-        F.col("size_bytes").cast("long"),
+        F.lit(size_bytes).cast("long").alias("size_bytes"),
     )
 
 
