@@ -238,3 +238,161 @@ def review_dataset(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("attire_binary", R.encode_binary("attire_bucket", "casual"))
     )
     return out.select(REVIEW_DATASET_COLUMNS)
+
+
+# --- profiles, counts and histograms -------------------------------------------------
+
+PROFILED_TABLES = ("review", "reviewer", "business", "photo", "zip_income")
+
+
+def profile_table(spark: SparkSession, root: str) -> DataFrame:
+    from dinerlens.operators.profiling import profile_table as profile
+
+    out = None
+    for name in PROFILED_TABLES:
+        p = profile(T.read_table(spark, root, name), name)
+        out = p if out is None else out.unionByName(p)
+    return out
+
+
+def value_counts(spark: SparkSession, root: str) -> DataFrame:
+    from dinerlens.operators.profiling import value_counts as counts
+
+    stars = counts(T.read_table(spark, root, "review"), ["stars"], "review.")
+    labels = counts(T.read_table(spark, root, "photo"), ["label"], "photo.")
+    return stars.unionByName(labels)
+
+
+VALUE_COUNTS_SQL = """
+WITH v AS (SELECT 'review.stars' AS column_name,
+                  replace(CAST(stars AS VARCHAR), 'nan', 'NaN') AS value
+           FROM review WHERE stars IS NOT NULL
+           UNION ALL SELECT 'photo.label', label FROM photo WHERE label IS NOT NULL)
+SELECT column_name, value, count(*) AS count,
+       count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share
+FROM v GROUP BY 1, 2
+"""
+
+HISTOGRAM_COLUMNS = ["review_count", "useful", "fans", "average_stars"]
+
+
+def histogram(spark: SparkSession, root: str) -> DataFrame:
+    from dinerlens.operators.scores import equal_width_histogram
+
+    return equal_width_histogram(T.read_table(spark, root, "reviewer"), HISTOGRAM_COLUMNS, 50)
+
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT 'review_count' AS column_name, CAST(review_count AS DOUBLE) AS v FROM reviewer
+           UNION ALL SELECT 'useful', CAST(useful AS DOUBLE) FROM reviewer
+           UNION ALL SELECT 'fans', CAST(fans AS DOUBLE) FROM reviewer
+           UNION ALL SELECT 'average_stars', average_stars FROM reviewer),
+r AS (SELECT column_name, min(v) AS mn, max(v) AS mx FROM v WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY 1),
+b AS (SELECT v.column_name, CASE WHEN r.mx = r.mn THEN 0
+                                 ELSE least(CAST(floor((v.v - r.mn) / ((r.mx - r.mn) / 50)) AS INTEGER), 49) END AS bin
+      FROM v JOIN r USING (column_name) WHERE v.v IS NOT NULL AND NOT isnan(v.v)),
+g AS (SELECT r.column_name, CAST(i.bin AS INTEGER) AS bin, r.mn, r.mx FROM r, range(50) i(bin))
+SELECT g.column_name, g.bin, g.mn + g.bin * ((g.mx - g.mn) / 50) AS lo,
+       CASE WHEN g.bin = 49 THEN g.mx ELSE g.mn + (g.bin + 1) * ((g.mx - g.mn) / 50) END AS hi,
+       (SELECT count(*) FROM b WHERE b.column_name = g.column_name AND b.bin = g.bin) AS count
+FROM g
+"""
+
+
+# --- labelled review samples ---------------------------------------------------------
+
+
+def labelled_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews labelled within their business (review table only)."""
+    return usefulness_label(spark, root)
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    from dinerlens.operators.sampling import stratified_split as split
+
+    return split(labelled_reviews(spark, root), "useful_category", "review_id").select(
+        "review_id", "useful_category", "split"
+    )
+
+
+def stratified_sample(spark: SparkSession, root: str) -> DataFrame:
+    from dinerlens.operators.sampling import stratified_sample as sample
+
+    train = stratified_split(spark, root).filter(F.col("split") == "train")
+    return sample(train, "useful_category", "review_id", 0.1).select("review_id", "useful_category")
+
+
+def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
+    from dinerlens.operators.sampling import stratified_folds as folds
+
+    return folds(labelled_reviews(spark, root), "useful_category", "review_id").select(
+        "review_id", "useful_category", "fold"
+    )
+
+
+def undersample_random(spark: SparkSession, root: str) -> DataFrame:
+    from dinerlens.operators.sampling import undersample
+
+    return undersample(labelled_reviews(spark, root), "useful_category", "review_id").select(
+        "review_id", "useful_category"
+    )
+
+
+def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    from dinerlens.operators.sampling import class_weights as weights
+
+    return weights(labelled_reviews(spark, root), "useful_category")
+
+
+CLASS_WEIGHTS_SQL = """
+WITH l AS (""" + USEFULNESS_LABEL_SQL + """)
+SELECT useful_category, count(*) AS rows,
+       (SELECT count(*) FROM l) / ((SELECT count(DISTINCT useful_category) FROM l) * count(*)) AS weight
+FROM l GROUP BY 1
+"""
+
+
+def encode_categories(spark: SparkSession, root: str) -> DataFrame:
+    from dinerlens.operators.features import category_codes
+
+    business = T.businesses(spark, root)
+    buckets = R.bucket_price(business).join(R.bucket_attire(business), "business_id")
+    labels = labelled_reviews(spark, root)
+    return (
+        category_codes(buckets, "price_bucket")
+        .unionByName(category_codes(buckets, "attire_bucket"))
+        .unionByName(category_codes(labels, "useful_category"))
+    )
+
+
+# --- staging and sinks ---------------------------------------------------------------
+
+
+def stage_review_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Persist typed review, reviewer and business tables in the shared folder."""
+    from dinerlens.sources import files, storage
+
+    def typed(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(T.table_path(root, name))
+
+    sources = {
+        "review": (typed("review", files.REVIEW_SCHEMA), "review_id", False),
+        "reviewer": (typed("reviewer", files.REVIEWER_SCHEMA), "user_id", True),
+        "business": (typed("business", files.BUSINESS_SCHEMA), "business_id", True),
+    }
+    return files.stage_tables(spark, sources, f"{storage.shared_root(spark)}/staged")
+
+
+def sink_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the review table as header CSV (overwrite) and read it back typed."""
+    import uuid
+
+    from dinerlens.sources import files, storage
+
+    path = f"{storage.shared_root(spark)}/csv_sink/{uuid.uuid4().hex}"
+    review = T.read_table(spark, root, "review")
+    files.write_csv(review, path, "overwrite")
+    return files.read_csv(spark, path, review.schema)
+
+
+SINK_CSV_SQL = "SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date FROM review"

@@ -31,7 +31,9 @@ def _norm(value):
         if math.isnan(value):
             return "NaN"
         r = round(value, 6)
-        return 0.0 if r == 0 else r
+        if r == int(r) and abs(r) < 2**53:
+            return int(r)
+        return r
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tolist"):
@@ -40,6 +42,10 @@ def _norm(value):
         return value.tz_localize(None).isoformat() if value.tzinfo else value.isoformat()
     if isinstance(value, bool):
         return int(value)
+    if isinstance(value, int):
+        return value
+    if hasattr(value, "item"):
+        return _norm(value.item())
     return value
 
 
