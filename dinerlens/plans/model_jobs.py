@@ -15,6 +15,8 @@ from dinerlens.operators import documents as D
 from dinerlens.operators import encoders as EN
 from dinerlens.operators import metrics as M
 from dinerlens.operators import models as MO
+from dinerlens.operators import neighbors as NB
+from dinerlens.operators import reviews as RV
 from dinerlens.operators import sampling as SM
 from dinerlens.plans import feature_jobs as FJ
 from dinerlens.plans import photo_jobs as PJ
@@ -348,3 +350,68 @@ def local_explanations(spark: SparkSession, root: str, samples: int = 200, top:
     expl = scored.groupBy("review_id").applyInPandas(fit, "review_id string, rank int, feature string, weight double")
     text = T.reviews(spark, root).select("review_id", "text")
     return expl.join(text, "review_id", "left")
+
+
+# --- neighbours -------------------------------------------------------------------------
+
+
+BINARY_TARGETS = ["price_binary", "attire_binary"]
+
+
+def _neighbour_rows(spark: SparkSession, root: str) -> DataFrame:
+    rows = FJ.model_rows(spark, root)
+    vec = F.array(*[F.col(c).cast("double") for c in RV.MODEL_NUMERIC_COLUMNS])
+    return rows.select("review_id", "split", "useful_category", *BINARY_TARGETS, vec.alias("x"))
+
+
+def knn_impute(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Missing price and attire codes filled by the majority of the 5 nearest known
+    train rows (unscaled numeric predictors)."""
+    rows = storage.checkpoint_table(_neighbour_rows(spark, root))
+    out = rows.select("review_id", *BINARY_TARGETS)
+    for col in BINARY_TARGETS:
+        refs = rows.filter((F.col("split") == "train") & F.col(col).isNotNull())
+        missing = rows.filter(F.col(col).isNull())
+        nn = NB.knn_join(missing, refs, "x", k, "review_id", "review_id", payload=[col])
+        filled = NB.majority_vote(nn, col).select(F.col("qid").alias("review_id"), F.col(col).alias(f"_f_{col}"))
+        out = out.join(filled, "review_id", "left").withColumn(col, F.coalesce(F.col(col), F.col(f"_f_{col}"))).drop(
+            f"_f_{col}"
+        )
+    return out.select("review_id", F.col("price_binary").cast("int"), F.col("attire_binary").cast("int"))
+
+
+def knn_cv_accuracy(spark: SparkSession, root: str, k: int = 5, folds: int = 5) -> DataFrame:
+    rows = storage.checkpoint_table(_neighbour_rows(spark, root))
+    out = None
+    for col in BINARY_TARGETS:
+        known = rows.filter((F.col("split") == "train") & F.col(col).isNotNull())
+        folded = SM.stratified_folds(known, col, "review_id", folds)
+        nn = NB.knn_join(folded, folded, "x", k, "review_id", "review_id", payload=[col], group="fold")
+        pred = NB.majority_vote(nn, col).select(F.col("qid").alias("review_id"), F.col(col).alias("_pred"))
+        scored = folded.join(pred, "review_id").groupBy("fold").agg(
+            F.avg((F.col("_pred") == F.col(col)).cast("double")).alias("accuracy")
+        )
+        mean = scored.agg(F.avg("accuracy").alias("accuracy")).select(F.lit(-1).alias("fold"), "accuracy")
+        part = scored.unionByName(mean).select(F.lit(col).alias("column_name"), F.col("fold").cast("int"), "accuracy")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _resample_rows(spark: SparkSession, root: str) -> DataFrame:
+    labelled = FJ.split_labels(spark, root).select("review_id", "useful_category")
+    numeric = FJ.RJ.coerce_numeric_dropna(spark, root)
+    vec = F.array(*[F.col(c) for c in RV.MODEL_NUMERIC_COLUMNS])
+    return storage.checkpoint_table(labelled.join(numeric, "review_id").select("review_id", "useful_category",
+                                                                              vec.alias("features")))
+
+
+def oversample_smote(spark: SparkSession, root: str) -> DataFrame:
+    return NB.smote(_resample_rows(spark, root), "useful_category", "review_id", "features")
+
+
+def oversample_adasyn(spark: SparkSession, root: str) -> DataFrame:
+    rows = _resample_rows(spark, root)
+    counts = sorted(((r[1], r[0]) for r in rows.groupBy("useful_category").count().collect()))
+    if len(counts) < 2:
+        return rows.select(F.lit(False).alias("synthetic"), "useful_category", "features")
+    return NB.adasyn(rows, "useful_category", "review_id", "features", counts[0][1], counts[-1][1])
