@@ -176,3 +176,35 @@ def read_staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no staged table {name} in {folder}")
     return spark.read.parquet(path)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder`` (recursively) as (path, relative, length).
+
+    Listed through Hadoop's file system API, which keeps names starting with '_' or
+    '-' that Spark's file sources would skip.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = fs.makeQualified(base).toString().rstrip("/") + "/"
+    it = fs.listFiles(base, True)
+    rows = []
+    while it.hasNext():
+        st = it.next()
+        full = st.getPath().toString()
+        rows.append((full, full[len(prefix):] if full.startswith(prefix) else full, int(st.getLen())))
+    return spark.createDataFrame(rows, "path string, relative string, length bigint")
+
+
+def labeled_images(files: DataFrame, classes: DataFrame, split: str) -> DataFrame:
+    """Images laid out as <split>/<class name>/<id>.<ext>: path, class_id, split.
+
+    ``classes`` has class_id and class_name; files of unknown classes give no row.
+    """
+    parts = files.select(
+        "path",
+        F.regexp_extract("relative", r"^([^/]+)/([^/]+)/[^/]+$", 1).alias("split"),
+        F.regexp_extract("relative", r"^([^/]+)/([^/]+)/[^/]+$", 2).alias("class_name"),
+    ).filter(F.col("split") == split)
+    return parts.join(F.broadcast(classes), "class_name", "inner").select("path", "class_id", "split")
