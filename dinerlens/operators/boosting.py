@@ -108,9 +108,15 @@ def boost(
         counts = {r[0]: r[1] for r in data.groupBy("_y").count().collect()}
         minority_sign = min(counts, key=lambda k: (counts[k], k)) if counts else 1.0
     stumps: list[Stump] = []
-    if state_dir and storage.list_names(spark, state_dir):
-        rows = spark.read.json(f"{state_dir}/r*").orderBy("round").collect()
-        stumps = [Stump(**{k: r[k] for k in Stump.__dataclass_fields__}) for r in rows]
+    finished = False
+    if state_dir:
+        names = storage.list_names(spark, state_dir)
+        if any(n.startswith("r") for n in names):
+            rows = spark.read.json(f"{state_dir}/r*").orderBy("round").collect()
+            stumps = [Stump(**{k: r[k] for k in Stump.__dataclass_fields__}) for r in rows]
+        finished = "finished" in names
+    if finished:
+        return stumps
     cost = cost_factor or 1.0
     bucket_cols = []
     for j, cuts in enumerate(thresholds):
@@ -162,6 +168,10 @@ def boost(
             )
         if cost_factor is None and stump.error <= 1e-10:
             break
+    if state_dir:
+        spark.createDataFrame([(len(stumps),)], "rounds int").coalesce(1).write.mode("errorifexists").json(
+            f"{state_dir}/finished"
+        )
     return stumps
 
 

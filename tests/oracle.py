@@ -27,6 +27,8 @@ def duckdb_frame(sql: str, root: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value).hex()
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
