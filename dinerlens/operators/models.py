@@ -47,7 +47,7 @@ def fit_logistic_l2(train: DataFrame, c: float, n_rows: int) -> LogisticRegressi
     penalised like a weight (a constant feature instead of a free intercept)."""
     return LogisticRegression(
         featuresCol="features", labelCol="label", regParam=1.0 / (c * max(n_rows, 1)), elasticNetParam=0.0,
-        fitIntercept=False, standardization=False, maxIter=1000, tol=1e-12,
+        fitIntercept=False, standardization=False, maxIter=500, tol=1e-10,
     ).fit(train)
 
 

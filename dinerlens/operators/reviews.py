@@ -174,17 +174,39 @@ def usefulness_label(
     )
 
 
-def expand_flags(business: DataFrame) -> DataFrame:
-    """Fourteen 0/1 parking and ambience flags per business."""
+def flag_columns() -> list:
+    """The fourteen 0/1 parking and ambience flag expressions over ``attributes``."""
     parking = A.parse_dict_literal(A.attribute("attributes", A.PARKING_ATTRIBUTE))
     ambience = A.parse_dict_literal(A.attribute("attributes", A.AMBIENCE_ATTRIBUTE))
+    return [A.flag(parking, k).alias(f"parking_{k}") for k in A.PARKING_KEYS] + [
+        A.flag(ambience, k).alias(f"ambience_{k}") for k in A.AMBIENCE_KEYS
+    ]
+
+
+def bucket_columns() -> list:
+    """Raw and bucketed price and attire expressions over ``attributes``."""
+    price = A.attribute("attributes", A.PRICE_ATTRIBUTE)
+    attire = A.attribute("attributes", A.ATTIRE_ATTRIBUTE)
+    return [
+        price.alias("price_raw"), A.price_bucket(price).alias("price_bucket"),
+        attire.alias("attire_raw"), A.attire_bucket(attire).alias("attire_bucket"),
+    ]
+
+
+def business_features(business: DataFrame) -> DataFrame:
+    """Business columns renamed for the star join plus ZIP code, flags and buckets,
+    all computed in one projection of the business table."""
+    renamed = [F.col(old).alias(new) for old, new in BUSINESS_COLUMNS]
     return business.select(
-        "business_id",
-        *[A.flag(parking, k).alias(f"parking_{k}") for k in A.PARKING_KEYS],
-        *[A.flag(ambience, k).alias(f"ambience_{k}") for k in A.AMBIENCE_KEYS],
+        *renamed, normalize_zip(F.col("postal_code")).alias("zip_code"), *flag_columns(), *bucket_columns()
     )
 
 
+def expand_flags(business: DataFrame) -> DataFrame:
+    """Fourteen 0/1 parking and ambience flags per business."""
+    return business.select("business_id", *flag_columns())
+
+
 def extract_attributes(business: DataFrame) -> DataFrame:
     """Raw parking, ambience, attire and price strings of each business."""
     return business.select(
@@ -232,6 +254,19 @@ def coerce_numeric_dropna(joined: DataFrame, columns: list[str] | None = None, k
     return cast.filter(keep)
 
 
+def keep_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Cast model columns to double in place and keep rows where all are usable
+    (the same rule as ``coerce_numeric_dropna``, without a join back)."""
+    cols = columns or MODEL_NUMERIC_COLUMNS
+    out = df
+    for c in cols:
+        out = out.withColumn(c, F.col(c).try_cast("double"))
+    keep = F.lit(True)
+    for c in cols:
+        keep = keep & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    return out.filter(keep)
+
+
 def project_columns(joined: DataFrame) -> DataFrame:
     """Modelling columns of the joined reviews, ids and raw votes dropped."""
     return joined.select(

@@ -13,6 +13,7 @@ from dinerlens.operators import features as FE
 from dinerlens.operators import reviews as R
 from dinerlens.operators import text_features as TF
 from dinerlens.plans import review_jobs as RJ
+from dinerlens.sources import storage
 from dinerlens.sources import tables as T
 
 # Skewed count features that get a log transform before standardising.
@@ -26,8 +27,9 @@ MODEL_FEATURE_COLUMNS = MODEL_SCALED_COLUMNS + SKEWED_COLUMNS
 
 
 def split_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled reviews with their seeded train/test split."""
-    return RJ.stratified_split(spark, root)
+    """Labelled reviews with their seeded train/test split, checkpointed to the shared
+    folder because every fitted step reads it several times."""
+    return storage.checkpoint_table(RJ.stratified_split(spark, root))
 
 
 def _long(df: DataFrame, columns: list[str], value_type: str = "double", name: str = "scaled") -> DataFrame:
@@ -58,7 +60,7 @@ def model_rows(spark: SparkSession, root: str) -> DataFrame:
     business = T.businesses(spark, root)
     buckets = R.bucket_price(business).join(R.bucket_attire(business), "business_id")
     text = T.reviews(spark, root).select("review_id", "business_id", "text")
-    return (
+    rows = (
         split_labels(spark, root)
         .join(numeric, "review_id", "inner")
         .join(derived, "review_id", "inner")
@@ -67,6 +69,7 @@ def model_rows(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("price_binary", R.encode_binary("price_bucket", "cheap"))
         .withColumn("attire_binary", R.encode_binary("attire_bucket", "casual"))
     )
+    return storage.checkpoint_table(rows)
 
 
 def log_scale_skewed(spark: SparkSession, root: str) -> DataFrame:

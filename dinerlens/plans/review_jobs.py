@@ -220,20 +220,25 @@ REVIEW_DATASET_COLUMNS = (
 def review_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The labelled, feature-complete review table for usefulness classification.
 
-    Star join, then the ZIP income join (inner), then the per-business labels over
-    the joined rows (reviews by unknown users count towards group sizes and cut
-    points), then derived features, price and attire buckets, and finally the drop
-    of rows with a missing model number (which removes reviews by unknown users).
+    Business-level work (ZIP income, flags, price and attire buckets) is done once on
+    the business table. Reviews are joined to businesses with an income row (inner),
+    labelled within their business (reviews by unknown users count towards group
+    sizes and cut points), then joined to their reviewers; rows with a missing model
+    number are dropped last, which removes reviews by unknown users.
     """
-    joined = _joined_with_income(spark, root)
-    labelled = R.usefulness_label(joined)
-    numeric = R.coerce_numeric_dropna(labelled, R.MODEL_NUMERIC_COLUMNS)
-    kept = labelled.drop(*R.MODEL_NUMERIC_COLUMNS).join(numeric, "review_id", "inner")
-    business = T.businesses(spark, root)
-    feats = R.derived_features(kept, R.expand_flags(business))
-    buckets = R.bucket_price(business).join(R.bucket_attire(business), "business_id")
+    income = F.broadcast(R.first_income_per_zip(T.read_table(spark, root, "zip_income")))
+    b = R.business_features(T.businesses(spark, root)).join(income, "zip_code", "inner")
+    reviews = T.reviews(spark, root).select(R.REVIEW_COLUMNS)
+    labelled = R.usefulness_label(reviews.join(b, "business_id", "inner"))
+    users = R._renamed(T.reviewers(spark, root), R.REVIEWER_COLUMNS)
+    kept = R.keep_numeric(labelled.join(users, "user_id", "left"), R.MODEL_NUMERIC_COLUMNS)
+    compliments = sum(F.coalesce(F.col(c), F.lit(0)) for c in T.COMPLIMENT_COLUMNS)
     out = (
-        feats.join(buckets, "business_id", "left")
+        kept.withColumn("user_total_votes", F.col("user_useful") - F.col("useful"))
+        .withColumn("user_total_compliments", compliments.cast("bigint"))
+        .withColumn("parking_count", sum(F.col(c) for c in R.PARKING_FLAG_COLUMNS).cast("int"))
+        .withColumn("ambience_count", sum(F.col(c) for c in R.AMBIENCE_FLAG_COLUMNS).cast("int"))
+        .withColumn("region_income", (F.col("families_median_income") + F.col("families_mean_income")) / 2)
         .withColumn("price_binary", R.encode_binary("price_bucket", "cheap"))
         .withColumn("attire_binary", R.encode_binary("attire_bucket", "casual"))
     )

@@ -229,8 +229,9 @@ FROM search_query q, v WHERE q.vector IS NOT NULL
 
 
 def l2_normalize(spark: SparkSession, root: str) -> DataFrame:
-    v = TB.vectors(spark, root)
-    return v.select("kind", "item_id", "slot", V.l2_normalize(F.col("vector")).alias("unit"))
+    v = TB.vectors(spark, root).withColumn("_n", V.norm(F.col("vector")))
+    unit = F.transform(V.as_double(F.col("vector")), lambda x: F.try_divide(x, F.when(F.col("_n") != 0, F.col("_n"))))
+    return v.select("kind", "item_id", "slot", unit.alias("unit"))
 
 
 def shannon_diversity(spark: SparkSession, root: str) -> DataFrame:
