@@ -333,3 +333,8 @@ def stratified_split_3way(spark: SparkSession, root: str) -> DataFrame:
 def group_split(spark: SparkSession, root: str) -> DataFrame:
     food = _photo(spark, root).filter(F.col("label") == "food")
     return SM.group_split(food, "business_id").select("photo_id", "business_id", "split")
+
+
+def photo_dataset_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Food photos left out of the photo dataset, counted by reason."""
+    return photo_dataset_frames(spark, root)["drops"]
