@@ -112,63 +112,101 @@ def feature_importance(spark: SparkSession, root: str, top: int = 20) -> DataFra
     )
 
 
+def _weighted_f1(counts: list) -> float:
+    """Support-weighted F1 from (label, prediction, count) rows."""
+    labels = sorted({c[0] for c in counts} | {c[1] for c in counts})
+    n = sum(c[2] for c in counts)
+    total = 0.0
+    for lab in labels:
+        tp = sum(c[2] for c in counts if c[0] == lab and c[1] == lab)
+        pred = sum(c[2] for c in counts if c[1] == lab)
+        sup = sum(c[2] for c in counts if c[0] == lab)
+        p = tp / pred if pred else 0.0
+        r = tp / sup if sup else 0.0
+        total += (2 * p * r / (p + r) if p + r else 0.0) * sup
+    return total / n if n else 0.0
+
+
 def learning_curve(spark: SparkSession, root: str, sizes=(0.2, 0.4, 0.6, 0.8, 1.0), k: int = 5) -> DataFrame:
     """Mean train and validation weighted F1 of the L2 logistic model over k folds
-    at growing shares of each fold's training rows."""
+    at growing shares of each fold's training rows (a seeded share of rows).
+
+    All fits are scored in one pass: the predictions of every (size, fold) model are
+    unioned and reduced to label x prediction counts by a single aggregate.
+    """
     frame = usefulness_frame(spark, root).filter(F.col("split") == "train")
-    folded = SM.stratified_folds(frame, "useful_category", "review_id", k).withColumn(
-        "_h", SM.seeded_order("review_id", 7)
+    folded = storage.checkpoint_table(
+        SM.stratified_folds(frame, "useful_category", "review_id", k).withColumn(
+            "_u", F.pmod(SM.seeded_order("review_id", 7), F.lit(1 << 30)) / float(1 << 30)
+        )
     )
-    ranked = SM.ranked(folded, "fold", "review_id", 7)
-    results = []
+    scored = None
     for size in sizes:
         for f in range(k):
-            fit_rows = ranked.filter(F.col("fold") != f)
+            fit_rows = folded.filter((F.col("fold") != f) & (F.col("_u") < size))
             n = fit_rows.count()
-            fit_rows = fit_rows.orderBy("_h", "review_id").limit(max(1, int(size * n)))
-            model = MO.fit_logistic_l2(fit_rows, 0.05, max(1, int(size * n)))
-            for part, rows in (("train", fit_rows), ("val", ranked.filter(F.col("fold") == f))):
-                pred = model.transform(rows).select("label", "prediction")
-                report = M.classification_report(pred).filter(F.col("class") == "weighted avg").first()
-                results.append((float(size), f, part, float(report["f1"] if report else 0.0)))
-    df = spark.createDataFrame(results, "size double, fold int, part string, f1 double")
-    return df.groupBy("size").agg(
-        F.avg(F.when(F.col("part") == "train", F.col("f1"))).alias("train_f1"),
-        F.avg(F.when(F.col("part") == "val", F.col("f1"))).alias("val_f1"),
-    )
+            if n == 0:
+                continue
+            model = MO.LogisticRegression(
+                featuresCol="features", labelCol="label", regParam=1.0 / (0.05 * n), fitIntercept=True,
+                standardization=False, maxIter=100, tol=1e-6,
+            ).fit(fit_rows)
+            part = F.when((F.col("fold") != f) & (F.col("_u") < size), "train").when(F.col("fold") == f, "val")
+            p = model.transform(folded).select(
+                F.lit(size).alias("size"), F.lit(f).alias("k"), part.alias("part"), "label", "prediction"
+            ).filter(F.col("part").isNotNull())
+            scored = p if scored is None else scored.unionByName(p)
+    counts = scored.groupBy("size", "k", "part", "label", "prediction").count().collect()
+    groups: dict = {}
+    for r in counts:
+        groups.setdefault((r["size"], r["k"], r["part"]), []).append((r["label"], r["prediction"], r["count"]))
+    rows = {}
+    for (size, f, part), c in groups.items():
+        rows.setdefault(size, {"train": [], "val": []})[part].append(_weighted_f1(c))
+    out = [(float(sz), sum(v["train"]) / len(v["train"]), sum(v["val"]) / len(v["val"])) for sz, v in rows.items()]
+    return spark.createDataFrame(out, "size double, train_f1 double, val_f1 double")
 
 
 def grid_search(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
-    """Five-fold search over sampler x trees x depth x class weights for the forest,
-    scored by weighted F1; returns every setting's mean score, best first."""
+    """Five-fold search over 72 forest settings: sampler (none, undersample) x
+    reduction (all features, PCA to 5) x trees (10, 40, 80) x depth (3, 6, 10) x
+    class weights (none, balanced), scored by weighted F1; every setting's mean
+    score, best first. Undersampling and the PCA fit happen on the training rows."""
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
     from pyspark.ml.classification import RandomForestClassifier
 
+    from pyspark.ml.feature import PCA
+
     frame = usefulness_frame(spark, root).filter(F.col("split") == "train")
     frame = SM.stratified_folds(frame, "useful_category", "review_id", folds)
-    weighted = MO.balanced_weights(frame).withColumn("unit", F.lit(1.0))
+    weighted = storage.checkpoint_table(MO.balanced_weights(frame).withColumn("unit", F.lit(1.0)))
+    reduced = PCA(k=5, inputCol="features", outputCol="reduced").fit(weighted).transform(weighted)
     results = []
-    for sampler in ("none", "undersample"):
-        data = weighted if sampler == "none" else SM.undersample(weighted, "label", "review_id")
+    for sampler, reduction in [(s, r) for s in ("none", "undersample") for r in ("all", "pca5")]:
+        base = weighted if reduction == "all" else reduced.drop("features").withColumnRenamed("reduced", "features")
+        data = base if sampler == "none" else SM.undersample(base, "label", "review_id")
         rf = RandomForestClassifier(featuresCol="features", labelCol="label", seed=42)
         grid = (
             ParamGridBuilder()
-            .addGrid(rf.numTrees, [20, 80, 200])
-            .addGrid(rf.maxDepth, [5, 10, 20])
+            .addGrid(rf.numTrees, [10, 40, 80])
+            .addGrid(rf.maxDepth, [3, 6, 10])
             .addGrid(rf.weightCol, ["unit", "weight"])
             .build()
         )
         cv = CrossValidator(
-            estimator=rf, estimatorParamMaps=grid, foldCol="fold", parallelism=4, seed=42,
+            estimator=rf, estimatorParamMaps=grid, foldCol="fold", numFolds=folds, parallelism=8, seed=42,
             evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="weightedFMeasure"),
         )
         model = cv.fit(data)
         for params, score in zip(grid, model.avgMetrics):
             named = {p.name: v for p, v in params.items()}
-            results.append((sampler, int(named["numTrees"]), int(named["maxDepth"]), named["weightCol"], float(score)))
-    df = spark.createDataFrame(results, "sampler string, trees int, depth int, weights string, weighted_f1 double")
-    return df.orderBy(F.col("weighted_f1").desc(), "sampler", "trees", "depth", "weights")
+            results.append((sampler, reduction, int(named["numTrees"]), int(named["maxDepth"]), named["weightCol"],
+                            float(score)))
+    df = spark.createDataFrame(
+        results, "sampler string, reduction string, trees int, depth int, weights string, weighted_f1 double"
+    )
+    return df.orderBy(F.col("weighted_f1").desc(), "sampler", "reduction", "trees", "depth", "weights")
 
 
 # --- photo heads ----------------------------------------------------------------------
