@@ -54,20 +54,32 @@ def standard_scale(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled reviews with numeric values, derived features, buckets, text and split."""
-    numeric = RJ.coerce_numeric_dropna(spark, root)
-    derived = RJ.review_derived_features(spark, root)
-    business = T.businesses(spark, root)
-    buckets = R.bucket_price(business).join(R.bucket_attire(business), "business_id")
-    text = T.reviews(spark, root).select("review_id", "business_id", "text")
-    rows = (
-        split_labels(spark, root)
-        .join(numeric, "review_id", "inner")
-        .join(derived, "review_id", "inner")
-        .join(text, "review_id", "inner")
-        .join(buckets.select("business_id", "price_bucket", "attire_bucket"), "business_id", "left")
-        .withColumn("price_binary", R.encode_binary("price_bucket", "cheap"))
-        .withColumn("attire_binary", R.encode_binary("attire_bucket", "casual"))
+    """Labelled reviews with numeric values, derived features, buckets and split.
+
+    One plan: the split labels cut the review table down first, then businesses
+    with an income row (inner), then known reviewers (inner); rows with a missing
+    model number are dropped. Checkpointed, as every fitted step reads it again.
+    """
+    income = F.broadcast(R.first_income_per_zip(T.read_table(spark, root, "zip_income")))
+    business = R.business_features(T.businesses(spark, root)).join(income, "zip_code", "inner")
+    users = R._renamed(T.reviewers(spark, root), R.REVIEWER_COLUMNS)
+    labels = split_labels(spark, root).select("review_id", "useful_category", "split")
+    reviews = T.reviews(spark, root).select(R.REVIEW_COLUMNS).drop("text")
+    joined = reviews.join(labels, "review_id", "inner").join(business, "business_id", "inner").join(
+        users, "user_id", "inner"
+    )
+    kept = R.keep_numeric(joined, R.MODEL_NUMERIC_COLUMNS)
+    compliments = sum(F.coalesce(F.col(c), F.lit(0)) for c in T.COMPLIMENT_COLUMNS)
+    rows = kept.select(
+        "review_id", "business_id", "useful_category", "split", *R.MODEL_NUMERIC_COLUMNS,
+        (F.col("user_useful") - F.col("useful")).alias("user_total_votes"),
+        compliments.cast("bigint").alias("user_total_compliments"),
+        sum(F.col(c) for c in R.PARKING_FLAG_COLUMNS).cast("int").alias("parking_count"),
+        sum(F.col(c) for c in R.AMBIENCE_FLAG_COLUMNS).cast("int").alias("ambience_count"),
+        ((F.col("families_median_income") + F.col("families_mean_income")) / 2).alias("region_income"),
+        "price_bucket", "attire_bucket",
+        R.encode_binary("price_bucket", "cheap").alias("price_binary"),
+        R.encode_binary("attire_bucket", "casual").alias("attire_binary"),
     )
     return storage.checkpoint_table(rows)
 
@@ -163,7 +175,7 @@ def tokenize_ngrams(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stop_words(spark: SparkSession) -> list[str]:
-    return [r[0] for r in TF.stop_word_table(spark).collect()]
+    return list(TF.ENGLISH_STOP_WORDS)
 
 
 def _counts_and_vocab(spark: SparkSession, root: str, size: int):
