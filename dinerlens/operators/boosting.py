@@ -11,6 +11,7 @@ as they are found, so a stopped run resumes from the last finished round.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import asdict, dataclass
 
@@ -111,10 +112,9 @@ def boost(
     finished = False
     if state_dir:
         names = storage.list_names(spark, state_dir)
-        if any(n.startswith("r") for n in names):
-            rows = spark.read.json(f"{state_dir}/r*").orderBy("round").collect()
-            stumps = [Stump(**{k: r[k] for k in Stump.__dataclass_fields__}) for r in rows]
-        finished = "finished" in names
+        rounds_done = sorted(n for n in names if n.startswith("r") and n.endswith(".json"))
+        stumps = [Stump(**json.loads(storage.read_small_text(spark, f"{state_dir}/{n}"))) for n in rounds_done]
+        finished = "finished.json" in names
     if finished:
         return stumps
     cost = cost_factor or 1.0
@@ -163,15 +163,11 @@ def boost(
             stump.alpha = 0.5 * math.log((1 - e) / e)
         stumps.append(stump)
         if state_dir:
-            spark.createDataFrame([asdict(stump)]).coalesce(1).write.mode("errorifexists").json(
-                f"{state_dir}/r{rnd:04d}"
-            )
+            storage.write_small_text(spark, f"{state_dir}/r{rnd:04d}.json", json.dumps(asdict(stump)))
         if cost_factor is None and stump.error <= 1e-10:
             break
     if state_dir:
-        spark.createDataFrame([(len(stumps),)], "rounds int").coalesce(1).write.mode("errorifexists").json(
-            f"{state_dir}/finished"
-        )
+        storage.write_small_text(spark, f"{state_dir}/finished.json", json.dumps({"rounds": len(stumps)}))
     return stumps
 
 

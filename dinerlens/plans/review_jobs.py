@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinerlens.functions import attributes as A
 from dinerlens.functions.text import normalize_zip as zip5
 from dinerlens.operators import reviews as R
 from dinerlens.sources import tables as T
@@ -401,3 +402,50 @@ def sink_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 SINK_CSV_SQL = "SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date FROM review"
+
+
+def _flag_sql(column: str, key: str) -> str:
+    pair = rf"""[{{,]\s*('{key}'|"{key}")\s*:\s*True\s*[,}}]"""
+    return f"CASE WHEN regexp_matches({column}, '{_sql_quote(A.FLAT_DICT_PATTERN)}') " \
+           f"AND regexp_matches({column}, '{_sql_quote(pair)}') THEN 1 ELSE 0 END"
+
+
+def _sql_quote(text: str) -> str:
+    return text.replace("'", "''")
+
+
+def _flags_sql() -> str:
+    parking = ",\n       ".join(f"{_flag_sql('p', k)} AS parking_{k}" for k in A.PARKING_KEYS)
+    ambience = ",\n       ".join(f"{_flag_sql('m', k)} AS ambience_{k}" for k in A.AMBIENCE_KEYS)
+    strip = "regexp_replace(regexp_replace({}, '^\"(.*)\"$', '\\1', 's'), '^u', '')"
+    return f"""
+WITH a AS (SELECT business_id,
+                  coalesce({strip.format("attributes['BusinessParking']")}, '') AS p,
+                  coalesce({strip.format("attributes['Ambience']")}, '') AS m
+           FROM business)
+SELECT business_id,
+       {parking},
+       {ambience}
+FROM a
+"""
+
+
+EXPAND_FLAGS_SQL = _flags_sql()
+
+REVIEW_DERIVED_FEATURES_SQL = """
+WITH f AS (""" + EXPAND_FLAGS_SQL + """),
+z AS (""" + JOIN_ZIP_INCOME_SQL + """),
+r AS (SELECT DISTINCT review_id, user_id, business_id, useful FROM review),
+u AS (SELECT DISTINCT * FROM reviewer)
+SELECT r.review_id, u.useful - r.useful AS user_total_votes,
+       coalesce(u.compliment_hot, 0) + coalesce(u.compliment_more, 0) + coalesce(u.compliment_profile, 0)
+       + coalesce(u.compliment_cute, 0) + coalesce(u.compliment_list, 0) + coalesce(u.compliment_note, 0)
+       + coalesce(u.compliment_plain, 0) + coalesce(u.compliment_cool, 0) + coalesce(u.compliment_funny, 0)
+       + coalesce(u.compliment_writer, 0) + coalesce(u.compliment_photos, 0) AS user_total_compliments,
+       f.parking_garage + f.parking_street + f.parking_validated + f.parking_lot + f.parking_valet AS parking_count,
+       f.ambience_touristy + f.ambience_hipster + f.ambience_romantic + f.ambience_divey + f.ambience_intimate
+       + f.ambience_trendy + f.ambience_upscale + f.ambience_classy + f.ambience_casual AS ambience_count,
+       (z.families_median_income + z.families_mean_income) / 2 AS region_income
+FROM r JOIN z ON r.business_id = z.business_id JOIN u ON r.user_id = u.user_id
+JOIN f ON f.business_id = r.business_id
+"""

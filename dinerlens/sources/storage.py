@@ -84,3 +84,32 @@ def checkpoint_table(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut a long lineage with a reliable checkpoint in the shared folder."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (job state, markers) through the Hadoop file system,
+    without a Spark job; the file appears whole or not at all (temp file + rename)."""
+    fs, jpath, jvm = _hadoop_fs(spark, path)
+    tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, jpath):
+        raise OSError(f"could not commit {path}")
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    fs, jpath, jvm = _hadoop_fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        data = bytearray()
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+        while line is not None:
+            data.extend((line + "\n").encode("utf-8"))
+            line = reader.readLine()
+        return data.decode("utf-8")
+    finally:
+        stream.close()
