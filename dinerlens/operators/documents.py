@@ -156,7 +156,7 @@ def document_vectors(
     """
     accepted = accepted_businesses(business, photo)
     photos = embedded_photos(photo, vectors).join(accepted, "business_id", "left_semi")
-    ranked = group_rank(photos, ["business_id"], [F.col("ord"), F.col("photo_id")], out="pos")
+    ranked = group_rank(photos, ["business_id"], ["ord", "photo_id"], out="pos")
     photo_rows = ranked.filter(F.col("pos") <= max_photo).select(
         "business_id", F.lit("photo").alias("modality"), F.col("pos").cast("int").alias("pos"), "vector"
     )

@@ -77,10 +77,14 @@ def confusion_matrix(df: DataFrame, n_classes: int, label: str = "label", predic
 
 def running_sums(df: DataFrame, order: Column, values: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over all rows up to and including this one
-    in ``order`` (which must be total). Range-partitioned so it scales past one task."""
+    in ``order`` (which must be total). Range-partitioned so it scales past one task;
+    the ranged table is checkpointed with its partition ids so local sums and
+    partition offsets come from the same range partitioning."""
+    from dinerlens.sources.storage import checkpoint_table
+
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    ranged = checkpoint_table(df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id()))
     local_w = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged
     for v in values:

@@ -13,38 +13,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cols(names) -> list[Column]:
-    return [F.col(n) if isinstance(n, str) else n for n in names]
-
-
 def group_rank(
     df: DataFrame,
     keys: list[str],
-    order: list[str | Column],
+    order: list[str],
     out: str = "rank",
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = 1-based row number within ``keys`` by ``order``.
 
-    ``order`` must be a total order within a group (end it with a unique id).
+    ``order`` names columns forming a total
+    order within a group (end it with a unique id). Only the key and order columns
+    are ranged and ranked; the narrow ranged table is checkpointed to the shared
+    folder together with its partition ids, so the local ranks and the partition
+    offsets are computed from one materialised range partitioning (a range
+    shuffle samples its input, and two executions could draw different bounds).
+    The ranks are then joined back on the key and order columns.
     """
+    from dinerlens.sources.storage import checkpoint_table
+
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = _cols(order)
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols).withColumn(
-        "_part", F.spark_partition_id()
+    names = list(order)
+    cols = list(dict.fromkeys([*keys, *names]))
+    narrow = df.select(*cols)
+    ranged = checkpoint_table(
+        narrow.repartitionByRange(n, *[F.col(c) for c in keys], *[F.col(c) for c in names]).withColumn(
+            "_part", F.spark_partition_id()
+        )
     )
+    # The window and offsets tolerate NULL keys (grouping treats NULLs as equal);
+    # the join back uses null-safe equality for the same reason.
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order_cols))
+        "_local", F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*[F.col(c) for c in names]))
     )
     counts = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return (
-        local.join(offsets, [*keys, "_part"], "inner")
-        .withColumn(out, (F.col("_local") + F.col("_offset")).cast("long"))
-        .drop("_part", "_local", "_offset")
+    ranks = local.join(offsets, [*keys, "_part"], "inner").select(
+        *[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)],
+        (F.col("_local") + F.col("_offset")).cast("long").alias(out),
     )
+    cond = [df[c].eqNullSafe(ranks[f"_k{i}"]) for i, c in enumerate(cols)]
+    return df.join(ranks, cond, "inner").drop(*[f"_k{i}" for i in range(len(cols))])
 
 
 def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int, out: str = "rank") -> DataFrame:

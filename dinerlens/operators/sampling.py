@@ -47,7 +47,7 @@ def allocate(counts: DataFrame, label: str, total: Column, size: str = "_size",
 def ranked(df: DataFrame, label: str, id_col: str, seed: int = DEFAULT_SEED, out: str = "_r") -> DataFrame:
     """Add the 1-based seeded rank of each row within its class."""
     return group_rank(
-        df.withColumn("_h", seeded_order(id_col, seed)), [label], [F.col("_h"), F.col(id_col)], out=out
+        df.withColumn("_h", seeded_order(id_col, seed)), [label], ["_h", id_col], out=out
     ).drop("_h")
 
 
@@ -143,7 +143,7 @@ def group_split(
     train takes floor(train_fraction * n) groups, val floor(val_fraction * n), test the rest.
     """
     groups = df.select(group).distinct().withColumn("_all", F.lit(0))
-    r = group_rank(groups.withColumn("_h", seeded_order(group, seed)), ["_all"], [F.col("_h"), F.col(group)], out="_r")
+    r = group_rank(groups.withColumn("_h", seeded_order(group, seed)), ["_all"], ["_h", group], out="_r")
     r = r.withColumn("_n", F.lit(groups.count()))
     split = (
         F.when(F.col("_r") <= F.floor(F.lit(train_fraction) * F.col("_n")), "train")

@@ -19,7 +19,7 @@ def test_group_rank_matches_row_number(spark):
     df = spark.range(3000).select(F.col("id").cast("string").alias("id"),
                                   F.when(F.col("id") % 10 < 8, "hot").otherwise("cold").alias("g"),
                                   (F.col("id") * 7919 % 1000).alias("v"))
-    got = {r.id: r.rank for r in group_rank(df, ["g"], [F.col("v"), F.col("id")]).collect()}
+    got = {r.id: r.rank for r in group_rank(df, ["g"], ["v", "id"]).collect()}
     pdf = df.toPandas().sort_values(["g", "v", "id"])
     pdf["r"] = pdf.groupby("g").cumcount() + 1
     assert got == dict(zip(pdf["id"], pdf["r"]))
@@ -117,3 +117,21 @@ def test_histogram_edges(spark):
     assert len(h) == 50 and h[0] == 1 and h[5] == 1 and h[49] == 1
     flat = spark.createDataFrame([(3.0,), (3.0,)], "x double")
     assert {r.bin: r["count"] for r in SC.equal_width_histogram(flat, ["x"], 50).collect()}[0] == 2
+
+
+def test_group_rank_after_shuffle_with_wide_rows(spark):
+    """Ranks stay exact when the input comes out of a shuffle and carries wide
+    columns the rank itself does not need."""
+    base = spark.range(4000).select(
+        F.col("id").cast("string").alias("id"),
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("g"), (F.col("id") % 7).cast("string"))).alias("g"),
+        (F.col("id") * 7919 % 997).alias("v"),
+        F.array_repeat(F.lit(1.0), 64).alias("wide"),
+    )
+    shuffled = base.repartition(13, "v").join(base.select("id").repartition(5), "id")
+    pdf = base.select("id", "g", "v").toPandas().sort_values(["g", "v", "id"])
+    pdf["r"] = pdf.groupby("g").cumcount() + 1
+    want = dict(zip(pdf["id"], pdf["r"]))
+    for _ in range(2):
+        got = {r.id: r.rank for r in group_rank(shuffled, ["g"], ["v", "id"], partitions=11).select("id", "rank").collect()}
+        assert got == want
