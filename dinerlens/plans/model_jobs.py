@@ -352,11 +352,20 @@ def evaluate_classifier(spark: SparkSession, root: str) -> DataFrame:
     return out.unionByName(extra)
 
 
+def _hashed_normal(seed: int):
+    """Standard normal noise fixed by (review, copy, seed): Box-Muller over two hashed
+    uniforms, so a retried task draws the same perturbations."""
+    scale = float(1 << 30)
+    u1 = (F.pmod(F.xxhash64(F.lit(seed), F.col("review_id"), F.col("_s")), F.lit(1 << 30)) + 1) / (scale + 1)
+    u2 = F.pmod(F.xxhash64(F.lit(seed + 7919), F.col("review_id"), F.col("_s")), F.lit(1 << 30)) / scale
+    return F.sqrt(-2 * F.log(u1)) * F.cos(2 * 3.141592653589793 * u2)
+
+
 def local_explanations(spark: SparkSession, root: str, samples: int = 200, top: int = 10) -> DataFrame:
     """Per test review, the ten features with the largest local-surrogate weights.
 
-    Each review is perturbed ``samples`` times (Gaussian noise per feature, seeded by
-    review id), the fitted logistic model scores the copies, and a weighted ridge
+    Each review is perturbed ``samples`` times (Gaussian noise per feature, fixed by
+    review id and copy), the fitted logistic model scores the copies, and a weighted ridge
     fit per review (``applyInPandas``) gives each feature's local contribution.
     """
     frame = usefulness_frame(spark, root)
@@ -365,7 +374,7 @@ def local_explanations(spark: SparkSession, root: str, samples: int = 200, top:
     test = frame.filter(F.col("split") == "test").select("review_id", *FEATURES)
     copies = test.withColumn("_s", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
     for i, c in enumerate(FEATURES):
-        noise = F.when(F.col("_s") == 0, F.lit(0.0)).otherwise(F.randn(seed=100 + i))
+        noise = F.when(F.col("_s") == 0, F.lit(0.0)).otherwise(_hashed_normal(100 + i))
         copies = copies.withColumn(f"_o_{c}", F.col(c)).withColumn(c, F.col(c) + noise)
     scored = model.transform(MO.with_features(copies, FEATURES, intercept_column=True))
     scored = scored.select("review_id", *FEATURES, *[f"_o_{c}" for c in FEATURES],
