@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinerlens.operators.broadcast import bounded_table
+
 
 def _safe_div(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(a.cast("double"), b), F.lit(0.0))
@@ -94,7 +96,7 @@ def running_sums(df: DataFrame, order: Column, values: list[str], partitions: in
     offsets = totals.select(
         "_part", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values]
     )
-    out = local.join(F.broadcast(offsets), "_part")
+    out = local.join(bounded_table(offsets, n, "partition offsets"), "_part")
     for v in values:
         out = out.withColumn(f"cum_{v}", F.col(f"_l_{v}") + F.col(f"_o_{v}")).drop(f"_l_{v}", f"_o_{v}")
     return out.drop("_part")
@@ -149,7 +151,7 @@ def tune_threshold(df: DataFrame, score: str, positive: Column, steps: int = 49)
     spark = df.sparkSession
     grid = spark.range(steps + 1).select(F.col("id").cast("int").alias("i"))
     # Rows in bucket b are predicted positive for every threshold index i <= b.
-    joined = grid.join(F.broadcast(per), F.col("b") >= F.col("i"), "left").groupBy("i").agg(
+    joined = grid.join(bounded_table(per, steps + 2, "score buckets"), F.col("b") >= F.col("i"), "left").groupBy("i").agg(
         F.coalesce(F.sum("pos"), F.lit(0)).alias("tp"), F.coalesce(F.sum("neg"), F.lit(0)).alias("fp")
     )
     tot = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()

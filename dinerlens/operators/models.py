@@ -18,7 +18,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinerlens.operators.sampling import class_weights
+from dinerlens.operators.broadcast import bounded_table
+from dinerlens.operators.sampling import MAX_CLASSES, class_weights
 
 POSITIVE = "more useful"
 NEGATIVE = "less useful"
@@ -39,7 +40,7 @@ def binary_label(df: DataFrame, category: str = "useful_category", positive: str
 def balanced_weights(train: DataFrame, label: str = "label") -> DataFrame:
     """Add ``weight`` = n / (classes * class size)."""
     w = class_weights(train, label).select(label, F.col("weight"))
-    return train.join(F.broadcast(w), label, "inner")
+    return train.join(bounded_table(w, MAX_CLASSES, "class weights"), label, "inner")
 
 
 def fit_logistic_l2(train: DataFrame, c: float, n_rows: int) -> LogisticRegression:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dinerlens.functions import attributes as A
 from dinerlens.functions.text import normalize_zip
+from dinerlens.operators.broadcast import broadcast_if_small
 from dinerlens.sources.tables import COMPLIMENT_COLUMNS
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"]
@@ -99,7 +100,7 @@ def join_zip_income(business: DataFrame, zip_income: DataFrame, year: int = 2021
     The income side has at most one row per five-character ZIP code and does not
     grow with the review data, so it is broadcast.
     """
-    income = F.broadcast(first_income_per_zip(zip_income, year))
+    income = broadcast_if_small(first_income_per_zip(zip_income, year))
     return (
         business.withColumn("zip_code", normalize_zip(F.col("postal_code")))
         .join(income, "zip_code", "inner")

@@ -3,7 +3,7 @@
 Rows are ordered by a seeded hash of their id (identical on every run and under
 any partitioning); per-class quotas are computed on a table with one row per class
 using integer arithmetic (floor of the share, leftovers to the largest remainders,
-ties by class) and broadcast, as the number of classes is small. Ranks within a
+ties by class) and broadcast after a check that there are at most ``MAX_CLASSES`` classes. Ranks within a
 class use ``group_rank``, so a class holding most rows still spreads over many tasks.
 """
 
@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinerlens.operators.broadcast import bounded_table
 from dinerlens.operators.ranking import group_rank
 
 DEFAULT_SEED = 42
+# Most classes a per-class quota table may hold before it is refused as a broadcast side.
+MAX_CLASSES = 10_000
 
 
 def seeded_order(id_col: str, seed: int = DEFAULT_SEED) -> Column:
@@ -56,7 +59,7 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split`` ('train' or 'test'): ceil(test_fraction * n) test rows, class shares kept."""
     counts = allocate(class_counts(df, label), label, F.ceil(F.lit(test_fraction) * F.col("_n")))
-    r = ranked(df, label, id_col, seed).join(F.broadcast(counts.select(label, "_quota")), label)
+    r = ranked(df, label, id_col, seed).join(bounded_table(counts.select(label, "_quota"), MAX_CLASSES, "class quotas"), label)
     return r.withColumn("split", F.when(F.col("_r") <= F.col("_quota"), "test").otherwise("train")).drop(
         "_r", "_quota"
     )
@@ -78,7 +81,7 @@ def stratified_split_3way(
     counts = allocate(
         counts, label, F.floor(F.lit(val_fraction / test_fraction) * F.col("_n")), size="_rest", out="_val"
     )
-    r = ranked(df, label, id_col, seed).join(F.broadcast(counts.select(label, "_train", "_val")), label)
+    r = ranked(df, label, id_col, seed).join(bounded_table(counts.select(label, "_train", "_val"), MAX_CLASSES, "class quotas"), label)
     split = (
         F.when(F.col("_r") <= F.col("_train"), "train")
         .when(F.col("_r") <= F.col("_train") + F.col("_val"), "val")
@@ -90,7 +93,7 @@ def stratified_split_3way(
 def stratified_sample(df: DataFrame, label: str, id_col: str, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
     """floor(fraction * n) rows, shared over classes by largest remainders."""
     counts = allocate(class_counts(df, label), label, F.floor(F.lit(fraction) * F.col("_n")))
-    r = ranked(df, label, id_col, seed + 1).join(F.broadcast(counts.select(label, "_quota")), label)
+    r = ranked(df, label, id_col, seed + 1).join(bounded_table(counts.select(label, "_quota"), MAX_CLASSES, "class quotas"), label)
     return r.filter(F.col("_r") <= F.col("_quota")).drop("_r", "_quota")
 
 
@@ -111,7 +114,7 @@ def downsample_proportional(df: DataFrame, label: str, id_col: str, target: int,
     counts = counts.withColumn(
         "_quota", F.least(F.floor(F.col("_size") * F.lit(target) / F.col("_n")), F.col("_size"))
     )
-    r = ranked(df, label, id_col, seed).join(F.broadcast(counts.select(label, "_quota")), label)
+    r = ranked(df, label, id_col, seed).join(bounded_table(counts.select(label, "_quota"), MAX_CLASSES, "class quotas"), label)
     return r.filter(F.col("_r") <= F.col("_quota")).drop("_r", "_quota")
 
 
@@ -124,14 +127,14 @@ def balance_to_class(df: DataFrame, label: str, id_col: str, seed: int = DEFAULT
     quota = top.withColumn(
         "_quota", F.when(F.col(label) == F.col("_top"), F.col("_size")).otherwise(F.least("_size", "_m"))
     )
-    r = ranked(df, label, id_col, seed).join(F.broadcast(quota.select(label, "_quota")), label)
+    r = ranked(df, label, id_col, seed).join(bounded_table(quota.select(label, "_quota"), MAX_CLASSES, "class quotas"), label)
     return r.filter(F.col("_r") <= F.col("_quota")).drop("_r", "_quota")
 
 
 def undersample(df: DataFrame, label: str, id_col: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every class keeps exactly as many rows as the smallest class."""
     counts = class_counts(df, label).withColumn("_quota", F.min("_size").over(Window.partitionBy()))
-    r = ranked(df, label, id_col, seed).join(F.broadcast(counts.select(label, "_quota")), label)
+    r = ranked(df, label, id_col, seed).join(bounded_table(counts.select(label, "_quota"), MAX_CLASSES, "class quotas"), label)
     return r.filter(F.col("_r") <= F.col("_quota")).drop("_r", "_quota")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dinerlens.operators import features as FE
 from dinerlens.operators import reviews as R
 from dinerlens.operators import text_features as TF
+from dinerlens.operators.broadcast import broadcast_if_small
 from dinerlens.plans import review_jobs as RJ
 from dinerlens.sources import storage
 from dinerlens.sources import tables as T
@@ -60,7 +61,7 @@ def model_rows(spark: SparkSession, root: str) -> DataFrame:
     with an income row (inner), then known reviewers (inner); rows with a missing
     model number are dropped. Checkpointed, as every fitted step reads it again.
     """
-    income = F.broadcast(R.first_income_per_zip(T.read_table(spark, root, "zip_income")))
+    income = broadcast_if_small(R.first_income_per_zip(T.read_table(spark, root, "zip_income")))
     business = R.business_features(T.businesses(spark, root)).join(income, "zip_code", "inner")
     users = R._renamed(T.reviewers(spark, root), R.REVIEWER_COLUMNS)
     labels = split_labels(spark, root).select("review_id", "useful_category", "split")

@@ -18,6 +18,7 @@ from dinerlens.operators import models as MO
 from dinerlens.operators import neighbors as NB
 from dinerlens.operators import reviews as RV
 from dinerlens.operators import sampling as SM
+from dinerlens.operators.broadcast import broadcast_if_small
 from dinerlens.plans import feature_jobs as FJ
 from dinerlens.plans import photo_jobs as PJ
 from dinerlens.sources import storage
@@ -287,7 +288,7 @@ def train_dish_head(spark: SparkSession, root: str) -> DataFrame:
         "label", F.col("true_class").cast("double")
     ).persist()
     model = MO.fit_multinomial(rows.filter(F.col("split") == "train"))
-    classes = F.broadcast(PJ.scan_class_list(spark, root))
+    classes = broadcast_if_small(PJ.scan_class_list(spark, root))
     scored = model.transform(rows).select("photo_id", F.col("prediction").cast("int").alias("prediction"))
     return scored.join(classes, F.col("prediction") == F.col("class_id"), "left").select(
         "photo_id", "prediction", F.col("class_name").alias("prediction_name")

@@ -9,6 +9,7 @@ from dinerlens.operators import metrics as M
 from dinerlens.operators import photos as P
 from dinerlens.operators import sampling as SM
 from dinerlens.operators import scores as SC
+from dinerlens.operators.broadcast import broadcast_if_small
 from dinerlens.sources import storage
 from dinerlens.sources import tables as TB
 
@@ -154,7 +155,7 @@ def photo_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_labels(spark: SparkSession, root: str) -> DataFrame:
-    classes = F.broadcast(scan_class_list(spark, root))
+    classes = broadcast_if_small(scan_class_list(spark, root))
     dish = (
         TB.read_table(spark, root, "dish_score").filter(F.col("true_class").isNotNull())
         .join(classes, F.col("true_class") == F.col("class_id"), "left")
@@ -195,7 +196,7 @@ def pseudo_label_frame(spark: SparkSession, root: str) -> DataFrame:
     """Every stored food-photo score with its prediction, confidence and class name,
     joined to the photo by photo_id (never by position)."""
     scored = SC.predict_from_scores(TB.read_table(spark, root, "dish_score"))
-    classes = F.broadcast(scan_class_list(spark, root))
+    classes = broadcast_if_small(scan_class_list(spark, root))
     photo = _photo(spark, root).select("photo_id", "business_id", "caption", "label")
     return (
         scored.join(photo, "photo_id", "left")

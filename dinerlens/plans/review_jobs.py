@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dinerlens.functions import attributes as A
 from dinerlens.functions.text import normalize_zip as zip5
 from dinerlens.operators import reviews as R
+from dinerlens.operators.broadcast import broadcast_if_small
 from dinerlens.sources import tables as T
 
 
@@ -192,7 +193,7 @@ FROM j
 
 def _joined_with_income(spark: SparkSession, root: str) -> DataFrame:
     joined = join_review_star(spark, root)
-    income = F.broadcast(R.first_income_per_zip(T.read_table(spark, root, "zip_income")))
+    income = broadcast_if_small(R.first_income_per_zip(T.read_table(spark, root, "zip_income")))
     return joined.withColumn("zip_code", zip5(F.col("postal_code"))).join(income, "zip_code", "inner")
 
 
@@ -227,7 +228,7 @@ def review_dataset(spark: SparkSession, root: str) -> DataFrame:
     sizes and cut points), then joined to their reviewers; rows with a missing model
     number are dropped last, which removes reviews by unknown users.
     """
-    income = F.broadcast(R.first_income_per_zip(T.read_table(spark, root, "zip_income")))
+    income = broadcast_if_small(R.first_income_per_zip(T.read_table(spark, root, "zip_income")))
     b = R.business_features(T.businesses(spark, root)).join(income, "zip_code", "inner")
     reviews = T.reviews(spark, root).select(R.REVIEW_COLUMNS)
     labelled = R.usefulness_label(reviews.join(b, "business_id", "inner"))

@@ -14,6 +14,7 @@ from dinerlens.functions.text import alnum_tokens, is_image_query
 from dinerlens.operators import documents as D
 from dinerlens.operators import index as IX
 from dinerlens.operators import search as S
+from dinerlens.operators.broadcast import bounded_table
 from dinerlens.operators.ranking import top_k_per_group
 from dinerlens.sources import tables as TB
 
@@ -144,14 +145,16 @@ def filter_price_rating(spark: SparkSession, root: str) -> DataFrame:
     Each business is expanded once per distinct query rating it meets (plus 'no
     filter') and once for its price and for 'no filter'; queries then match on
     (price key, rating key). The rating thresholds come from the queries and are
-    few (ratings are in halves), so they are broadcast.
+    few (ratings are in halves), so they are broadcast after a row-count check.
     """
     q = _queries(spark, root).select(
         "query_id",
         F.when(F.col("price_range") == "None", F.lit("*")).otherwise(F.col("price_range")).alias("price_key"),
         F.when(F.col("rating") == -1, F.lit(None).cast("double")).otherwise(F.col("rating")).alias("rating_key"),
     )
-    thresholds = F.broadcast(q.select("rating_key").filter(F.col("rating_key").isNotNull()).distinct())
+    thresholds = bounded_table(
+        q.select("rating_key").filter(F.col("rating_key").isNotNull()).distinct(), 10_000, "query rating thresholds"
+    )
     b = TB.businesses(spark, root).select(
         "business_id", "stars", A.attribute("attributes", A.PRICE_ATTRIBUTE).alias("price")
     )

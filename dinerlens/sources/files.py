@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinerlens.operators.broadcast import broadcast_if_small
 from dinerlens.sources import storage
 
 # Declared schemas of the raw exports.
@@ -207,4 +208,4 @@ def labeled_images(files: DataFrame, classes: DataFrame, split: str) -> DataFram
         F.regexp_extract("relative", r"^([^/]+)/([^/]+)/[^/]+$", 1).alias("split"),
         F.regexp_extract("relative", r"^([^/]+)/([^/]+)/[^/]+$", 2).alias("class_name"),
     ).filter(F.col("split") == split)
-    return parts.join(F.broadcast(classes), "class_name", "inner").select("path", "class_id", "split")
+    return parts.join(broadcast_if_small(classes), "class_name", "inner").select("path", "class_id", "split")

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, as in tests) a private folder is
+    When the setting is absent in a local session (as in tests) a private folder is
     created and set as the checkpoint folder, so later ``checkpoint()`` calls work too.
+    On a cluster the setting is required: a folder on one machine is not reachable
+    from the executors and is lost with that machine.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -31,6 +33,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     local = tempfile.mkdtemp(prefix="dinerlens-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
