@@ -7,16 +7,22 @@ arithmetic; nothing row-sized leaves the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinerlens.operators.ranking import group_rank
+
 
 def category_codes(df: DataFrame, column: str) -> DataFrame:
-    """Sorted distinct non-NULL values -> 0..n-1 (code point order)."""
+    """Sorted distinct non-NULL values -> 0..n-1 (code point order).
+
+    The distinct values are numbered with ``group_rank`` over a range partitioning,
+    so a column with many values is not funnelled through one task.
+    """
     values = df.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct()
-    return values.select(
-        F.lit(column).alias("column_name"), "value",
-        (F.row_number().over(Window.orderBy(F.col("value").cast("binary"))) - 1).cast("int").alias("code"),
+    ranked = group_rank(values.withColumn("_b", F.col("value").cast("binary")), [], ["_b"], out="_code")
+    return ranked.select(
+        F.lit(column).alias("column_name"), "value", (F.col("_code") - 1).cast("int").alias("code")
     )
 
 

@@ -72,3 +72,14 @@ def test_boosting_learns_planted_signal(spark, tmp_path):
     assert acc == 1.0
     resumed = B.boost(spark, df, ["a", "b"], rounds=5, state_dir=str(tmp_path / "s"))
     assert [s.alpha for s in resumed] == [s.alpha for s in stumps]
+
+
+def test_category_codes_number_sorted_distinct_values(spark):
+    from dinerlens.operators.features import category_codes
+
+    values = ["b", "a", None, "b", "Z", "é", "a", "日本", None, "ab"]
+    df = spark.createDataFrame([(v,) for v in values], "c string")
+    got = {r["value"]: r["code"] for r in category_codes(df, "c").collect()}
+    expected = sorted({v for v in values if v is not None}, key=lambda v: v.encode("utf-8"))
+    assert got == {v: i for i, v in enumerate(expected)}
+    assert category_codes(df.filter("c IS NULL"), "c").count() == 0
