@@ -247,6 +247,7 @@ def review_dataset(spark: SparkSession, root: str) -> DataFrame:
     return out.select(REVIEW_DATASET_COLUMNS)
 
 
+
 # --- profiles, counts and histograms -------------------------------------------------
 
 PROFILED_TABLES = ("review", "reviewer", "business", "photo", "zip_income")
@@ -450,3 +451,52 @@ SELECT r.review_id, u.useful - r.useful AS user_total_votes,
 FROM r JOIN z ON r.business_id = z.business_id JOIN u ON r.user_id = u.user_id
 JOIN f ON f.business_id = r.business_id
 """
+
+
+def _review_dataset_sql() -> str:
+    numeric = {
+        "stars": "r.stars", "useful": "r.useful", "funny": "r.funny", "cool": "r.cool",
+        "business_stars": "b.stars", "business_review_count": "b.review_count",
+        "user_review_count": "u.review_count", "user_useful": "u.useful", "fans": "u.fans",
+        "average_stars": "u.average_stars", "latitude": "b.latitude", "longitude": "b.longitude",
+        "is_open": "b.is_open",
+    }
+    casts = ",\n       ".join(f"TRY_CAST({numeric[c]} AS DOUBLE) AS {c}" for c in R.MODEL_NUMERIC_COLUMNS)
+    usable = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in R.MODEL_NUMERIC_COLUMNS)
+    compliments = " + ".join(f"coalesce(u.{c}, 0)" for c in T.COMPLIMENT_COLUMNS)
+    flags = R.PARKING_FLAG_COLUMNS + R.AMBIENCE_FLAG_COLUMNS
+    return f"""
+WITH l AS ({USEFULNESS_LABEL_SQL}),
+r AS (SELECT DISTINCT * FROM review),
+u AS (SELECT DISTINCT * FROM reviewer),
+z AS ({JOIN_ZIP_INCOME_SQL}),
+f AS ({EXPAND_FLAGS_SQL}),
+p AS ({BUCKET_PRICE_SQL}),
+a AS ({BUCKET_ATTIRE_SQL}),
+j AS (
+SELECT r.review_id, r.business_id, r.user_id, r.text, r.date,
+       {casts},
+       l.p40, l.p60, l.useful_category, z.zip_code, z.families_median_income, z.families_mean_income,
+       (z.families_median_income + z.families_mean_income) / 2 AS region_income,
+       {compliments} AS user_total_compliments,
+       {" + ".join(f"f.{c}" for c in R.PARKING_FLAG_COLUMNS)} AS parking_count,
+       {" + ".join(f"f.{c}" for c in R.AMBIENCE_FLAG_COLUMNS)} AS ambience_count,
+       {", ".join(f"f.{c}" for c in flags)},
+       p.price_raw, p.price_bucket, a.attire_raw, a.attire_bucket,
+       CASE WHEN p.price_bucket IS NULL THEN NULL WHEN p.price_bucket = 'cheap' THEN 0 ELSE 1 END AS price_binary,
+       CASE WHEN a.attire_bucket IS NULL THEN NULL WHEN a.attire_bucket = 'casual' THEN 0 ELSE 1 END AS attire_binary
+FROM l JOIN r ON r.review_id = l.review_id
+       JOIN business b ON b.business_id = r.business_id
+       JOIN z ON z.business_id = r.business_id
+       JOIN f ON f.business_id = r.business_id
+       JOIN p ON p.business_id = r.business_id
+       JOIN a ON a.business_id = r.business_id
+       LEFT JOIN u ON u.user_id = r.user_id)
+SELECT {", ".join(c if c != "user_total_votes" else "user_useful - useful AS user_total_votes" for c in REVIEW_DATASET_COLUMNS)}
+FROM j WHERE {usable}
+"""
+
+
+# The labelled review table stated in SQL: the usefulness labels, the ZIP income,
+# flag and bucket statements above, joined as the job joins them.
+REVIEW_DATASET_SQL = _review_dataset_sql()
