@@ -54,6 +54,15 @@ def filter_caption_pairs(spark: SparkSession, root: str) -> DataFrame:
     return P.caption_pairs(_photo(spark, root), _files(spark, root))
 
 
+# Blank captions: only Unicode white space (tab to carriage return, U+0085 and the
+# separator categories) and the information separators U+001C-U+001F.
+FILTER_CAPTION_PAIRS_SQL = r"""
+SELECT photo_id, caption FROM photo p
+WHERE photo_id <> '' AND regexp_matches(caption, '[^\t-\r\x{85}\pZ\x{1c}-\x{1f}]')
+  AND EXISTS (SELECT 1 FROM photo_file f WHERE f.path = 'photos/' || p.photo_id || '.jpg')
+"""
+
+
 def join_photo_price(spark: SparkSession, root: str) -> DataFrame:
     kept, _ = P.photo_prices(_photo(spark, root), TB.businesses(spark, root))
     return kept.select("photo_id", "business_id", "price")

@@ -27,6 +27,24 @@ def profile_text(spark: SparkSession, root: str) -> DataFrame:
     return D.profile_sentences(TB.businesses(spark, root))
 
 
+PROFILE_TEXT_SQL = """
+WITH s AS (
+  SELECT business_id, stars,
+         name || ' is a ' || CASE attributes['RestaurantsPriceRange2'] WHEN '1' THEN 'budget-friendly'
+                                  WHEN '2' THEN 'moderately priced' WHEN '3' THEN 'upscale'
+                                  WHEN '4' THEN 'fine dining' ELSE '' END
+              || ' ' || coalesce(replace(categories, ',', ' and '), '') || ' restaurant located at '
+              || address || '.' AS first,
+         'With a rating of ' || CAST(stars AS VARCHAR) || ' stars, '
+              || CASE WHEN stars >= 4.5 THEN 'it''s one of the highest-rated establishments in the area.'
+                      WHEN stars >= 4.0 THEN 'it''s very well-reviewed by customers.'
+                      WHEN stars >= 3.5 THEN 'it receives generally positive reviews.'
+                      ELSE 'it provides a casual dining experience.' END || ' ' AS second
+  FROM business)
+SELECT business_id, CASE WHEN stars = 0 THEN [first] ELSE [first, second] END AS profile_text_list FROM s
+"""
+
+
 def validate_documents(spark: SparkSession, root: str) -> DataFrame:
     return D.validate_documents(TB.businesses(spark, root), TB.read_table(spark, root, "photo"))
 
@@ -45,6 +63,15 @@ def collect_photos(spark: SparkSession, root: str) -> DataFrame:
     return D.collect_photos(TB.read_table(spark, root, "photo"), TB.vectors(spark, root))
 
 
+COLLECT_PHOTOS_SQL = """
+WITH v AS (SELECT DISTINCT item_id AS photo_id, vector FROM vector_store WHERE kind = 'photo' AND slot = 0),
+e AS (SELECT p.business_id, p.ord, p.photo_id, p.caption, v.vector FROM photo p JOIN v ON v.photo_id = p.photo_id)
+SELECT business_id, list(photo_id ORDER BY ord) AS photo_ids, list(caption ORDER BY ord) AS captions,
+       list(vector ORDER BY ord) AS vectors
+FROM e GROUP BY business_id
+"""
+
+
 def join_business_photos(spark: SparkSession, root: str) -> DataFrame:
     business, photo, vectors = _inputs(spark, root)
     photos = D.collect_photos(photo, vectors)
@@ -237,6 +264,15 @@ def l2_normalize(spark: SparkSession, root: str) -> DataFrame:
     return v.select("kind", "item_id", "slot", unit.alias("unit"))
 
 
+L2_NORMALIZE_SQL = """
+WITH v AS (SELECT DISTINCT kind, item_id, slot, CAST(vector AS DOUBLE[]) AS x FROM vector_store),
+n AS (SELECT *, sqrt(list_sum(list_transform(x, lambda e: e * e))) AS nrm FROM v)
+SELECT kind, item_id, slot,
+       list_transform(x, lambda e: CASE WHEN nrm = 0 THEN NULL ELSE e / nrm END) AS unit
+FROM n
+"""
+
+
 def shannon_diversity(spark: SparkSession, root: str) -> DataFrame:
     vecs, meta = _docs(spark, root)
     q = _queries(spark, root)
