@@ -393,6 +393,24 @@ def index_facets(spark: SparkSession, root: str) -> DataFrame:
     return IX.index_facets(search_index_documents(spark, root))
 
 
+# Documents are the accepted businesses (no NULL name, address, categories or stars,
+# no photo with a NULL caption) that have at least one photo with a stored vector.
+INDEX_FACETS_SQL = """
+WITH v AS (SELECT DISTINCT item_id FROM vector_store WHERE kind = 'photo' AND slot = 0),
+e AS (SELECT DISTINCT p.business_id FROM photo p JOIN v ON p.photo_id = v.item_id),
+pc AS (SELECT business_id, max(CASE WHEN caption IS NULL THEN 1 ELSE 0 END) AS nc FROM photo GROUP BY 1),
+d AS (SELECT b.categories AS cuisine, coalesce(b.attributes['RestaurantsPriceRange2'], '') AS price_range
+      FROM business b JOIN e ON e.business_id = b.business_id JOIN pc ON pc.business_id = b.business_id
+      WHERE b.name IS NOT NULL AND b.address IS NOT NULL AND b.categories IS NOT NULL
+        AND b.stars IS NOT NULL AND pc.nc = 0),
+u AS (SELECT 'price' AS facet, price_range AS value, count(*) AS count FROM d GROUP BY 2
+      UNION ALL SELECT 'category', cuisine, count(*) FROM d GROUP BY 2),
+r AS (SELECT facet, CAST(row_number() OVER (PARTITION BY facet ORDER BY count DESC, value ASC) AS INTEGER) AS rank,
+             value, count FROM u)
+SELECT facet, rank, value, count FROM r WHERE facet = 'price' OR rank <= 10
+"""
+
+
 def lookup_by_id(spark: SparkSession, root: str, business_id: str | None = None) -> DataFrame:
     """One document by id; without an id, the document with the smallest id."""
     docs = search_index_documents(spark, root)
