@@ -255,6 +255,23 @@ def confidence_density(spark: SparkSession, root: str) -> DataFrame:
     return SC.histogram_with_density(pseudo_label_frame(spark, root), "confidence", 30)
 
 
+CONFIDENCE_DENSITY_SQL = """
+WITH s AS (""" + _PREDICT_SQL + """),
+x AS (SELECT confidence AS x FROM s WHERE confidence IS NOT NULL AND NOT isnan(confidence)),
+p AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 30 AS w,
+             stddev_samp(x) * pow(count(*), -0.2) AS h FROM x),
+b AS (SELECT range AS bin FROM range(30))
+SELECT CAST(b.bin AS INTEGER) AS bin, p.lo + b.bin * p.w AS lo,
+       CASE WHEN b.bin = 29 THEN p.hi ELSE p.lo + (b.bin + 1) * p.w END AS hi,
+       (SELECT count(*) FROM x
+        WHERE CASE WHEN p.w > 0 THEN least(floor((x.x - p.lo) / p.w), 29) ELSE 0 END = b.bin) AS count,
+       CASE WHEN p.h > 0 THEN
+         (SELECT avg(exp(-0.5 * pow((p.lo + (b.bin + 0.5) * p.w - x.x) / p.h, 2)) / (p.h * sqrt(2 * pi()))) FROM x)
+       END AS density
+FROM b, p
+"""
+
+
 def top_k_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return SC.top_k_accuracy(TB.read_table(spark, root, "dish_score"))
 
@@ -280,6 +297,27 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
     return M.classification_report(_labelled_predictions(spark, root))
 
 
+CLASSIFICATION_REPORT_SQL = """
+WITH s AS (""" + _PREDICT_SQL + """),
+l AS (SELECT CAST(true_class AS INTEGER) AS a, CAST(prediction AS INTEGER) AS p FROM s WHERE true_class IS NOT NULL),
+k AS (SELECT a AS k FROM l UNION SELECT p FROM l),
+c AS (SELECT k.k, (SELECT count(*) FROM l WHERE l.a = k.k AND l.p = k.k) AS tp,
+             (SELECT count(*) FROM l WHERE l.p = k.k) AS predicted,
+             (SELECT count(*) FROM l WHERE l.a = k.k) AS support FROM k),
+m AS (SELECT CAST(k AS VARCHAR) AS class, CASE WHEN predicted = 0 THEN 0 ELSE tp / predicted END AS precision,
+             CASE WHEN support = 0 THEN 0 ELSE tp / support END AS recall, support FROM c),
+f AS (SELECT class, precision, recall,
+             CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1,
+             support FROM m),
+t AS (SELECT count(*) AS n, count(*) FILTER (WHERE a = p) AS hits FROM l)
+SELECT class, precision, recall, f1, support FROM f
+UNION ALL SELECT 'accuracy', hits / n, hits / n, hits / n, n FROM t
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM f
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), sum(support) FROM f
+"""
+
+
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return M.confusion_matrix(_labelled_predictions(spark, root), N_DISH_CLASSES)
 
@@ -295,6 +333,24 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     return M.roc_curve(_labelled_predictions(spark, root), "score", F.col("prediction") == F.col("label"))
 
 
+ROC_AUC_SQL = """
+WITH s AS (""" + _PREDICT_SQL + """),
+l AS (SELECT confidence AS score, CASE WHEN prediction = true_class THEN 1 ELSE 0 END AS pos
+      FROM s WHERE true_class IS NOT NULL),
+g AS (SELECT score AS threshold, sum(pos) AS pos, count(*) - sum(pos) AS neg FROM l GROUP BY score),
+t AS (SELECT sum(pos) AS np, sum(neg) AS nn FROM g),
+c AS (SELECT threshold, pos, neg, sum(pos) OVER (ORDER BY threshold DESC) AS cp,
+             sum(neg) OVER (ORDER BY threshold DESC) AS cn FROM g),
+pts AS (SELECT threshold, CASE WHEN nn = 0 THEN 0 ELSE cn / nn END AS fpr, CASE WHEN np = 0 THEN 0 ELSE cp / np END AS tpr,
+               CASE WHEN nn = 0 THEN 0 ELSE neg / nn END
+               * (CASE WHEN np = 0 THEN 0 ELSE (cp - pos) / np END + CASE WHEN np = 0 THEN 0 ELSE cp / np END) / 2
+               AS area FROM c, t),
+a AS (SELECT coalesce(sum(area), 0) AS auc FROM pts)
+SELECT threshold, fpr, tpr, auc FROM pts, a
+UNION ALL SELECT 'inf'::DOUBLE, 0, 0, auc FROM a
+"""
+
+
 def pr_curve(spark: SparkSession, root: str) -> DataFrame:
     return M.pr_curve(_labelled_predictions(spark, root), "score", F.col("prediction") == F.col("label"))
 

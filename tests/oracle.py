@@ -32,6 +32,8 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
+        if math.isinf(value):
+            return "inf" if value > 0 else "-inf"
         r = round(value, 6)
         if r == int(r) and abs(r) < 2**53:
             return int(r)
