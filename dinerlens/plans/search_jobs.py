@@ -420,6 +420,20 @@ def lookup_by_id(spark: SparkSession, root: str, business_id: str | None = None)
     return IX.lookup(docs, business_id).select("business_id", "name", "rating")
 
 
+# Without an id the job looks up the smallest document id; the documents are stated
+# as in INDEX_FACETS_SQL.
+LOOKUP_BY_ID_SQL = """
+WITH v AS (SELECT DISTINCT item_id FROM vector_store WHERE kind = 'photo' AND slot = 0),
+e AS (SELECT DISTINCT p.business_id FROM photo p JOIN v ON p.photo_id = v.item_id),
+pc AS (SELECT business_id, max(CASE WHEN caption IS NULL THEN 1 ELSE 0 END) AS nc FROM photo GROUP BY 1),
+d AS (SELECT b.business_id, b.name, b.stars AS rating
+      FROM business b JOIN e ON e.business_id = b.business_id JOIN pc ON pc.business_id = b.business_id
+      WHERE b.name IS NOT NULL AND b.address IS NOT NULL AND b.categories IS NOT NULL
+        AND b.stars IS NOT NULL AND pc.nc = 0)
+SELECT business_id, name, rating FROM d WHERE business_id = (SELECT min(business_id) FROM d)
+"""
+
+
 def _search_sql(mode: str | None, facets: bool) -> str:
     """SQL stating the ranked search result by brute force (every query x vector)."""
     if mode == "cross":
