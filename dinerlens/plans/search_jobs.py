@@ -488,3 +488,15 @@ SEARCH_SAME_MODAL_SQL = _search_sql("same", False)
 SEARCH_CROSS_MODAL_SQL = _search_sql("cross", False)
 SEARCH_FILTERED_SQL = _search_sql("same", True)
 SEARCH_BATCH_SQL = _search_sql(None, True)
+
+# Category diversity of the faceted top-ten hits of every query, run once in each mode.
+SHANNON_DIVERSITY_SQL = f"""
+WITH h AS (SELECT 'same' AS mode, business_id FROM ({_search_sql("same", True)})
+           UNION ALL SELECT 'cross', business_id FROM ({_search_sql("cross", True)})),
+c AS (SELECT h.mode, b.categories, count(*) AS n FROM h JOIN business b ON b.business_id = h.business_id GROUP BY 1, 2),
+p AS (SELECT mode, n, n / sum(n) OVER (PARTITION BY mode) AS share, sum(n) OVER (PARTITION BY mode) AS total FROM c),
+d AS (SELECT mode, max(total) AS hits, -sum(share * ln(share)) AS diversity FROM p GROUP BY mode),
+modes AS (SELECT 'same' AS mode UNION ALL SELECT 'cross')
+SELECT modes.mode, CAST(coalesce(d.hits, 0) AS BIGINT) AS hits, coalesce(d.diversity, 0) AS diversity
+FROM modes LEFT JOIN d ON d.mode = modes.mode
+"""
