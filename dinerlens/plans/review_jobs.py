@@ -263,6 +263,35 @@ def profile_table(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+# The profiled tables' columns as stored, key first; the map column counts NULLs only.
+PROFILE_SQL_COLUMNS = {
+    "review": ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"],
+    "reviewer": ["user_id", "name", "review_count", "member_since", "useful", "funny", "cool", "fans",
+                 "average_stars"] + T.COMPLIMENT_COLUMNS,
+    "business": ["business_id", "name", "address", "city", "state", "postal_code", "latitude", "longitude",
+                 "stars", "review_count", "is_open", "categories", "attributes"],
+    "photo": ["photo_id", "business_id", "caption", "label", "ord"],
+    "zip_income": ["ord", "zip", "year", "families_median_income", "families_mean_income"],
+}
+PROFILE_SQL_MAP_COLUMNS = {("business", "attributes")}
+
+
+def _profile_table_sql() -> str:
+    parts = []
+    for table, columns in PROFILE_SQL_COLUMNS.items():
+        for c in columns:
+            distinct = "NULL" if (table, c) in PROFILE_SQL_MAP_COLUMNS else f'count(DISTINCT "{c}")'
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                f'count(*) - count("{c}") AS nulls, CAST({distinct} AS BIGINT) AS distinct, '
+                f'count(*) - count(DISTINCT "{columns[0]}") AS duplicates FROM {table}'
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+PROFILE_TABLE_SQL = _profile_table_sql()
+
+
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
     from dinerlens.operators.profiling import value_counts as counts
 
