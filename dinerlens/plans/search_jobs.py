@@ -412,11 +412,12 @@ SELECT facet, rank, value, count FROM r WHERE facet = 'price' OR rank <= 10
 
 
 def lookup_by_id(spark: SparkSession, root: str, business_id: str | None = None) -> DataFrame:
-    """One document by id; without an id, the document with the smallest id."""
+    """One document by id; without an id, the document with the smallest id (found in
+    the same plan: a join with the one-row minimum, no round trip through the driver)."""
     docs = search_index_documents(spark, root)
     if business_id is None:
-        row = docs.agg(F.min("business_id")).first()
-        business_id = row[0] if row else None
+        smallest = docs.agg(F.min("business_id").alias("business_id"))
+        return docs.join(smallest, "business_id", "inner").select("business_id", "name", "rating")
     return IX.lookup(docs, business_id).select("business_id", "name", "rating")
 
 
