@@ -36,3 +36,11 @@ def test_broadcast_if_small_follows_the_size_estimate(spark):
         assert not _broadcasts(big.join(broadcast_if_small(small, max_bytes=1), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_bounded_table_of_an_empty_aggregate_keeps_its_schema(spark):
+    empty = spark.range(10).filter("id < 0").groupBy((F.col("id") % 2).alias("k")).count()
+    side = bounded_table(empty, 5, "per-key counts")
+    assert side.count() == 0
+    assert side.schema == empty.schema
+    assert spark.range(3).withColumnRenamed("id", "k").join(side, "k").count() == 0
