@@ -389,6 +389,20 @@ def index_stats(spark: SparkSession, root: str) -> DataFrame:
     return IX.index_stats(spark, location)
 
 
+# The document count and mean rating of the stored table; its field count and size
+# depend on the storage layout and are not stated.
+INDEX_STATS_SQL = """
+WITH v AS (SELECT DISTINCT item_id FROM vector_store WHERE kind = 'photo' AND slot = 0),
+e AS (SELECT DISTINCT p.business_id FROM photo p JOIN v ON p.photo_id = v.item_id),
+pc AS (SELECT business_id, max(CASE WHEN caption IS NULL THEN 1 ELSE 0 END) AS nc FROM photo GROUP BY 1),
+d AS (SELECT b.stars AS rating
+      FROM business b JOIN e ON e.business_id = b.business_id JOIN pc ON pc.business_id = b.business_id
+      WHERE b.name IS NOT NULL AND b.address IS NOT NULL AND b.categories IS NOT NULL
+        AND b.stars IS NOT NULL AND pc.nc = 0)
+SELECT count(*) AS doc_count, avg(rating) AS mean_rating FROM d
+"""
+
+
 def index_facets(spark: SparkSession, root: str) -> DataFrame:
     return IX.index_facets(search_index_documents(spark, root))
 
