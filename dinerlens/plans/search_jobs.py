@@ -98,6 +98,23 @@ def build_search_index(spark: SparkSession, root: str) -> DataFrame:
     return IX.read_index(spark, location).select(D.DOCUMENT_COLUMNS)
 
 
+BUILD_SEARCH_INDEX_SQL = """
+WITH pt AS (""" + PROFILE_TEXT_SQL + """),
+cp AS (""" + COLLECT_PHOTOS_SQL + """),
+vs AS (SELECT DISTINCT kind, item_id, slot FROM vector_store),
+tv AS (SELECT item_id AS business_id, count(*) AS n FROM vs WHERE kind = 'profile' GROUP BY 1),
+pc AS (SELECT business_id, max(CASE WHEN caption IS NULL THEN 1 ELSE 0 END) AS nc FROM photo GROUP BY 1)
+SELECT b.business_id, b.name, b.address, b.categories AS cuisine, b.stars AS rating,
+       coalesce(b.attributes['RestaurantsPriceRange2'], '') AS price_range, pt.profile_text_list,
+       cp.photo_ids, cp.captions, CAST(coalesce(tv.n, 0) AS INTEGER) AS n_text_vectors,
+       CAST(len(cp.photo_ids) AS INTEGER) AS n_photo_vectors
+FROM business b JOIN cp ON cp.business_id = b.business_id JOIN pc ON pc.business_id = b.business_id
+     LEFT JOIN pt ON pt.business_id = b.business_id LEFT JOIN tv ON tv.business_id = b.business_id
+WHERE b.name IS NOT NULL AND b.address IS NOT NULL AND b.categories IS NOT NULL AND b.stars IS NOT NULL
+  AND pc.nc = 0
+"""
+
+
 def _docs(spark: SparkSession, root: str):
     return D.document_vectors(*_inputs(spark, root))
 
