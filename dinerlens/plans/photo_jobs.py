@@ -50,6 +50,12 @@ def missing_photos(spark: SparkSession, root: str) -> DataFrame:
     return P.existing_photos(_photo(spark, root), _files(spark, root))[1]
 
 
+MISSING_PHOTOS_SQL = """
+SELECT photo_id, business_id, caption, label, ord FROM photo p
+WHERE NOT EXISTS (SELECT 1 FROM photo_file f WHERE f.path = 'photos/' || p.photo_id || '.jpg')
+"""
+
+
 def filter_caption_pairs(spark: SparkSession, root: str) -> DataFrame:
     return P.caption_pairs(_photo(spark, root), _files(spark, root))
 
@@ -74,6 +80,17 @@ def photo_price_drops(spark: SparkSession, root: str) -> DataFrame:
     return dropped.groupBy("reason").agg(F.count(F.lit(1)).alias("photos"))
 
 
+# A usable price is a whole number 1-4, as in JOIN_PHOTO_PRICE_SQL.
+PHOTO_PRICE_DROPS_SQL = """
+WITH j AS (SELECT b.business_id AS known, b.attributes,
+                  TRY_CAST(b.attributes['RestaurantsPriceRange2'] AS DOUBLE) AS d
+           FROM photo p LEFT JOIN business b ON p.business_id = b.business_id WHERE p.label = 'food'),
+r AS (SELECT CASE WHEN known IS NULL THEN 'unknown_business' WHEN attributes IS NULL THEN 'no_attributes'
+                  WHEN d IS NULL OR NOT (d BETWEEN 1 AND 4 AND d = floor(d)) THEN 'no_price' END AS reason FROM j)
+SELECT reason, count(*) AS photos FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+
 JOIN_PHOTO_PRICE_SQL = """
 WITH j AS (SELECT p.photo_id, p.business_id, TRY_CAST(b.attributes['RestaurantsPriceRange2'] AS DOUBLE) AS d
            FROM photo p JOIN business b ON p.business_id = b.business_id WHERE p.label = 'food')
