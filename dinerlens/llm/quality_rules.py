@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dinerlens.llm.tables import read_table
 
 # Documents that costs and rejections are measured on, at most.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 WORD_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 RUN = 8
@@ -25,10 +25,9 @@ RULES = {
     "word length between 2 and 14": "word_chars between 2 * n_words and 14 * n_words",
     "few symbols": "10 * n_symbols <= n_words",
     "few repeated lines": "10 * n_dup_lines <= 3 * greatest(1, regexp_count(text, '\\n') + 1)",
-    "mostly lower case": "3 * length(regexp_replace(text, '[^\\\\p{Lu}]', '')) <= word_chars",
-    "has letters": "2 * length(regexp_replace(text, '[^\\\\p{L}]', '')) >= word_chars",
+    "few capitals": "3 * (length(text) - length(regexp_replace(text, '[A-Z]+', ''))) <= word_chars",
+    "few digits": "4 * (length(text) - length(regexp_replace(text, '[0-9]+', ''))) <= word_chars",
     "few exclamation marks": "10 * (length(text) - length(replace(text, '!', ''))) <= n_words",
-    "varied words": "8 * size(array_distinct(words)) >= n_words or n_words > 2000",
 }
 
 
@@ -40,24 +39,25 @@ def _symbol_count(text: Column) -> Column:
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
-    """``docs`` with words (array) and counts: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words.
+    """``docs`` with counts: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words.
 
     n_repeat_words counts the words inside 8-word runs that stand more than once in the text.
     A NULL text has none of anything.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.withColumn("text", text).withColumn("words", F.array_remove(F.split("text", WORD_SPACE), ""))
+    trimmed = F.btrim("text", F.lit(" \t\n\x0b\f\r"))
+    rows = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    rows = rows.withColumn("words", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
+        F.split(trimmed, WORD_SPACE)))
     rows = rows.withColumn("n_words", F.size("words").cast("long"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     rows = rows.withColumn("_lines", F.when(F.instr("text", "\n") > 0, lines))
-    # A run is known by the hash of its words; equal runs next to each other after sorting.
-    hashes = F.transform("words", lambda w: F.xxhash64(w))
-    rows = rows.withColumn("_hashes", F.when(F.size(F.array_distinct("words")) < F.col("n_words"), hashes))
-    at = lambda i, k: F.get("_hashes", i + k)
-    runs = F.transform(
-        F.sequence(F.lit(0), F.col("n_words").cast("int") - RUN), lambda i: F.xxhash64(*(at(i, k) for k in range(RUN)))
-    )
-    rows = rows.withColumn("_runs", F.when(F.col("_hashes").isNotNull() & (F.col("n_words") > RUN), runs))
+    # Hashes of runs of 2, 4, then 8 words, each from two of the runs before. Few texts repeat
+    # a run of 4, and only those can repeat one of 8.
+    rows = rows.withColumn("_pairs", _joined("words", 1)).withColumn("_fours", _joined("_pairs", 2))
+    likely = (F.col("n_words") > RUN) & (F.size(F.array_distinct("_fours")) < F.size("_fours"))
+    rows = rows.withColumn("_eights", F.when(likely, _joined("_fours", 4)))
+    rows = rows.withColumn("_runs", F.slice("_eights", F.lit(1), F.col("n_words").cast("int") - (RUN - 1)))
+    # Equal runs stand next to each other after sorting.
     placed = F.array_sort(F.transform("_runs", lambda run, i: F.struct(run.alias("run"), i.alias("place"))))
     some = F.size(F.array_distinct("_runs")) < F.size("_runs")
     rows = rows.withColumn("_placed", F.when(some, placed))
@@ -70,19 +70,24 @@ def with_measures(docs: DataFrame) -> DataFrame:
     )
     total = F.aggregate(added, F.lit(0), lambda a, b: a + b)
     return rows.select(
-        *docs.columns if "text" in docs.columns else (),
-        "words",
+        *docs.columns,
         "n_words",
-        F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a + F.length(w)).alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _symbol_count(F.col("text")).cast("long").alias("n_symbols"),
         F.coalesce(F.size("_lines") - F.size(F.array_distinct("_lines")), F.lit(0)).cast("long").alias("n_dup_lines"),
         F.coalesce(total, F.lit(0)).cast("long").alias("n_repeat_words"),
     )
 
 
-def order_rules(measured: DataFrame, rules: dict[str, str]) -> list[str]:
-    """Names of ``rules`` by rejections per second on a sample of ``measured``, best first."""
-    sample = measured.orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS).persist()
+def _joined(runs: str, words: int) -> Column:
+    """Hashes of runs of twice as many ``words``; those that reach past the end hold part of a run."""
+    return F.zip_with(runs, F.slice(runs, F.lit(words + 1), F.size(runs)), lambda a, b: F.xxhash64(a, b))
+
+
+def order_rules(docs: DataFrame, rules: dict[str, str]) -> list[str]:
+    """Names of ``rules`` by rejections per second on a sample of ``docs``, best first."""
+    rows = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    sample = with_measures(rows).persist()
     total = sample.count()
     value = {}
     for name, rule in rules.items():
@@ -108,8 +113,7 @@ def document_rules(spark: SparkSession, root: str) -> DataFrame:
     20 words, or more than 30% of them in repeated runs) and kept.
     """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    sample = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    order = order_rules(with_measures(sample), RULES)
+    order = order_rules(docs, RULES)
     rows = with_measures(docs).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     )
