@@ -6,8 +6,7 @@ The document by n-gram incidence matrix is never multiplied as a whole:
 2. Two sets with Jaccard similarity of at least t share an n-gram among the first
    ``size - ceil(t * size) + 1`` of each, in any order that is the same for all documents.
    The order used puts n-grams that many documents hold last, so that common passages
-   rarely pair documents. A fixed-size table of counts over all documents gives the order;
-   its size changes the work, never the result.
+   rarely pair documents. One shuffle of packed n-grams counts how many documents hold each.
 3. Documents connected through such n-grams form a group. A group's rows are cut into
    blocks of bounded weight, and each pair of blocks is one task: it adds up overlap
    counts over blocks of columns and keeps pairs above the bound that both sizes give.
@@ -24,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,9 +33,12 @@ from dinerlens.llm.tables import read_table
 from dinerlens.llm.words import find_words, mix, shingle_sets, text_slices
 from dinerlens.sources.storage import checkpoint_table
 
-# Cells of the count table (int32), and the parts it is added up in.
-COUNT_CELLS = 1 << 19
-COUNT_PARTS = 16
+# Documents a task packs together, and documents whose n-grams make up a part, about.
+BATCH_ROWS = 10_000
+PART_DOCUMENTS = 4000
+DEALT = "batch long, part long, tokens binary, holders binary, held binary, facts array<array<long>>"
+DEALT_NAMES = ["batch", "part", "tokens", "holders", "held", "facts"]
+LEADING_NAMES = ["size", "key", "check", "leading"]
 # Weight of a block of rows: n-grams, each document counting at least ROW_WEIGHT.
 BLOCK_WEIGHT = 400_000
 SMALL_GROUP_WEIGHT = 60_000
@@ -50,69 +53,92 @@ def _batch_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.nda
             yield row, grams
 
 
-def _gram_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """How many documents hold an n-gram of each cell, over all documents."""
+def _held_grams(docs: DataFrame, words: int, parts: int) -> DataFrame:
+    """The n-gram sets of each batch of documents, dealt to ``parts`` by n-gram.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_CELLS, np.int32)
-        for batch in batches:
-            held = [grams for _, grams in _batch_sets(batch, words)]
-            cells = np.concatenate([np.zeros(0, np.uint64), *held]) % np.uint64(COUNT_CELLS)
-            total += np.bincount(cells.astype(np.int64), minlength=COUNT_CELLS).astype(np.int32)
-        parts = total.reshape(COUNT_PARTS, -1)
-        yield pa.RecordBatch.from_pydict(
-            {"part": pa.array(range(COUNT_PARTS), pa.int32()), "counts": [p.tobytes() for p in parts]}
-        )
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                more = np.frombuffer(counts, np.int32)
-                sums[part] = np.minimum(sums.get(part, 0) + more.astype(np.int64), 2**31 - 1)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "part": pa.array(list(sums), pa.int32()),
-                "counts": pa.array([s.astype(np.int32).tobytes() for s in sums.values()], pa.binary()),
-            }
-        )
-
-    schema = "part int, counts binary"
-    partial = docs.select("text").mapInArrow(count, schema).repartition(COUNT_PARTS, "part")
-    total = np.zeros((COUNT_PARTS, COUNT_CELLS // COUNT_PARTS), np.int32)
-    for part, counts in partial.mapInArrow(add, schema).collect():
-        total[part] = np.frombuffer(counts, np.int32)
-    return total.reshape(-1)
+    A row has the n-grams of one batch in one part (32 bits each) and the documents that hold
+    them (16 bits each). One more row per batch has the facts of the documents themselves.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for whole in batches:
+            for first in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(first, BATCH_ROWS)
+                sets = [grams for _, grams in _batch_sets(batch, words)]
+                sizes = np.array([len(s) for s in sets], np.int64)
+                sums = [[int(f(s).sum().view(np.int64)) if len(s) else 0 for s in sets] for f in (np.asarray, mix)]
+                grams = np.concatenate(sets)
+                part = (grams % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                ends = np.searchsorted(part[order], np.arange(parts + 1))
+                tokens = (grams[order] >> np.uint64(32)).astype(np.uint32)
+                holders = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order]
+                some = np.flatnonzero(np.diff(ends)).tolist()
+                cut = lambda x: [b"", *(x[ends[i] : ends[i + 1]].tobytes() for i in some)]
+                facts = [batch.column("doc_id").to_pylist(), sizes.tolist(), *sums]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([number] * (len(some) + 1), pa.int64()),
+                        pa.array([number % parts, *some], pa.int64()),
+                        pa.array(cut(tokens), pa.binary()),
+                        pa.array(cut(holders), pa.binary()),
+                        pa.array([b""] * (len(some) + 1), pa.binary()),
+                        pa.array([facts] + [None] * len(some), pa.list_(pa.list_(pa.int64()))),
+                    ],
+                    names=DEALT_NAMES,
+                )
+                number += 1
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(deal, DEALT)
+
+
+def _shared_grams(part: pa.Table) -> pa.Table:
+    """Keep the n-grams that several documents hold, and add how many do."""
+    tokens = [np.frombuffer(x, np.uint32) for x in part.column("tokens").to_pylist()]
+    _, place, held = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+    held = held[place].astype(np.uint32)
+    rows, first = [], 0
+    for own, holders in zip(tokens, part.column("holders").to_pylist(), strict=True):
+        count = held[first : first + len(own)]
+        first += len(own)
+        kept = count > 1
+        rows.append((own[kept].tobytes(), np.frombuffer(holders, np.uint16)[kept].tobytes(), count[kept].tobytes()))
+    columns = [pa.array(c, pa.binary()) for c in zip(*rows, strict=True)]
+    return pa.table([part.column("batch"), part.column("part"), *columns, part.column("facts")], names=DEALT_NAMES)
+
+
+def _lead(percent: int):
+    def lead(batch: pa.Table) -> pa.Table:
+        tokens, holders, held, facts = [], [], [], None
+        for row in batch.to_pylist():
+            if row["facts"]:
+                facts = row["facts"]
+            else:
+                tokens.append(np.frombuffer(row["tokens"], np.uint32) + (np.int64(row["part"]) << 32))
+                holders.append(np.frombuffer(row["holders"], np.uint16))
+                held.append(np.frombuffer(row["held"], np.uint32))
+        tokens, holders, held = (np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64)
+                                 for x in (tokens, holders, held))
+        order = np.lexsort((tokens, held, holders))
+        tokens, ends = tokens[order], np.searchsorted(holders[order], np.arange(len(facts[0]) + 1))
+        sizes = np.array(facts[1], np.int64)
+        # N-grams that no other document holds come first and pair with nothing.
+        leading = sizes - -(-percent * sizes // 100) + 1 - (sizes - np.diff(ends))
+        leads = [tokens[a : min(a + n, b)] for a, b, n in zip(ends[:-1], ends[1:], np.maximum(leading, 0), strict=True)]
+        cuts = np.cumsum([0, *map(len, leads)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate([np.zeros(0, np.int64), *leads])))
+        return pa.table([*(pa.array(f, pa.int64()) for f in facts), lists], names=["doc_id", *LEADING_NAMES])
+
+    return lead
 
 
 def _leading_grams(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, set size, two hashes of the set, and the n-grams that candidates must share."""
-    counts = docs.sparkSession.sparkContext.broadcast(_gram_counts(docs, words))
-
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, keys, checks, leads = [], [], [], []
-            for _, grams in _batch_sets(batch, words):
-                common = counts.value[(grams % np.uint64(COUNT_CELLS)).astype(np.int64)]
-                keep = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
-                sizes.append(len(grams))
-                keys.append(int(grams.sum().view(np.int64)) if len(grams) else 0)
-                checks.append(int(mix(grams).sum().view(np.int64)) if len(grams) else 0)
-                leads.append(grams[np.argsort(common, kind="stable")[:keep]].view(np.int64))
-            ends = np.cumsum([0, *map(len, leads)], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(keys, pa.int64()),
-                    pa.array(checks, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *leads]))),
-                ],
-                names=["doc_id", "size", "key", "check", "leading"],
-            )
-
+    parts = max(64, docs.count() // PART_DOCUMENTS)
+    shared = _held_grams(docs, words, parts).groupBy("part").applyInArrow(_shared_grams, DEALT)
     schema = "doc_id long, size long, key long, check long, leading array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lead, schema)
+    return shared.groupBy("batch").applyInArrow(_lead(percent), schema)
 
 
 def linked_rows(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
