@@ -24,7 +24,7 @@ from dinerlens.sources.storage import checkpoint_table
 
 # Word classes of the model, and size of their vectors.
 CLASSES, DEPTH = 2048, 24
-# Training positions the vectors are fitted on, at most; they come from all documents.
+# Training positions the vectors are fitted on, about; a hash takes them from all documents.
 FIT_POSITIONS = 300_000
 NOISE, ROUNDS, BATCH = 12, 3, 1024
 # Most frequent words whose counts every task holds; the others are joined.
@@ -149,10 +149,22 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("hash").agg(F.sum("count").alias("count"))
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent words, ``SHARED_WORDS`` at most, cut where a step of the counts ends."""
+    step = F.floor(8 * F.log2("count"))
+    words, least = 0, None
+    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        words += row.words
+        if words > SHARED_WORDS:
+            break
+        least = row.step
+    return counts.where(step >= least if least is not None else F.lit(False))
+
+
 def fit_model(training: DataFrame, counts: DataFrame) -> tuple[WordCounts, LogBilinear]:
     """Fit on ``training`` documents; ``counts`` are their word counts."""
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "hash").limit(SHARED_WORDS).toPandas()
+    top = _frequent(counts).toArrow().to_pandas()
     shared = WordCounts(top["hash"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64), total, distinct)
     model = LogBilinear(shared.class_counts)
     known = training.sparkSession.sparkContext.broadcast(shared)
@@ -172,7 +184,7 @@ def fit_model(training: DataFrame, counts: DataFrame) -> tuple[WordCounts, LogBi
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["place", "far", "last", "word"])
 
     taken = training.select("text").mapInArrow(positions, "place long, far long, last long, word long")
-    taken = taken.orderBy("place", "far", "last", "word").limit(2 * FIT_POSITIONS).toPandas()
+    taken = taken.toArrow().to_pandas().sort_values(["place", "far", "last", "word"])
     if len(taken):
         model.fit(taken[["far", "last", "word"]].to_numpy(np.int64))
     return shared, model

@@ -184,7 +184,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, fit_rows: in
 
     sample = labelled_sample(labels, "quality", folds, fit_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
-    fitted = rows.mapInArrow(measure, "doc_id long, label int, features array<float>").toPandas()
+    fitted = rows.mapInArrow(measure, "doc_id long, label int, features array<float>").toArrow().to_pandas()
     fitted = fitted.sort_values("doc_id", kind="stable")
     features = np.array(fitted["features"].tolist(), np.float32).reshape(-1, len(FEATURES))
     return AdditiveModel(features, fitted["label"].to_numpy(np.float64))

@@ -190,7 +190,7 @@ def _learn_lexicon(rows: DataFrame) -> pd.DataFrame:
     toxic = toxic.groupBy("form", "hash", "context").count().groupBy("form", "hash")
     toxic = toxic.agg(F.count("*").alias("contexts"), F.sum("count").alias("uses"))
     frequent = toxic.where(F.col("contexts") >= MIN_CONTEXTS)
-    found = frequent.orderBy(F.desc("contexts"), "form", "hash").limit(MAX_LEXICON).toPandas()
+    found = frequent.orderBy(F.desc("contexts"), "form", "hash").limit(MAX_LEXICON).toArrow().to_pandas()
     wanted = rows.sparkSession.sparkContext.broadcast(
         {f: np.sort(found.loc[found["form"] == f, "hash"].to_numpy(np.int64).view(np.uint64)) for f in FORMS}
     )
@@ -206,9 +206,9 @@ def _learn_lexicon(rows: DataFrame) -> pd.DataFrame:
                 yield pa.RecordBatch.from_pandas(pd.concat(counts).astype("int64"), preserve_index=False)
 
     clean = rows.where("label = 0").select("text").mapInArrow(clean_uses, "form long, hash long, uses long")
-    clean = clean.groupBy("form", "hash").agg(F.sum("uses").alias("clean")).toPandas()
+    clean = clean.groupBy("form", "hash").agg(F.sum("uses").alias("clean")).toArrow().to_pandas()
     found = found.merge(clean, how="left", on=["form", "hash"]).fillna({"clean": 0})
-    n = rows.groupBy("label").agg(F.sum(F.length("text") + 1).alias("size")).toPandas().set_index("label")["size"]
+    n = rows.groupBy("label").agg(F.sum(F.length("text") + 1).alias("size")).toArrow().to_pandas().set_index("label")["size"]
     rate = np.log(found["uses"] / n.get(1, 1)) - np.log((found["clean"] + 0.5) / n.get(0, 1))
     found["weight"] = rate.astype(float) / 4
     return found[rate >= MIN_LOG_RATIO][["form", "hash", "weight"]]
@@ -226,7 +226,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fit_rows: i
             measures = pa.array(shared.value.measure(batch.column("text")).tolist(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column("label"), measures], names=["label", "measures"])
 
-    measured = rows.select("label", "text").mapInArrow(measure, "label int, measures array<double>").toPandas()
+    measured = rows.select("label", "text").mapInArrow(measure, "label int, measures array<double>").toArrow().to_pandas()
     grammar.calibrate(np.array(measured["measures"].tolist()).reshape(-1, 3), measured["label"].to_numpy(np.float64))
     return grammar
 
