@@ -21,9 +21,13 @@ DEFAULT_PARTS = 8
 VECTOR_DIMENSIONS = 64
 
 
+INPUTS = ("business.parquet", "photo.parquet", "vector_store.parquet", "review_summary.parquet")
+
+
 def default_location(spark: SparkSession, root: str) -> str:
+    """Where the table of ``root`` is stored; changed input files give a new place, so a new build."""
     digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{storage.shared_root(spark)}/search_index/{digest}"
+    return f"{storage.shared_root(spark)}/search_index/{digest}-{storage.folder_version(spark, root, INPUTS)}"
 
 
 def _committed_attempt(spark: SparkSession, part_dir: str) -> str | None:

@@ -50,7 +50,9 @@ def group_rank(
     counts = ranged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    ranks = local.join(offsets, [*keys, "_part"], "inner").select(
+    offsets = offsets.select(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(keys)], F.col("_part").alias("_at"), "_offset")
+    same = [F.col(c).eqNullSafe(F.col(f"_o{i}")) for i, c in enumerate(keys)]
+    ranks = local.join(offsets, [*same, F.col("_part") == F.col("_at")], "inner").select(
         *[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)],
         (F.col("_local") + F.col("_offset")).cast("long").alias(out),
     )

@@ -268,6 +268,14 @@ def keep_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return out.filter(keep)
 
 
+def numeric_or_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cast columns to double in place; values that aren't numbers become NULL and every row stays."""
+    for c in columns:
+        value = F.col(c).try_cast("double")
+        df = df.withColumn(c, F.when(~F.isnan(value), value))
+    return df
+
+
 def project_columns(joined: DataFrame) -> DataFrame:
     """Modelling columns of the joined reviews, ids and raw votes dropped."""
     return joined.select(

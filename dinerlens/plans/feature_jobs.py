@@ -54,22 +54,24 @@ def standard_scale(spark: SparkSession, root: str) -> DataFrame:
     return _long(FE.apply_standard(rows, stats), R.MODEL_NUMERIC_COLUMNS)
 
 
-def model_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled reviews with numeric values, derived features, buckets and split.
+def model_rows(spark: SparkSession, root: str, complete: bool = False) -> DataFrame:
+    """Every labelled review with numeric values, derived features, buckets and split.
 
-    One plan: the split labels cut the review table down first, then businesses
-    with an income row (inner), then known reviewers (inner); rows with a missing
-    model number are dropped. Checkpointed, as every fitted step reads it again.
+    One plan: the split labels cut the review table down first, then businesses, their
+    income and reviewers are looked up. A review whose business, income or reviewer is
+    unknown keeps NULL there; ``complete`` leaves out reviews with a missing number.
+    Checkpointed, as every fitted step reads it again.
     """
     income = broadcast_if_small(R.first_income_per_zip(T.read_table(spark, root, "zip_income")))
-    business = R.business_features(T.businesses(spark, root)).join(income, "zip_code", "inner")
+    business = R.business_features(T.businesses(spark, root)).join(income, "zip_code", "left")
     users = R._renamed(T.reviewers(spark, root), R.REVIEWER_COLUMNS)
     labels = split_labels(spark, root).select("review_id", "useful_category", "split")
     reviews = T.reviews(spark, root).select(R.REVIEW_COLUMNS).drop("text")
-    joined = reviews.join(labels, "review_id", "inner").join(business, "business_id", "inner").join(
-        users, "user_id", "inner"
+    joined = reviews.join(labels, "review_id", "inner").join(business, "business_id", "left").join(
+        users, "user_id", "left"
     )
-    kept = R.keep_numeric(joined, R.MODEL_NUMERIC_COLUMNS)
+    number = R.keep_numeric if complete else R.numeric_or_null
+    kept = number(joined, R.MODEL_NUMERIC_COLUMNS)
     compliments = sum(F.coalesce(F.col(c), F.lit(0)) for c in T.COMPLIMENT_COLUMNS)
     rows = kept.select(
         "review_id", "business_id", "useful_category", "split", *R.MODEL_NUMERIC_COLUMNS,
@@ -91,7 +93,8 @@ def log_scale_skewed(spark: SparkSession, root: str) -> DataFrame:
     shifts = FE.fit_log_shift(train, SKEWED_COLUMNS)
     logged = FE.apply_log(rows, shifts)
     stats = FE.fit_standard(logged.filter(F.col("split") == "train"), SKEWED_COLUMNS)
-    return _long(FE.apply_standard(logged, stats), SKEWED_COLUMNS)
+    # A missing value takes the train mean, which is 0 after scaling.
+    return _long(FE.apply_standard(logged, stats).fillna(0.0, subset=SKEWED_COLUMNS), SKEWED_COLUMNS)
 
 
 def scaled_model_features(rows: DataFrame) -> DataFrame:

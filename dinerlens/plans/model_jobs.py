@@ -407,7 +407,7 @@ BINARY_TARGETS = ["price_binary", "attire_binary"]
 
 
 def _neighbour_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = FJ.model_rows(spark, root)
+    rows = FJ.model_rows(spark, root, complete=True)
     vec = F.array(*[F.col(c).cast("double") for c in RV.MODEL_NUMERIC_COLUMNS])
     return rows.select("review_id", "split", "useful_category", *BINARY_TARGETS, vec.alias("x"))
 

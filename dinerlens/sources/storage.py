@@ -7,6 +7,7 @@ removes or appends to an earlier result: readers pick the newest complete snapsh
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -66,6 +67,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def folder_version(spark: SparkSession, folder: str, names: tuple[str, ...]) -> str:
+    """A digest of the sizes and times of the files below ``folder/name`` for every name."""
+    digest = hashlib.sha1()
+    for name in names:
+        fs, jpath, _ = _hadoop_fs(spark, f"{folder}/{name}")
+        files = fs.listFiles(jpath, True) if fs.exists(jpath) else None
+        found = []
+        while files is not None and files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+        digest.update("\n".join([name, *sorted(found)]).encode())
+    return digest.hexdigest()[:12]
+
+
 def write_snapshot(df: DataFrame, folder: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new snapshot below ``folder`` and return its path."""
     path = f"{folder.rstrip('/')}/{new_snapshot_name()}"

@@ -1,17 +1,18 @@
 """Structured Streaming ingest of review JSON Lines files into staged Parquet.
 
 New files dropped into a folder are read with the declared review schema, exact
-repeated reviews are removed within a watermark on the review date, and each
-micro-batch is appended to a Parquet folder. The checkpoint location keeps the
-progress, so a restarted query continues where it stopped without re-adding rows.
+repeated reviews are removed by comparing ids with the stored ones, and each micro-batch
+is appended to a Parquet folder. Reviews are kept however old they are. The checkpoint
+location keeps the progress; a batch that runs again after a stop adds nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dinerlens.sources.files import REVIEW_SCHEMA
+from dinerlens.sources.storage import path_exists
 
 
 def stream_reviews(
@@ -19,7 +20,6 @@ def stream_reviews(
     source_folder: str,
     target_folder: str,
     checkpoint_folder: str,
-    late_data: str = "1095 days",
     trigger_once: bool = True,
 ) -> StreamingQuery:
     """Start the ingest; with ``trigger_once`` it processes what is there and stops."""
@@ -28,15 +28,16 @@ def stream_reviews(
         .option("mode", "PERMISSIVE")
         .json(source_folder)
         .filter("review_id IS NOT NULL AND date IS NOT NULL")
-        .withWatermark("date", late_data)
-        .dropDuplicatesWithinWatermark(["review_id"])
-    )
-    writer = (
-        reviews.writeStream.format("parquet")
-        .option("path", target_folder)
-        .option("checkpointLocation", checkpoint_folder)
-        .outputMode("append")
     )
+
+    def append(batch: DataFrame, _: int) -> None:
+        new = batch.dropDuplicates(["review_id"])
+        if path_exists(batch.sparkSession, f"{target_folder}/_SUCCESS"):
+            stored = batch.sparkSession.read.schema(batch.schema).parquet(target_folder)
+            new = new.join(stored.select("review_id"), "review_id", "left_anti").select(*batch.columns)
+        new.write.mode("append").parquet(target_folder)
+
+    writer = reviews.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_folder)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -17,3 +17,17 @@ def test_stream_dedupes_and_resumes(spark, tmp_path):
     stream_reviews(spark, str(src), str(out), str(ck)).awaitTermination()
     ids = sorted(r.review_id for r in spark.read.parquet(str(out)).collect())
     assert ids == ["r1", "r2", "r3"]
+
+
+def test_late_old_reviews_are_kept(spark, tmp_path):
+    src, out, ck = tmp_path / "in", tmp_path / "out", tmp_path / "ck"
+    src.mkdir()
+    # made up for the test
+    (src / "a.json").write_text('{"review_id": "new", "business_id": "b", "date": "2022-01-01T00:00:00Z"}\n')
+    stream_reviews(spark, str(src), str(out), str(ck)).awaitTermination()
+    (src / "b.json").write_text(
+        '{"review_id": "old", "business_id": "b", "date": "2015-01-01T00:00:00Z"}\n'
+        '{"review_id": "new", "business_id": "b", "date": "2022-01-01T00:00:00Z"}\n'
+    )
+    stream_reviews(spark, str(src), str(out), str(ck)).awaitTermination()
+    assert sorted(r.review_id for r in spark.read.parquet(str(out)).collect()) == ["new", "old"]
