@@ -23,10 +23,10 @@ BYTES_PER_TOKEN = 4
 START, END, REPEATED = "<s>", "</s>", "<r>"
 
 # Control strings start with "<" or "[", so texts hold neither: each is written as a
-# backslash and a letter, and a backslash as two.
+# backslash and a letter, and a backslash as two. In a role "]" is written so too.
 _ESCAPES = {"\\": "\\\\", "<": "\\l", "[": "\\b"}
-_PLAIN = {v: k for k, v in _ESCAPES.items()}
-_TURN = re.compile(r"(<r>)?\[([^\[<]*)\]\n([^<\[]*)</s>\n")
+_PLAIN = {v: k for k, v in _ESCAPES.items()} | {"\\e": "]"}
+_TURN = re.compile(r"(<r>)?\[([^\[<\]]*)\]\n([^<\[]*)</s>\n")
 WINDOWS = "conv_id long, window long, text string, loss array<struct<first:long,last:long>>"
 
 
@@ -41,13 +41,10 @@ def unescape(text: str) -> str:
 
 def _turn_text(role: str, text: str, repeated: bool) -> tuple[str, int]:
     """A formatted turn, and where its text starts."""
-    head = f"{REPEATED if repeated else ''}[{escape(role).replace(']', chr(92) + 'e')}]\n"
+    head = f"{REPEATED if repeated else ''}[{escape(role).replace("]", "\\e")}]\n"
     return f"{head}{escape(text)}{END}\n", len(head)
 
 
-_PLAIN["\\e"] = "]"
-
-
 class _Conversation:
     """The turns of one conversation as they arrive in order; holds one window at a time."""
 

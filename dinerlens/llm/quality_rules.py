@@ -86,7 +86,8 @@ def _joined(runs: str, words: int) -> Column:
 
 def order_rules(docs: DataFrame, rules: dict[str, str]) -> list[str]:
     """Names of ``rules`` by rejections per second on a sample of ``docs``, best first."""
-    rows = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    every = max(1, docs.count() // SAMPLE_ROWS)
+    rows = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).limit(SAMPLE_ROWS)
     sample = with_measures(rows).persist()
     total = sample.count()
     value = {}
