@@ -16,6 +16,8 @@ from dinerlens.llm.tables import read_table
 
 # Documents that costs and rejections are measured on, at most.
 SAMPLE_ROWS = 500
+# Times that each rule reads the sample.
+COPIES = 20
 WORD_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 RUN = 8
@@ -85,16 +87,30 @@ def _joined(runs: str, words: int) -> Column:
 
 
 def order_rules(docs: DataFrame, rules: dict[str, str]) -> list[str]:
-    """Names of ``rules`` by rejections per second on a sample of ``docs``, best first."""
+    """Names of ``rules`` by rejections per second on a sample of ``docs``, best first.
+
+    Each rule reads the sample ``COPIES`` times, so that its own work outweighs the start of a
+    job, and counts with its faster of two runs less that of a rule that does nothing.
+    """
     every = max(1, docs.count() // SAMPLE_ROWS)
     rows = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).limit(SAMPLE_ROWS)
     sample = with_measures(rows).persist()
-    total = sample.count()
+    total = COPIES * sample.count()
+    copies = sample.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(COPIES))))
+
+    def measure(rule: str) -> tuple[float, int]:
+        runs = []
+        for _ in range(2):
+            began = time.perf_counter()
+            kept = copies.agg(F.count_if(F.expr(rule))).first()[0]
+            runs.append(time.perf_counter() - began)
+        return min(runs), total - kept
+
+    idle, _ = measure("n_words >= 0")
     value = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
-        kept = sample.agg(F.count_if(F.expr(rule))).first()[0]
-        value[name] = (total - kept + 1) / (time.perf_counter() - began)
+        seconds, rejected = measure(rule)
+        value[name] = (rejected + 1) / max(seconds - idle, 1e-3)
     sample.unpersist()
     return sorted(rules, key=lambda name: -value[name])
 
