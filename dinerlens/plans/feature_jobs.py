@@ -173,6 +173,12 @@ def _labelled_text(spark: SparkSession, root: str) -> DataFrame:
     return split_labels(spark, root).join(text, "review_id", "inner")
 
 
+def all_review_text(spark: SparkSession, root: str) -> DataFrame:
+    """Text and stars of every review; ``split`` is 'train' for the reviews that models are fitted on."""
+    text = T.reviews(spark, root).select("review_id", "text", "stars")
+    return text.join(split_labels(spark, root).select("review_id", "split"), "review_id", "left")
+
+
 def tokenize_ngrams(spark: SparkSession, root: str) -> DataFrame:
     r = T.reviews(spark, root).select("review_id", "text")
     return TF.tokens_without_stop_words(r, _stop_words(spark)).select("review_id", "unigrams", "bigrams")
@@ -182,22 +188,26 @@ def _stop_words(spark: SparkSession) -> list[str]:
     return list(TF.ENGLISH_STOP_WORDS)
 
 
-def _counts_and_vocab(spark: SparkSession, root: str, size: int):
-    rows = TF.tokens_without_stop_words(_labelled_text(spark, root), _stop_words(spark))
-    counts = TF.term_counts(rows).join(rows.select("review_id", "split"), "review_id")
-    train_counts = counts.filter(F.col("split") == "train")
-    vocab = TF.fit_vocabulary(train_counts, size)
-    n_train = rows.filter(F.col("split") == "train").count()
-    return counts, vocab, n_train
+def _counts_and_vocab(texts: DataFrame, size: int):
+    """Term counts of all ``texts``, the vocabulary of the train rows, and how many those are."""
+    rows = TF.tokens_without_stop_words(texts, list(TF.ENGLISH_STOP_WORDS))
+    counts = storage.checkpoint_table(TF.term_counts(rows, keep=("split",)))
+    vocab = TF.fit_vocabulary(counts.filter(F.col("split") == "train"), size)
+    return counts.drop("split"), vocab, texts.filter(F.col("split") == "train").count()
 
 
 def count_vectorize(spark: SparkSession, root: str, size: int = 1000) -> DataFrame:
-    counts, vocab, _ = _counts_and_vocab(spark, root, size)
+    counts, vocab, _ = _counts_and_vocab(_labelled_text(spark, root), size)
     return TF.count_vectorize(counts, vocab).select("review_id", "term", "idx", F.col("count").cast("long"))
 
 
 def tfidf(spark: SparkSession, root: str, size: int = 500) -> DataFrame:
-    counts, vocab, n_train = _counts_and_vocab(spark, root, size)
+    return text_tfidf(_labelled_text(spark, root), size)
+
+
+def text_tfidf(texts: DataFrame, size: int = 500) -> DataFrame:
+    """TF-IDF weights of ``texts`` (review_id, text, split) over the train rows' vocabulary."""
+    counts, vocab, n_train = _counts_and_vocab(texts, size)
     return TF.tfidf(counts, vocab, n_train)
 
 
@@ -208,7 +218,7 @@ def sequence_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_polarity(spark: SparkSession, root: str) -> DataFrame:
-    """Polarity per review from a lexicon learned on the train reviews' stars."""
-    rows = _labelled_text(spark, root)
+    """Polarity of every review from a lexicon learned on the train reviews' stars."""
+    rows = all_review_text(spark, root)
     lexicon = TF.fit_lexicon(rows.filter(F.col("split") == "train"))
     return TF.sentiment_polarity(rows, lexicon)
