@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dinerlens.sources import storage
 
@@ -134,6 +135,56 @@ def delete(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("business_id").distinct(), "business_id", "left_anti")
 
 
+class StoredTable:
+    """A named document table whose every change is a new version; the newest finished one counts.
+
+    Dropping a table writes a version without documents or columns. Files of earlier
+    versions stay, so that running readers finish. One job at a time may change a table.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, f"{storage.shared_root(spark)}/search_tables/{name}"
+
+    def _next(self) -> str:
+        return f"{self.folder}/version={len(storage.list_names(self.spark, self.folder)):06d}"
+
+    def _current(self) -> str | None:
+        for name in reversed(storage.list_names(self.spark, self.folder)):
+            if name.endswith(".dropped"):
+                return None
+            if storage.path_exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+                return f"{self.folder}/{name}"
+        return None
+
+    def exists(self) -> bool:
+        return self._current() is not None
+
+    def read(self) -> DataFrame:
+        path = self._current()
+        if path is None:
+            raise FileNotFoundError(f"no stored search table at {self.folder}")
+        return self.spark.read.parquet(path)
+
+    def write(self, documents: DataFrame) -> None:
+        """Replace all documents."""
+        documents.write.mode("errorifexists").parquet(self._next())
+
+    def create(self, columns: StructType) -> None:
+        """An empty table; refused where one exists."""
+        if self.exists():
+            raise FileExistsError(f"a stored search table exists at {self.folder}")
+        self.write(self.spark.createDataFrame([], columns))
+
+    def drop(self) -> None:
+        storage.write_small_text(self.spark, f"{self._next()}.dropped", "")
+
+    def clear(self) -> None:
+        """Drop the table and create it again with the same columns."""
+        columns = self.read().schema
+        self.drop()
+        self.create(columns)
+
+
 def write_table_snapshot(df: DataFrame, folder: str) -> str:
     """Persist a document table as a new snapshot and return its path."""
     return storage.write_snapshot(df, folder)

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from itertools import product
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +20,7 @@ from pyspark.sql import functions as F
 from dinerlens.operators import boosting as B
 from dinerlens.operators import documents as D
 from dinerlens.operators import encoders as EN
+from dinerlens.operators import index as IX
 from dinerlens.operators import metrics as M
 from dinerlens.operators import models as MO
 from dinerlens.operators import neighbors as NB
@@ -38,12 +46,17 @@ def _model_dir(spark: SparkSession, name: str) -> str:
     return f"{storage.shared_root(spark)}/models/{name}/{uuid.uuid4().hex}"
 
 
-def train_logistic(spark: SparkSession, root: str, c: float = 0.05) -> DataFrame:
+def _logistic(spark: SparkSession, root: str, c: float = 0.05) -> tuple:
+    """The fitted L2 logistic model and the frame it scores."""
     frame = MO.with_features(usefulness_frame(spark, root).drop("features"), FEATURES, intercept_column=True)
     train = frame.filter(F.col("split") == "train").persist()
     model = MO.fit_logistic_l2(train, c, train.count())
     MO.save_pipeline(model, _model_dir(spark, "logistic"))
-    return MO.binary_predictions(model, frame, ["review_id", "split"])
+    return model, frame
+
+
+def train_logistic(spark: SparkSession, root: str, c: float = 0.05) -> DataFrame:
+    return MO.binary_predictions(*_logistic(spark, root, c), ["review_id", "split"])
 
 
 def train_forest(spark: SparkSession, root: str) -> DataFrame:
@@ -60,11 +73,21 @@ def train_gbt(spark: SparkSession, root: str) -> DataFrame:
     return MO.binary_predictions(model, frame, ["review_id", "split"])
 
 
-def _boosted(spark: SparkSession, root: str, cost_factor: float | None, state: str) -> tuple[DataFrame, list]:
+BOOSTING_INPUTS = ("review.parquet", "reviewer.parquet", "business.parquet", "zip_income.parquet")
+
+
+def _boosted(spark: SparkSession, root: str, cost_factor: float | None, rounds: int = 50) -> tuple[DataFrame, list]:
+    """The model frame and its boosted stumps.
+
+    Rounds are kept in a folder named by the input files and the settings, so a stopped run
+    goes on after its last round and a finished model isn't trained again.
+    """
     frame = usefulness_frame(spark, root)
     train = frame.filter(F.col("split") == "train")
-    stumps = B.boost(spark, train, FEATURES, rounds=50, cost_factor=cost_factor,
-                     state_dir=f"{storage.shared_root(spark)}/boosting/{state}/{uuid.uuid4().hex}")
+    settings = hashlib.sha1(repr((root, FEATURES, rounds, cost_factor)).encode()).hexdigest()[:12]
+    version = storage.folder_version(spark, root, BOOSTING_INPUTS)
+    stumps = B.boost(spark, train, FEATURES, rounds=rounds, cost_factor=cost_factor,
+                     state_dir=f"{storage.shared_root(spark)}/boosting/{version}-{settings}")
     return frame, stumps
 
 
@@ -78,18 +101,18 @@ def _vote_output(frame: DataFrame, stumps) -> DataFrame:
 
 
 def train_adaboost(spark: SparkSession, root: str) -> DataFrame:
-    frame, stumps = _boosted(spark, root, None, "adaboost")
+    frame, stumps = _boosted(spark, root, None)
     return _vote_output(frame, stumps)
 
 
 def train_adacost(spark: SparkSession, root: str) -> DataFrame:
-    frame, stumps = _boosted(spark, root, 2.0, "adacost")
+    frame, stumps = _boosted(spark, root, 2.0)
     return _vote_output(frame, stumps)
 
 
 def weighted_vote(spark: SparkSession, root: str) -> DataFrame:
     """Per review, the alpha-weighted sum of the cost-sensitive stumps' votes."""
-    frame, stumps = _boosted(spark, root, 2.0, "adacost")
+    frame, stumps = _boosted(spark, root, 2.0)
     votes = frame.select(
         "review_id",
         F.explode(F.array(*[F.struct(F.lit(s.alpha).alias("alpha"), B.vote(s, FEATURES).alias("vote"))
@@ -102,11 +125,18 @@ def weighted_vote(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
-    """The forest's normalised feature importances by feature name, largest first."""
+def feature_importance(spark: SparkSession, root: str, top: int = 20, components: int = 8) -> DataFrame:
+    """The forest's importances by input feature, largest first.
+
+    The forest sees principal components; each passes its importance on to the input
+    features in proportion to their absolute loadings, so importances still sum to 1.
+    """
     frame = usefulness_frame(spark, root)
-    model = MO.fit_forest(MO.balanced_weights(frame.filter(F.col("split") == "train")))
-    imp = model.featureImportances.toArray().tolist()
+    train = MO.balanced_weights(frame.filter(F.col("split") == "train"))
+    pca = PCA(k=components, inputCol="features", outputCol="reduced").fit(train)
+    model = MO.fit_forest(pca.transform(train).drop("features").withColumnRenamed("reduced", "features"))
+    loadings = np.abs(pca.pc.toArray())
+    imp = (loadings / loadings.sum(axis=0)) @ model.featureImportances.toArray()
     rows = sorted(zip(FEATURES, imp), key=lambda t: (-t[1], t[0]))[:top]
     return spark.createDataFrame(
         [(i + 1, n, float(v)) for i, (n, v) in enumerate(rows)], "rank int, feature string, importance double"
@@ -168,46 +198,50 @@ def learning_curve(spark: SparkSession, root: str, sizes=(0.2, 0.4, 0.6, 0.8, 1.
     return spark.createDataFrame(out, "size double, train_f1 double, val_f1 double")
 
 
-def grid_search(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
-    """Five-fold search over 72 forest settings: sampler (none, undersample) x
-    reduction (all features, PCA to 5) x trees (10, 40, 80) x depth (3, 6, 10) x
-    class weights (none, balanced), scored by weighted F1; every setting's mean
-    score, best first. Undersampling and the PCA fit happen on the training rows."""
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-    from pyspark.ml.classification import RandomForestClassifier
+def _forest_inputs(train: DataFrame, sampler: str, reduction: str) -> tuple[DataFrame, list]:
+    """Training rows after sampling, with class weights, and the stages that reduce their features."""
+    rows = SM.undersample(train, "label", "review_id") if sampler == "undersample" else train
+    rows = storage.checkpoint_table(MO.balanced_weights(rows).withColumn("unit", F.lit(1.0)))
+    stages = [PCA(k=5, inputCol="features", outputCol="inputs").fit(rows)] if reduction == "pca5" else []
+    return PipelineModel(stages).transform(rows), stages
+
 
-    from pyspark.ml.feature import PCA
+def grid_search(spark: SparkSession, root: str, folds: int = 5, trees: tuple = (10, 40, 80),
+                depths: tuple = (3, 6, 10)) -> DataFrame:
+    """Five-fold search over 72 forest settings, scored by weighted F1, best first.
 
+    Settings: sampler (none, undersample) x reduction (all features, PCA to 5) x trees x
+    depth x class weights (none, balanced). Sampling, weights and the PCA are fitted on each
+    fold's training rows only, so every setting is scored on the same untouched rows. The
+    best setting is fitted again on all training rows and saved; ``model`` is its folder.
+    """
     frame = usefulness_frame(spark, root).filter(F.col("split") == "train")
-    frame = SM.stratified_folds(frame, "useful_category", "review_id", folds)
-    weighted = storage.checkpoint_table(MO.balanced_weights(frame).withColumn("unit", F.lit(1.0)))
-    reduced = PCA(k=5, inputCol="features", outputCol="reduced").fit(weighted).transform(weighted)
-    results = []
-    for sampler, reduction in [(s, r) for s in ("none", "undersample") for r in ("all", "pca5")]:
-        base = weighted if reduction == "all" else reduced.drop("features").withColumnRenamed("reduced", "features")
-        data = base if sampler == "none" else SM.undersample(base, "label", "review_id")
-        rf = RandomForestClassifier(featuresCol="features", labelCol="label", seed=42)
-        grid = (
-            ParamGridBuilder()
-            .addGrid(rf.numTrees, [10, 40, 80])
-            .addGrid(rf.maxDepth, [3, 6, 10])
-            .addGrid(rf.weightCol, ["unit", "weight"])
-            .build()
-        )
-        cv = CrossValidator(
-            estimator=rf, estimatorParamMaps=grid, foldCol="fold", numFolds=folds, parallelism=8, seed=42,
-            evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="weightedFMeasure"),
-        )
-        model = cv.fit(data)
-        for params, score in zip(grid, model.avgMetrics):
-            named = {p.name: v for p, v in params.items()}
-            results.append((sampler, reduction, int(named["numTrees"]), int(named["maxDepth"]), named["weightCol"],
-                            float(score)))
-    df = spark.createDataFrame(
-        results, "sampler string, reduction string, trees int, depth int, weights string, weighted_f1 double"
+    frame = storage.checkpoint_table(SM.stratified_folds(frame, "useful_category", "review_id", folds))
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="weightedFMeasure")
+
+    def forest(reduction: str, n: int, depth: int, weights: str) -> RandomForestClassifier:
+        return RandomForestClassifier(featuresCol="inputs" if reduction == "pca5" else "features", labelCol="label",
+                                      numTrees=n, maxDepth=depth, weightCol=weights, seed=42)
+
+    scores: dict[tuple, list[float]] = {}
+    with ThreadPool(8) as pool:
+        for fold, sampler, reduction in product(range(folds), ("none", "undersample"), ("all", "pca5")):
+            rows, stages = _forest_inputs(frame.filter(F.col("fold") != fold), sampler, reduction)
+            held = PipelineModel(stages).transform(frame.filter(F.col("fold") == fold)).persist()
+            grid = list(product(trees, depths, ("unit", "weight")))
+            found = pool.map(lambda s: evaluator.evaluate(forest(reduction, *s).fit(rows).transform(held)), grid)
+            for setting, score in zip(grid, found):
+                scores.setdefault((sampler, reduction, *setting), []).append(score)
+            held.unpersist()
+    ranked = sorted((-float(np.mean(s)), setting) for setting, s in scores.items())
+    best = ranked[0][1]
+    rows, stages = _forest_inputs(frame, *best[:2])
+    path = _model_dir(spark, "grid_search")
+    PipelineModel([*stages, forest(*best[1:]).fit(rows)]).write().save(path)
+    return spark.createDataFrame(
+        [(*setting, -score, path if setting == best else None) for score, setting in ranked],
+        "sampler string, reduction string, trees int, depth int, weights string, weighted_f1 double, model string",
     )
-    return df.orderBy(F.col("weighted_f1").desc(), "sampler", "reduction", "trees", "depth", "weights")
 
 
 # --- photo heads ----------------------------------------------------------------------
@@ -296,16 +330,29 @@ def train_dish_head(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_fusion(spark: SparkSession, root: str) -> DataFrame:
-    """Price tier from the photo vector joined with a hashed vector of the summary."""
+    """Price tier from the photo vector joined with a hashed vector of the summary.
+
+    A photo without a stored vector, or without a summary, has zeros in that part.
+    """
     data = PJ.photo_dataset_frames(spark, root)["dataset"]
-    vecs = D.photo_vectors(T.vectors(spark, root))
-    rows = EN.hashed_text_vectors(data.join(vecs, "photo_id", "inner"), "summary", "text_vector")
-    fused = rows.withColumn("fused", F.concat(F.col("vector"), F.col("text_vector")))
-    fused = MO.vector_features(fused, "fused").withColumn("label", F.col("tier").cast("double")).persist()
-    model = MO.fit_logistic_l2(fused.filter(F.col("split") == "train"), 1.0, 1)
-    scored = model.transform(fused)
+    return fuse_and_classify(data.join(D.photo_vectors(T.vectors(spark, root)), "photo_id", "left"))
+
+
+def fuse_and_classify(rows: DataFrame) -> DataFrame:
+    """Fit on the train rows of (photo_id, split, tier, summary, vector) and score all rows."""
+    no_vector = F.array_repeat(F.lit(0.0).cast("float"), IX.VECTOR_DIMENSIONS)
+    rows = EN.hashed_text_vectors(rows, "summary", "text_vector")
+    # The last feature is constant: it takes the place of a free intercept.
+    fused = rows.withColumn("fused", F.concat(F.coalesce("vector", no_vector), "text_vector", F.array(F.lit(1.0))))
+    fused = storage.checkpoint_table(
+        MO.vector_features(fused, "fused").select("photo_id", "split", F.col("tier").cast("double").alias("label"), "features")
+    )
+    train = fused.filter(F.col("split") == "train")
+    model = MO.fit_logistic_l2(train, 1.0, train.count())
     p = vector_to_array(F.col("probability"))[1]
-    return scored.select("photo_id", "split", (p > 0.5).cast("int").alias("prediction"), p.alias("probability"))
+    return model.transform(fused).select(
+        "photo_id", "split", (p > 0.5).cast("int").alias("prediction"), p.alias("probability")
+    )
 
 
 def embed_text(spark: SparkSession, root: str) -> DataFrame:
@@ -325,32 +372,52 @@ def embed_text(spark: SparkSession, root: str) -> DataFrame:
 # --- evaluation -----------------------------------------------------------------------
 
 
-def evaluate_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Train and test reports of the L2 logistic model, with its test AUC and best
-    threshold, as one table of (split, class, metric, value)."""
-    preds = train_logistic(spark, root).join(
-        FJ.split_labels(spark, root).select("review_id", "useful_category"), "review_id"
-    ).persist()
-    out = None
-    for part in ("train", "test"):
-        rows = preds.filter(F.col("split") == part)
-        rep = M.classification_report(rows, "useful_category", "prediction")
-        long = rep.select(
-            F.lit(part).alias("split"), "class",
-            F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                                for m in ("precision", "recall", "f1", "support")])).alias("m"),
-        ).select("split", "class", "m.metric", "m.value")
-        out = long if out is None else out.unionByName(long)
-    test = preds.filter(F.col("split") == "test")
-    positive = F.col("useful_category") == MO.POSITIVE
-    auc = M.roc_curve(test, "probability", positive).select("auc").first()[0]
-    best = M.tune_threshold(test, "probability", positive).first()
-    extra = spark.createDataFrame(
-        [("test", "curve", "auc", float(auc)), ("test", "threshold", "threshold", float(best[0])),
-         ("test", "threshold", "macro_f1", float(best[1]))],
-        "split string, class string, metric string, value double",
+def _long_metrics(rows: DataFrame, split: str, part: str, name, metrics: list[str]) -> DataFrame:
+    """One (split, part, name, metric, value) row per metric column."""
+    entries = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
+    return rows.select(F.lit(split).alias("split"), F.lit(part).alias("part"), name.cast("string").alias("name"),
+                       F.explode(F.array(*entries)).alias("_m")).select("split", "part", "name", "_m.*")
+
+
+def evaluate_classifier(spark: SparkSession, root: str, reasons: int = 3) -> DataFrame:
+    """Everything about the L2 logistic model in one table of (split, part, name, metric, value).
+
+    Parts: ``report`` (per class), ``confusion`` (name: actual class, metric: predicted class),
+    ``roc`` and ``pr`` (points by threshold), ``summary`` (AUC, best threshold and its macro F1),
+    ``importance`` (weight per scaled feature) and ``explanation`` (per test review, the
+    ``reasons`` features that moved its log-odds most, and by how much).
+    """
+    model, frame = _logistic(spark, root)
+    preds = storage.checkpoint_table(
+        MO.binary_predictions(model, frame, ["review_id", "split", "useful_category", *FEATURES])
     )
-    return out.unionByName(extra)
+    test, positive = preds.filter(F.col("split") == "test"), F.col("useful_category") == MO.POSITIVE
+    parts = []
+    for split in ("train", "test"):
+        rows = preds.filter(F.col("split") == split)
+        report = M.classification_report(rows, "useful_category", "prediction")
+        parts.append(_long_metrics(report, split, "report", F.col("class"), ["precision", "recall", "f1", "support"]))
+        parts.append(rows.groupBy("useful_category", "prediction").count().select(
+            F.lit(split), F.lit("confusion"), "useful_category", "prediction", F.col("count").cast("double")))
+    roc = storage.checkpoint_table(M.roc_curve(test, "probability", positive))
+    parts.append(_long_metrics(roc, "test", "roc", F.col("threshold"), ["fpr", "tpr"]))
+    curve = M.pr_curve(test, "probability", positive)
+    parts.append(_long_metrics(curve, "test", "pr", F.col("threshold"), ["precision", "recall"]))
+    parts.append(_long_metrics(roc.limit(1), "test", "summary", F.lit("roc"), ["auc"]))
+    best = M.tune_threshold(test, "probability", positive)
+    parts.append(_long_metrics(best, "test", "summary", F.lit("threshold"), ["threshold", "macro_f1"]))
+    weights = dict(zip(FEATURES, model.coefficients.toArray().tolist()))
+    parts.append(spark.createDataFrame([("train", "importance", f, "weight", w) for f, w in weights.items()],
+                                       "split string, part string, name string, metric string, value double"))
+    moved = F.array(*[F.struct(F.abs(F.col(f) * w).alias("size"), F.lit(f).alias("metric"),
+                               (F.col(f) * w).alias("value")) for f, w in weights.items()])
+    most = F.slice(F.sort_array(moved, asc=False), 1, reasons)
+    parts.append(test.select(F.lit("test"), F.lit("explanation"), "review_id", F.explode(most).alias("_e")).select(
+        "test", "explanation", "review_id", "_e.metric", "_e.value"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.union(part)
+    return out
 
 
 def _hashed_normal(seed: int):

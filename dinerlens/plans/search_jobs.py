@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -401,6 +403,26 @@ UNION ALL
 """
 
 
+def index_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Create, build, clear, build again and drop a stored search table under a new name.
+
+    One row per step with the state right after it: whether the table is found, and its
+    number of documents (NULL once dropped). Each build reads the input tables anew.
+    """
+    table = IX.StoredTable(spark, f"lifecycle-{uuid.uuid4().hex}")
+    build = lambda: table.write(search_index_documents(spark, root))
+    steps = [
+        ("create", lambda: table.create(search_index_documents(spark, root).schema)), ("build", build),
+        ("clear", table.clear), ("build", build), ("drop", table.drop),
+    ]
+    states = []
+    for number, (action, act) in enumerate(steps, 1):
+        act()
+        found = table.exists()
+        states.append((number, action, found, table.read().count() if found else None))
+    return spark.createDataFrame(states, "step int, action string, table_exists boolean, documents long")
+
+
 def index_stats(spark: SparkSession, root: str) -> DataFrame:
     location = IX.build_index(spark, search_index_documents(spark, root), IX.default_location(spark, root))
     return IX.index_stats(spark, location)
