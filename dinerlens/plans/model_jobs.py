@@ -225,14 +225,23 @@ def grid_search(spark: SparkSession, root: str, folds: int = 5, trees: tuple = (
 
     scores: dict[tuple, list[float]] = {}
     with ThreadPool(8) as pool:
-        for fold, sampler, reduction in product(range(folds), ("none", "undersample"), ("all", "pca5")):
-            rows, stages = _forest_inputs(frame.filter(F.col("fold") != fold), sampler, reduction)
-            held = PipelineModel(stages).transform(frame.filter(F.col("fold") == fold)).persist()
-            grid = list(product(trees, depths, ("unit", "weight")))
-            found = pool.map(lambda s: evaluator.evaluate(forest(reduction, *s).fit(rows).transform(held)), grid)
-            for setting, score in zip(grid, found):
-                scores.setdefault((sampler, reduction, *setting), []).append(score)
-            held.unpersist()
+        inputs = list(product(("none", "undersample"), ("all", "pca5")))
+        settings = [(*i, *s) for i, s in product(inputs, product(trees, depths, ("unit", "weight")))]
+        # Undersampled classes are equal, so balanced weights are all 1 and give the same forest.
+        same = {s: (*s[:4], "unit") if s[0] == "undersample" else s for s in settings}
+        for fold in range(folds):
+            train, held = frame.filter(F.col("fold") != fold), frame.filter(F.col("fold") == fold)
+            ready = dict(zip(inputs, pool.starmap(lambda s, r: _forest_inputs(train, s, r), inputs)))
+
+            def score(setting: tuple) -> float:
+                rows, stages = ready[setting[:2]]
+                model = forest(*setting[1:]).fit(rows)
+                return evaluator.evaluate(PipelineModel([*stages, model]).transform(held))
+
+            distinct = sorted(set(same.values()))
+            found = dict(zip(distinct, pool.map(score, distinct, chunksize=1)))
+            for setting in settings:
+                scores.setdefault(setting, []).append(found[same[setting]])
     ranked = sorted((-float(np.mean(s)), setting) for setting, s in scores.items())
     best = ranked[0][1]
     rows, stages = _forest_inputs(frame, *best[:2])
