@@ -423,6 +423,16 @@ def index_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(states, "step int, action string, table_exists boolean, documents long")
 
 
+INDEX_LIFECYCLE_SQL = """
+WITH d AS (SELECT count(*) AS n FROM (""" + BUILD_SEARCH_INDEX_SQL + """))
+SELECT 1 AS step, 'create' AS action, true AS table_exists, 0 AS documents
+UNION ALL SELECT 2, 'build', true, n FROM d
+UNION ALL SELECT 3, 'clear', true, 0
+UNION ALL SELECT 4, 'build', true, n FROM d
+UNION ALL SELECT 5, 'drop', false, NULL
+"""
+
+
 def index_stats(spark: SparkSession, root: str) -> DataFrame:
     location = IX.build_index(spark, search_index_documents(spark, root), IX.default_location(spark, root))
     return IX.index_stats(spark, location)
