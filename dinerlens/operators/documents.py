@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinerlens.functions import attributes as A
-from dinerlens.operators.ranking import group_rank
+from dinerlens.operators.ranking import top_k_per_group
 
 # Price words of the profile sentence, by raw price string.
 PRICE_WORDS = [("1", "budget-friendly"), ("2", "moderately priced"), ("3", "upscale"), ("4", "fine dining")]
@@ -150,16 +150,14 @@ def document_vectors(
     Returns ``(doc_vectors, doc_meta)``: doc_vectors has business_id, modality
     ('text' or 'photo'), pos (1-based, slot or ord order) and vector, keeping text
     positions up to ``max_text`` and photo positions up to ``max_photo``; doc_meta
-    has business_id, categories, price_range and rating of every document. Photo
-    positions come from a skew-safe rank, so a business with very many photos is
-    spread over many tasks.
+    has business_id, categories, price_range and rating of every document. Every map
+    task passes on at most ``max_photo`` photos of a business, so one with very many
+    photos costs no more than others.
     """
     accepted = accepted_businesses(business, photo)
     photos = embedded_photos(photo, vectors).join(accepted, "business_id", "left_semi")
-    ranked = group_rank(photos, ["business_id"], ["ord", "photo_id"], out="pos")
-    photo_rows = ranked.filter(F.col("pos") <= max_photo).select(
-        "business_id", F.lit("photo").alias("modality"), F.col("pos").cast("int").alias("pos"), "vector"
-    )
+    first = top_k_per_group(photos, ["business_id"], [F.col("ord"), F.col("photo_id")], max_photo, out="pos")
+    photo_rows = first.select("business_id", F.lit("photo").alias("modality"), "pos", "vector")
     doc_ids = photos.select("business_id").distinct()
     texts = profile_vectors(vectors).join(doc_ids, "business_id", "left_semi")
     text_rows = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,8 +17,8 @@ from dinerlens.functions.text import alnum_tokens, is_image_query
 from dinerlens.operators import documents as D
 from dinerlens.operators import index as IX
 from dinerlens.operators import search as S
-from dinerlens.operators.broadcast import bounded_table
 from dinerlens.operators.ranking import top_k_per_group
+from dinerlens.sources import storage
 from dinerlens.sources import tables as TB
 
 
@@ -117,8 +118,9 @@ WHERE b.name IS NOT NULL AND b.address IS NOT NULL AND b.categories IS NOT NULL
 """
 
 
-def _docs(spark: SparkSession, root: str):
-    return D.document_vectors(*_inputs(spark, root))
+def _docs(spark: SparkSession, root: str) -> DataFrame:
+    """Facets and searchable vectors of every document, computed once and stored."""
+    return storage.checkpoint_table(S.pack_documents(*D.document_vectors(*_inputs(spark, root))))
 
 
 def _queries(spark: SparkSession, root: str) -> DataFrame:
@@ -126,23 +128,19 @@ def _queries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_same_modal(spark: SparkSession, root: str) -> DataFrame:
-    vecs, meta = _docs(spark, root)
-    return S.search(S.prepare_queries(_queries(spark, root), mode="same", facets=False), vecs, meta, k=10)
+    return S.search(S.prepare_queries(_queries(spark, root), mode="same", facets=False), _docs(spark, root), k=10)
 
 
 def search_cross_modal(spark: SparkSession, root: str) -> DataFrame:
-    vecs, meta = _docs(spark, root)
-    return S.search(S.prepare_queries(_queries(spark, root), mode="cross", facets=False), vecs, meta, k=10)
+    return S.search(S.prepare_queries(_queries(spark, root), mode="cross", facets=False), _docs(spark, root), k=10)
 
 
 def search_filtered(spark: SparkSession, root: str) -> DataFrame:
-    vecs, meta = _docs(spark, root)
-    return S.search(S.prepare_queries(_queries(spark, root), mode="same", facets=True), vecs, meta, k=10)
+    return S.search(S.prepare_queries(_queries(spark, root), mode="same", facets=True), _docs(spark, root), k=10)
 
 
 def search_batch(spark: SparkSession, root: str) -> DataFrame:
-    vecs, meta = _docs(spark, root)
-    return S.search(S.prepare_queries(_queries(spark, root), mode=None, facets=True), vecs, meta, k=10)
+    return S.search(S.prepare_queries(_queries(spark, root), mode=None, facets=True), _docs(spark, root), k=10)
 
 
 def route_query(spark: SparkSession, root: str) -> DataFrame:
@@ -188,31 +186,26 @@ SELECT DISTINCT q.query_id, b.business_id FROM q JOIN b ON q.t = b.t
 def filter_price_rating(spark: SparkSession, root: str) -> DataFrame:
     """Query-business pairs passing price and minimum-rating facets, as an equi-join.
 
-    Each business is expanded once per distinct query rating it meets (plus 'no
-    filter') and once for its price and for 'no filter'; queries then match on
-    (price key, rating key). The rating thresholds come from the queries and are
-    few (ratings are in halves), so they are broadcast after a row-count check.
+    Queries and businesses meet on a price (``*``: no filter) and a whole star (-1: no
+    filter): a query asks for the whole stars of its rating, and a business stands under
+    every whole star up to its own. The exact rating then decides, whatever its steps.
     """
-    q = _queries(spark, root).select(
-        "query_id",
+    most = 6
+    star = lambda rating: F.greatest(F.lit(0), F.least(F.lit(most), F.floor(F.nanvl(rating, F.lit(float(most)))))).cast("int")
+    q = _queries(spark, root).filter(F.col("rating").isNotNull()).select(
+        "query_id", "rating",
         F.when(F.col("price_range") == "None", F.lit("*")).otherwise(F.col("price_range")).alias("price_key"),
-        F.when(F.col("rating") == -1, F.lit(None).cast("double")).otherwise(F.col("rating")).alias("rating_key"),
-    )
-    thresholds = bounded_table(
-        q.select("rating_key").filter(F.col("rating_key").isNotNull()).distinct(), 10_000, "query rating thresholds"
+        F.when(F.col("rating") == -1, F.lit(-1)).otherwise(star(F.col("rating"))).alias("star"),
     )
+    up_to = F.when(F.col("stars").isNotNull(), F.sequence(F.lit(0), star(F.col("stars"))))
     b = TB.businesses(spark, root).select(
-        "business_id", "stars", A.attribute("attributes", A.PRICE_ATTRIBUTE).alias("price")
-    )
-    rated = b.join(thresholds, F.col("stars") >= F.col("rating_key"), "inner").select(
-        "business_id", "price", "rating_key"
-    )
-    unrated = b.select("business_id", "price", F.lit(None).cast("double").alias("rating_key"))
-    expanded = rated.unionByName(unrated).select(
-        "business_id", "rating_key", F.explode(F.array(F.lit("*"), F.col("price"))).alias("price_key")
-    ).filter(F.col("price_key").isNotNull())
-    return q.join(expanded, [q.price_key == expanded.price_key, q.rating_key.eqNullSafe(expanded.rating_key)]).select(
-        "query_id", "business_id"
+        "business_id", "stars", A.attribute("attributes", A.PRICE_ATTRIBUTE).alias("price"),
+        F.explode(F.concat(F.array(F.lit(-1)), F.coalesce(up_to, F.array().cast("array<int>")))).alias("star"),
+    ).select("business_id", "stars", "star", F.explode(F.array(F.lit("*"), F.col("price"))).alias("price_key"))
+    return (
+        q.join(b, ["price_key", "star"])
+        .filter((F.col("star") == -1) | (F.col("stars") >= F.col("rating")))
+        .select("query_id", "business_id")
     )
 
 
@@ -292,15 +285,17 @@ FROM n
 """
 
 
+def _search_modes(documents: DataFrame, runs: list[tuple[str, DataFrame]], k: int) -> DataFrame:
+    """Hits of several named sets of prepared queries over the same documents, in one search."""
+    requests = reduce(DataFrame.unionByName, [q.withColumn("mode", F.lit(mode)) for mode, q in runs])
+    hits = S.search(requests, documents, k=k, keys=("mode", "query_id"))
+    return hits.join(documents.select("business_id", "categories", "rating", "price_range"), "business_id")
+
+
 def shannon_diversity(spark: SparkSession, root: str) -> DataFrame:
-    vecs, meta = _docs(spark, root)
     q = _queries(spark, root)
-    hits = [
-        S.search(S.prepare_queries(q, mode=m, facets=True), vecs, meta, k=10).withColumn("mode", F.lit(m))
-        for m in ("same", "cross")
-    ]
-    pooled = hits[0].unionByName(hits[1]).join(meta.select("business_id", "categories"), "business_id")
-    div = S.diversity(pooled, "categories", "mode")
+    runs = [(mode, S.prepare_queries(q, mode=mode, facets=True)) for mode in ("same", "cross")]
+    div = S.diversity(_search_modes(_docs(spark, root), runs, k=10), "categories", "mode")
     modes = spark.createDataFrame([("same",), ("cross",)], "mode string")
     return modes.join(div, "mode", "left").select(
         "mode", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
@@ -308,63 +303,67 @@ def shannon_diversity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def compare_search_modes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Six search modes side by side over the request table.
+MODE_MEASURES = ["mean_hits", "mean_hits_capped", "diversity", "mean_top_score"]
+
+
+def compare_search_modes(spark: SparkSession, root: str, k: int = 10, shown: int = 5) -> DataFrame:
+    """Six search modes side by side over the request table, in one table of three parts.
 
     Text requests run four modes (same or cross, with or without facets); image
-    requests run two (same and cross, facets off, as images carry no facets). Per
-    mode: queries, hits, mean hits per query over all queries, mean hits counting at
-    most five per query over queries with hits, category diversity, mean top score,
-    and the change in diversity and mean hits against the basic same-modal mode of
-    the same request kind.
+    requests run two (same and cross, facets off, as images carry no facets).
+
+    - ``mode``: queries, hits, mean hits per query over all queries, mean hits counting
+      at most five per query over queries with hits, category diversity and mean top score;
+    - ``pair``: each of these measures in ``mode`` minus its value in ``other_mode``, for
+      every two modes of the same request kind;
+    - ``hit``: the first ``shown`` documents of every query in every mode.
+
+    Columns that a part does not have are NULL.
     """
-    vecs, meta = _docs(spark, root)
     q = _queries(spark, root).filter(F.col("vector").isNotNull())
-    text_q = q.filter(~is_image_query(F.col("query")))
-    image_q = q.filter(is_image_query(F.col("query")))
-    runs = [
-        ("text", "same", False, text_q), ("text", "cross", False, text_q),
-        ("text", "same", True, text_q), ("text", "cross", True, text_q),
-        ("image", "same", False, image_q), ("image", "cross", False, image_q),
-    ]
-    parts = []
-    counts = []
-    for kind, mode, facets, qs in runs:
-        name = f"{kind}_{mode}{'_facets' if facets else ''}"
-        h = S.search(S.prepare_queries(qs, mode=mode, facets=facets), vecs, meta, k=k)
-        parts.append(h.withColumn("mode", F.lit(name)).withColumn("kind", F.lit(kind)))
-        counts.append(qs.agg(F.count(F.lit(1)).alias("queries")).withColumn("mode", F.lit(name)))
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
-    nq = counts[0]
-    for c in counts[1:]:
-        nq = nq.unionByName(c)
-    hits = hits.join(meta.select("business_id", "categories"), "business_id")
-    per_query = hits.groupBy("mode", "kind", "query_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max("score").alias("top")
+    kinds = {"text": q.filter(~is_image_query(F.col("query"))), "image": q.filter(is_image_query(F.col("query")))}
+    settings = [("text", "same", False), ("text", "cross", False), ("text", "same", True), ("text", "cross", True),
+                ("image", "same", False), ("image", "cross", False)]
+    runs = [(f"{kind}_{mode}{'_facets' if facets else ''}", S.prepare_queries(kinds[kind], mode=mode, facets=facets))
+            for kind, mode, facets in settings]
+    hits = storage.checkpoint_table(_search_modes(_docs(spark, root), runs, k))
+    modes = storage.checkpoint_table(_mode_measures(hits, [mode for mode, _ in runs], q))
+
+    first, second = modes.alias("a"), modes.alias("b")
+    pairs = first.join(second, (F.col("a.kind") == F.col("b.kind")) & (F.col("a.mode") != F.col("b.mode"))).select(
+        F.lit("pair").alias("part"), "a.mode", "a.kind", F.col("b.mode").alias("other_mode"),
+        *[(F.col(f"a.{c}") - F.col(f"b.{c}")).alias(c) for c in MODE_MEASURES],
     )
-    summary = per_query.groupBy("mode", "kind").agg(
-        F.sum("n").alias("hits"),
-        F.avg(F.least(F.col("n"), F.lit(5))).alias("mean_hits_capped"),
-        F.avg("top").alias("mean_top_score"),
-    )
-    div = S.diversity(hits, "categories", "mode").drop("hits")
-    out = (
-        nq.join(summary, "mode", "left").join(div, "mode", "left")
-        .withColumn("kind", F.when(F.col("mode").startswith("text"), "text").otherwise("image"))
-        .withColumn("hits", F.coalesce("hits", F.lit(0)).cast("long"))
-        .withColumn("mean_hits", F.try_divide(F.col("hits"), F.col("queries")))
-        .withColumn("diversity", F.coalesce("diversity", F.lit(0.0)))
+    names = TB.businesses(spark, root).select("business_id", "name")
+    top = hits.filter(F.col("rank") <= shown).join(names, "business_id").select(
+        F.lit("hit").alias("part"), "mode", F.split_part("mode", F.lit("_"), F.lit(1)).alias("kind"), "query_id", "rank",
+        "business_id", "name", "categories", "rating", "price_range", "score",
     )
-    base = out.filter(F.col("mode").isin("text_same", "image_same")).select(
-        "kind", F.col("diversity").alias("_bd"), F.col("mean_hits").alias("_bh")
+    parts = [modes.withColumn("part", F.lit("mode")), pairs, top]
+    columns = ["part", "mode", "kind", "other_mode", "queries", "hits", *MODE_MEASURES, "query_id", "rank", "business_id",
+               "name", "categories", "rating", "price_range", "score"]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(columns)
+
+
+def _mode_measures(hits: DataFrame, modes: list[str], queries: DataFrame) -> DataFrame:
+    """Hit counts, diversity and top scores of every mode, with 0 hits where it found nothing."""
+    kind = F.when(is_image_query(F.col("query")), "image").otherwise("text")
+    asked = queries.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("queries"))
+    per_query = hits.groupBy("mode", "query_id").agg(F.count(F.lit(1)).alias("n"), F.max("score").alias("top"))
+    summary = per_query.groupBy("mode").agg(
+        F.sum("n").alias("hits"), F.avg(F.least(F.col("n"), F.lit(5))).alias("mean_hits_capped"),
+        F.avg("top").alias("mean_top_score"),
     )
-    return out.join(base, "kind", "left").select(
-        "mode", "kind", F.col("queries").cast("long"), "hits", "mean_hits", "mean_hits_capped", "diversity",
-        "mean_top_score",
-        (F.col("diversity") - F.col("_bd")).alias("diversity_vs_basic"),
-        (F.col("mean_hits") - F.col("_bh")).alias("mean_hits_vs_basic"),
+    names = queries.sparkSession.createDataFrame([(m, m.split("_")[0]) for m in modes], "mode string, kind string")
+    return (
+        names.join(asked, "kind", "left").join(summary, "mode", "left")
+        .join(S.diversity(hits, "categories", "mode").drop("hits"), "mode", "left")
+        .select(
+            "mode", "kind", F.coalesce("queries", F.lit(0)).cast("long").alias("queries"),
+            F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
+            F.try_divide(F.coalesce("hits", F.lit(0)), F.col("queries")).alias("mean_hits"), "mean_hits_capped",
+            F.coalesce("diversity", F.lit(0.0)).alias("diversity"), "mean_top_score",
+        )
     )
 
 

@@ -11,7 +11,7 @@ def _docs(spark, rows):
                                  "business_id string, modality string, pos int, vector array<float>")
     meta = spark.createDataFrame(sorted({(b, c, pr, r) for b, _, _, _, c, pr, r in rows}),
                                  "business_id string, categories string, price_range string, rating double")
-    return vecs, meta
+    return S.pack_documents(vecs, meta)
 
 
 def _queries(spark, rows):
@@ -21,14 +21,14 @@ def _queries(spark, rows):
 
 
 def test_scores_and_dropped_documents(spark):
-    vecs, meta = _docs(spark, [
+    docs = _docs(spark, [
         ("a", "text", 1, [1.0, 0.0], "X", "1", 4.0),
         ("b", "text", 1, [0.0, 1.0], "X", "1", 4.0),
         ("c", "text", 1, [-1.0, 0.0], "X", "1", 4.0),
         ("d", "photo", 1, [1.0, 0.0], "X", "1", 4.0),
     ])
     q = S.prepare_queries(_queries(spark, [(1, "text", False, "None", "None", -1.0, [1.0, 0.0])]), facets=False)
-    hits = [(r.business_id, round(r.score, 6)) for r in S.search(q, vecs, meta, k=10).orderBy("rank").collect()]
+    hits = [(r.business_id, round(r.score, 6)) for r in S.search(q, docs, k=10).orderBy("rank").collect()]
     assert hits == [("a", 2.0), ("b", 1.0)]
 
 
@@ -37,29 +37,29 @@ def test_cross_modal_slot_limits(spark):
     rows[9] = ("a", "photo", 10, [1.0, 0.0], "X", "1", 4.0)
     rows.append(("b", "photo", 51, [1.0, 0.0], "X", "1", 4.0))
     rows += [("b", "photo", p, [0.0, 1.0], "X", "1", 4.0) for p in range(1, 51)]
-    vecs, meta = _docs(spark, rows)
+    docs = _docs(spark, rows)
     q = _queries(spark, [(1, "x.jpg", True, "None", "None", -1.0, [1.0, 0.0])])
-    cross = {r.business_id: round(r.score, 6) for r in S.search(S.prepare_queries(q, "cross", False), vecs, meta).collect()}
+    cross = {r.business_id: round(r.score, 6) for r in S.search(S.prepare_queries(q, "cross", False), docs).collect()}
     assert cross == {"a": 2.0, "b": 1.0}
-    same = {r.business_id: round(r.score, 6) for r in S.search(S.prepare_queries(q, "same", False), vecs, meta).collect()}
+    same = {r.business_id: round(r.score, 6) for r in S.search(S.prepare_queries(q, "same", False), docs).collect()}
     assert same == {"a": 2.0, "b": 1.0}
 
 
 def test_facets_filter_before_top_k(spark):
-    vecs, meta = _docs(spark, [
+    docs = _docs(spark, [
         ("best", "text", 1, [1.0, 0.0], "Latin American", "3", 4.5),
         ("next", "text", 1, [0.8, 0.6], "American (New)", "2", 4.0),
         ("other", "text", 1, [0.6, 0.8], "Americana", "2", 5.0),
     ])
     q = _queries(spark, [(1, "q", False, "American", "2", 3.5, [1.0, 0.0])])
-    hits = S.search(S.prepare_queries(q, "same", True), vecs, meta, k=1).collect()
+    hits = S.search(S.prepare_queries(q, "same", True), docs, k=1).collect()
     assert [(h.business_id, round(h.score, 6)) for h in hits] == [("next", 1.8)]
 
 
 def test_ties_break_by_business_id(spark):
-    vecs, meta = _docs(spark, [(b, "text", 1, [1.0, 0.0], "X", "1", 4.0) for b in ("c", "a", "b")])
+    docs = _docs(spark, [(b, "text", 1, [1.0, 0.0], "X", "1", 4.0) for b in ("c", "a", "b")])
     q = S.prepare_queries(_queries(spark, [(1, "t", False, "None", "None", -1.0, [2.0, 0.0])]), facets=False)
-    assert [r.business_id for r in S.search(q, vecs, meta, k=2).orderBy("rank").collect()] == ["a", "b"]
+    assert [r.business_id for r in S.search(q, docs, k=2).orderBy("rank").collect()] == ["a", "b"]
 
 
 def test_diversity_pooled(spark):
@@ -89,3 +89,18 @@ def test_index_build_resumes_without_duplicates(spark, sf0001, tmp_path):
     IX.build_index(spark, docs, loc)
     stored = IX.read_index(spark, loc)
     assert stored.count() == stored.select("business_id").distinct().count() == docs.count()
+
+
+def test_modes_are_compared_over_the_same_documents(spark, sf0001):
+    from dinerlens.plans import search_jobs
+
+    rows = search_jobs.compare_search_modes(spark, sf0001, k=10, shown=3).collect()
+    modes = {r["mode"]: r for r in rows if r.part == "mode"}
+    assert len(modes) == 6
+    pairs = [r for r in rows if r.part == "pair"]
+    assert len(pairs) == 4 * 3 + 2
+    for r in pairs:
+        assert abs(r.diversity - (modes[r["mode"]].diversity - modes[r.other_mode].diversity)) < 1e-9
+    plain = {(r.query_id, r["rank"], r.business_id) for r in search_jobs.search_cross_modal(spark, sf0001).collect()}
+    shown = {(r.query_id, r["rank"], r.business_id) for r in rows if r.part == "hit" and r["mode"] in ("text_cross", "image_cross")}
+    assert shown == {hit for hit in plain if hit[1] <= 3}
