@@ -130,6 +130,14 @@ def upsert(old: DataFrame, new: DataFrame, dims: int = VECTOR_DIMENSIONS) -> tup
     return table, failures
 
 
+def store_upsert(old: DataFrame, new: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Apply ``upsert`` and write both results as new snapshots; returns the stored ``(table, failures)``."""
+    read = old.sparkSession.read
+    table, failures = upsert(old, new)
+    return (read.parquet(storage.write_snapshot(table, f"{folder}/documents")),
+            read.parquet(storage.write_snapshot(failures, f"{folder}/failures")))
+
+
 def delete(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose business_id is not listed in ``ids`` (column business_id)."""
     return docs.join(ids.select("business_id").distinct(), "business_id", "left_anti")

@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlens.operators.broadcast import bounded_table
@@ -95,8 +95,10 @@ def save_pipeline(model, path: str) -> str:
     return path
 
 
-def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_pipeline(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """A saved model, loaded by ``spark`` or else by the active session."""
+    reader = PipelineModel.read()
+    return (reader.session(spark) if spark else reader).load(path)
 
 
 __all__ = [

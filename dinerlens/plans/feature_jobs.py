@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from dinerlens.operators import features as FE
 from dinerlens.operators import reviews as R
@@ -146,23 +147,21 @@ def one_hot(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-ASSEMBLE_NUMERIC = ["stars", "business_stars", "average_stars"]
-
-
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
-    """Numeric block (impute mean, standardise) then one-hot categorical block."""
-    rows = _bucket_rows(spark, root)
-    train = rows.filter(F.col("split") == "train")
-    fills = FE.fit_impute(train, ASSEMBLE_NUMERIC, IMPUTE_CATEGORICAL)
-    filled = FE.apply_impute(rows, fills, ASSEMBLE_NUMERIC)
-    stats = FE.fit_standard(filled.filter(F.col("split") == "train"), ASSEMBLE_NUMERIC)
-    scaled = FE.apply_standard(filled, stats)
-    indicators = []
-    for c in IMPUTE_CATEGORICAL:
-        cats = FE.fit_categories(filled.filter(F.col("split") == "train"), c, include_null=False)
-        indicators += [x.cast("double") for x in FE.one_hot_columns(c, cats)]
-    vec = F.array(*[F.col(c).cast("double") for c in ASSEMBLE_NUMERIC], *indicators)
-    return scaled.select("review_id", vec.alias("features"))
+    """One vector per labelled review: all numeric columns (missing ones take the train mean, then
+    standardised), in the order of ``model_rows``, then an indicator per price and attire bucket."""
+    rows = model_rows(spark, root).drop("price_binary", "attire_binary")
+    numeric = [f.name for f in rows.schema.fields if isinstance(f.dataType, NumericType)]
+    fills = FE.fit_impute(rows.filter(F.col("split") == "train"), numeric, IMPUTE_CATEGORICAL)
+    filled = FE.apply_impute(rows, fills, numeric)
+    train = filled.filter(F.col("split") == "train")
+    scaled = FE.apply_standard(filled, FE.fit_standard(train, numeric))
+    indicators = [
+        x.cast("double") for c in IMPUTE_CATEGORICAL
+        for x in FE.one_hot_columns(c, FE.fit_categories(train, c, include_null=False))
+    ]
+    # A column without any train value says nothing and is 0 everywhere.
+    return scaled.select("review_id", F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in numeric], *indicators).alias("features"))
 
 
 # --- text ---------------------------------------------------------------------------

@@ -286,20 +286,26 @@ def train_embedding_head(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the scene head, save it with its metric history, reload and rescore."""
-    rows = _scene_rows(spark, root).persist()
+    """Fit the scene head, save it with its metric history, then load and apply it in a new session.
+
+    The new session shares nothing with the first but the files: model, history and photos.
+    """
+    folder = _model_dir(spark, "scene_head")
+    photos = storage.write_snapshot(_scene_rows(spark, root), f"{folder}/photos")
+    rows = spark.read.parquet(photos)
     model = MO.fit_multinomial(rows.filter(F.col("split") == "train"))
-    path = _model_dir(spark, "scene_head")
-    MO.save_pipeline(model, f"{path}/model")
+    MO.save_pipeline(model, f"{folder}/model")
     history = [(i + 1, float(v)) for i, v in enumerate(model.summary.objectiveHistory)]
-    spark.createDataFrame(history, "iteration int, objective double").write.parquet(f"{path}/history")
-    loaded = MO.load_pipeline(f"{path}/model")
-    restored = spark.read.parquet(f"{path}/history").orderBy("iteration").collect()
-    if [(r[0], r[1]) for r in restored] != history:
-        raise AssertionError("metric history changed through save and load")
+    spark.createDataFrame(history, "iteration int, objective double").write.parquet(f"{folder}/history")
+
+    later = spark.newSession()
+    restored = [tuple(r) for r in later.read.parquet(f"{folder}/history").orderBy("iteration").collect()]
+    if restored != history:
+        raise ValueError("metric history changed through save and load")
+    rescored = _scene_predictions(MO.load_pipeline(f"{folder}/model", later), later.read.parquet(photos))
+    after = spark.read.parquet(storage.write_snapshot(rescored, f"{folder}/predictions"))
     before = _scene_predictions(model, rows).select("photo_id", F.col("prediction").alias("before"))
-    after = _scene_predictions(loaded, rows).select("photo_id", F.col("prediction").alias("after"))
-    return before.join(after, "photo_id", "inner")
+    return before.join(after.select("photo_id", F.col("prediction").alias("after")), "photo_id", "inner")
 
 
 def epoch_metrics(spark: SparkSession, root: str, epochs: int = 5, step: int = 3) -> DataFrame:

@@ -6,7 +6,7 @@ visible; writers keep text exactly (quotes, commas, newlines, edge spaces, Unico
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dinerlens.operators.broadcast import broadcast_if_small
@@ -61,6 +61,23 @@ def read_jsonl(spark: SparkSession, path: str, schema: str, fail_on_malformed: b
     return spark.read.schema(schema).option("mode", mode).json(path)
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files at ``path`` (line_no from 1, line), files in the order of their paths.
+
+    Lines are numbered inside their piece of a file and shifted by the lines of all pieces
+    before it, so only one row per piece is ordered as a whole.
+    """
+    piece = ["_file", "_start"]
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id"),
+    )
+    pieces = lines.groupBy(*piece).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return lines.join(shifts, piece).select((F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line")
+
+
 def read_jsonl_tolerant(
     spark: SparkSession, path: str, schema: str, required: list[str]
 ) -> DataFrame:
@@ -68,11 +85,9 @@ def read_jsonl_tolerant(
 
     status is 'ok' for a JSON object whose ``required`` keys are non-NULL and
     non-empty, 'malformed' when the line does not parse as an object, and
-    'missing_id' otherwise. Line numbers need the file's line order, which is the
-    one place where the RDD API (``zipWithIndex`` over Hadoop's in-order splits) is used.
+    'missing_id' otherwise.
     """
-    lines = spark.sparkContext.textFile(path).zipWithIndex()
-    df = spark.createDataFrame(lines, "line string, idx long")
+    df = numbered_lines(spark, path)
     obj = F.from_json(F.col("line"), "map<string,string>", {"mode": "PERMISSIVE"})
     parsed = F.from_json(F.col("line"), schema, {"mode": "PERMISSIVE"})
     is_object = F.trim(F.col("line")).startswith("{") & obj.isNotNull()
@@ -84,13 +99,25 @@ def read_jsonl_tolerant(
     )
     fields = [f.split()[0] for f in schema.split(",")]
     return out.select(
-        (F.col("idx") + 1).alias("line_no"),
+        "line_no",
         *[F.when(is_object, F.col(f"_p.{f.strip()}")).alias(f.strip()) for f in fields],
         "status",
         "line",
     )
 
 
+def store_checked_lines(checked: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the result of ``read_jsonl_tolerant`` below ``folder``, parsing every line once.
+
+    Returns the stored tables ``(accepted, rejected)``: the parsed records with their line
+    numbers, and the rejected lines as they stood (line_no, parsed fields, status, line).
+    """
+    kept = checked.withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
+    path = storage.write_snapshot(kept, folder)
+    stored = checked.sparkSession.read.parquet(path)
+    return stored.filter(F.col("status") == "ok").drop("status", "line"), stored.filter(F.col("status") != "ok")
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Header CSV folder, no index column; ``mode`` is 'overwrite' or 'append'."""
     writer = df.write.mode(mode)

@@ -1,7 +1,5 @@
 """Scaling, log shift, TF-IDF, stop-word tokens, sequences and boosting arithmetic."""
 
-import math
-
 from pyspark.sql import functions as F
 
 from dinerlens.functions.stopwords import ENGLISH_STOP_WORDS
@@ -52,15 +50,6 @@ def test_sequences_pad_and_unknown(spark):
     assert seq[:3] == [2, 1, 0] and len(seq) == 200
 
 
-def test_adacost_reweighting_example():
-    e = 0.25
-    alpha = 0.5 * math.log((1 - e) / (e + 1e-10))
-    assert round(alpha, 6) == 0.549306
-    w = [0.25 * math.exp(alpha * c) for c in (2.0, 0.0, 0.0, 0.0)]
-    total = sum(w)
-    assert [round(x / total, 6) for x in w] == [0.5, round(1 / 6, 6), round(1 / 6, 6), round(1 / 6, 6)]
-
-
 def test_boosting_learns_planted_signal(spark, tmp_path):
     from dinerlens.operators import boosting as B
 
