@@ -151,7 +151,7 @@ def _search(docs: DataFrame, items: Items, least: float) -> DataFrame:
                 preserve_index=False,
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, FOUND)
+    return docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")).mapInArrow(search, FOUND)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
@@ -161,11 +161,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5, least:
     between the fingerprints). Of overlapping windows on one item the most similar is
     returned; separate repeats of an item in one text each have a row.
 
-    Words are runs of letters, digits and non-ASCII characters, in lower case. Items of
+    Words are runs of letters, digits and non-ASCII characters, in lower case in every script. Items of
     fewer than ``words`` words hold no shingle and match nothing, as do NULL, empty and
     shorter texts. Repeated documents each have their rows.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
+    lowered = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text"))
+    items = lowered.where(F.col("text").isNotNull()).distinct()
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     found = None

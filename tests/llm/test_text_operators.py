@@ -91,7 +91,7 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_benchmark_passages_are_found_and_clean_texts_are_not(spark):
-    items = [(i, " ".join(prose(100 + i, 20 + i))) for i in range(12)] + [(50, "too short"), (51, None)]
+    items = [(i, " ".join(prose(100 + i, 20 + i)).replace("e", "é")) for i in range(12)] + [(50, "too short"), (51, None)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     rows = odd_rows() + [(i, " ".join(prose(200 + i, 300))) for i in range(20)]
     for i in range(12):
