@@ -227,7 +227,7 @@ _PAIR_SCHEMA = T.StructType(
 
 def _pair_block(key, vdf: pd.DataFrame, qdf: pd.DataFrame) -> pd.DataFrame:
     if vdf.empty or qdf.empty:
-        return pd.DataFrame({c: [] for c in _PAIR_SCHEMA.fieldNames()})
+        return pd.DataFrame(columns=_PAIR_SCHEMA.fieldNames(), dtype=object)
     Vm = S._unit_rows(np.stack(vdf["vector"].to_numpy()).astype(np.float64))
     Qm = S._unit_rows(np.stack(qdf["qvec"].to_numpy()).astype(np.float64))
     sc = Qm @ Vm.T + 1.0
@@ -242,22 +242,24 @@ def _pair_block(key, vdf: pd.DataFrame, qdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def cosine_score(spark: SparkSession, root: str, block_rows: int = 50_000) -> DataFrame:
+def cosine_score(
+    spark: SparkSession, root: str, vectors_per_block: int = 2_000, queries_per_block: int = 1_000
+) -> DataFrame:
     """Cosine + 1 of every query vector against every stored profile vector.
 
-    The result is the full query x vector grid by definition; it is produced
-    block by block with NumPy rather than through a cross join.
+    The result is the full query x vector grid by definition. Both sides are cut into
+    blocks and each pair of blocks is one matrix product, so a task holds two million
+    scores at a time however many queries and vectors there are.
     """
-    import math
-
     q = _queries(spark, root).filter(F.col("vector").isNotNull()).select(
         F.col("query_id").cast("long"), F.col("vector").alias("qvec")
     )
     v = TB.vectors(spark, root).filter(F.col("kind") == "profile").select("item_id", "slot", "vector")
-    blocks = max(1, math.ceil(v.count() / block_rows))
-    v = v.withColumn("blk", F.pmod(F.xxhash64("item_id", "slot"), F.lit(blocks)))
-    q = q.withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return v.groupBy("blk").cogroup(q.groupBy("blk")).applyInPandas(_pair_block, schema=_PAIR_SCHEMA)
+    v_blocks, q_blocks = (max(1, -(-df.count() // rows)) for df, rows in ((v, vectors_per_block), (q, queries_per_block)))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    v = v.withColumn("v_blk", F.pmod(F.xxhash64("item_id", "slot"), F.lit(v_blocks))).withColumn("q_blk", every(q_blocks))
+    q = q.withColumn("q_blk", F.pmod(F.xxhash64("query_id"), F.lit(q_blocks))).withColumn("v_blk", every(v_blocks))
+    return v.groupBy("v_blk", "q_blk").cogroup(q.groupBy("v_blk", "q_blk")).applyInPandas(_pair_block, schema=_PAIR_SCHEMA)
 
 
 COSINE_SCORE_SQL = """

@@ -62,6 +62,13 @@ def test_ties_break_by_business_id(spark):
     assert [r.business_id for r in S.search(q, docs, k=2).orderBy("rank").collect()] == ["a", "b"]
 
 
+def test_blocks_without_documents_or_queries_add_nothing(spark):
+    docs = _docs(spark, [(b, "text", 1, [1.0, 0.0], "X", "1", 4.0) for b in ("c", "a", "b")])
+    q = S.prepare_queries(_queries(spark, [(i, "t", False, "None", "None", -1.0, [2.0, 0.0]) for i in range(3)]), facets=False)
+    hits = S.search(q, docs, k=2, doc_block_rows=1, query_block_rows=1).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.business_id) for r in hits] == [(i, b) for i in range(3) for b in "ab"]
+
+
 def test_diversity_pooled(spark):
     hits = spark.createDataFrame([("m", "a"), ("m", "a"), ("m", "b"), ("m", "c")], "mode string, categories string")
     assert round(S.diversity(hits).first().diversity, 6) == 1.039721
@@ -104,3 +111,11 @@ def test_modes_are_compared_over_the_same_documents(spark, sf0001):
     plain = {(r.query_id, r["rank"], r.business_id) for r in search_jobs.search_cross_modal(spark, sf0001).collect()}
     shown = {(r.query_id, r["rank"], r.business_id) for r in rows if r.part == "hit" and r["mode"] in ("text_cross", "image_cross")}
     assert shown == {hit for hit in plain if hit[1] <= 3}
+
+
+def test_cosine_grid_is_whole_for_any_block_size(spark, sf0001):
+    from dinerlens.plans import search_jobs
+
+    rows = lambda **sizes: {(r.query_id, r.item_id, r.slot, round(r.score, 9)) for r in
+                            search_jobs.cosine_score(spark, sf0001, **sizes).collect()}
+    assert rows() == rows(vectors_per_block=7, queries_per_block=1) != set()
