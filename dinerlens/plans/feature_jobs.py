@@ -55,12 +55,13 @@ def standard_scale(spark: SparkSession, root: str) -> DataFrame:
     return _long(FE.apply_standard(rows, stats), R.MODEL_NUMERIC_COLUMNS)
 
 
-def model_rows(spark: SparkSession, root: str, complete: bool = False) -> DataFrame:
+def model_rows(spark: SparkSession, root: str, complete: bool = False, unlabelled: bool = False) -> DataFrame:
     """Every labelled review with numeric values, derived features, buckets and split.
 
     One plan: the split labels cut the review table down first, then businesses, their
     income and reviewers are looked up. A review whose business, income or reviewer is
-    unknown keeps NULL there; ``complete`` leaves out reviews with a missing number.
+    unknown keeps NULL there; ``complete`` leaves out reviews with a missing number, and
+    ``unlabelled`` adds the reviews without a label, whose category and split are NULL.
     Checkpointed, as every fitted step reads it again.
     """
     income = broadcast_if_small(R.first_income_per_zip(T.read_table(spark, root, "zip_income")))
@@ -68,7 +69,7 @@ def model_rows(spark: SparkSession, root: str, complete: bool = False) -> DataFr
     users = R._renamed(T.reviewers(spark, root), R.REVIEWER_COLUMNS)
     labels = split_labels(spark, root).select("review_id", "useful_category", "split")
     reviews = T.reviews(spark, root).select(R.REVIEW_COLUMNS).drop("text")
-    joined = reviews.join(labels, "review_id", "inner").join(business, "business_id", "left").join(
+    joined = reviews.join(labels, "review_id", "left" if unlabelled else "inner").join(business, "business_id", "left").join(
         users, "user_id", "left"
     )
     number = R.keep_numeric if complete else R.numeric_or_null

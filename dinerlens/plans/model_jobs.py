@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
 from itertools import product
 from multiprocessing.pool import ThreadPool
 
@@ -35,9 +36,9 @@ from dinerlens.sources import tables as T
 FEATURES = FJ.MODEL_FEATURE_COLUMNS
 
 
-def usefulness_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Scaled model features, binary label and split per labelled review, persisted."""
-    rows = FJ.scaled_model_features(FJ.model_rows(spark, root))
+def usefulness_frame(spark: SparkSession, root: str, unlabelled: bool = False) -> DataFrame:
+    """Scaled model features, binary label and split per labelled review, or per review, persisted."""
+    rows = FJ.scaled_model_features(FJ.model_rows(spark, root, unlabelled=unlabelled))
     rows = MO.binary_label(rows).select("review_id", "split", "useful_category", "label", *FEATURES)
     return MO.with_features(rows, FEATURES).persist()
 
@@ -435,49 +436,50 @@ def evaluate_classifier(spark: SparkSession, root: str, reasons: int = 3) -> Dat
     return out
 
 
-def _hashed_normal(seed: int):
-    """Standard normal noise fixed by (review, copy, seed): Box-Muller over two hashed
-    uniforms, so a retried task draws the same perturbations."""
-    scale = float(1 << 30)
-    u1 = (F.pmod(F.xxhash64(F.lit(seed), F.col("review_id"), F.col("_s")), F.lit(1 << 30)) + 1) / (scale + 1)
-    u2 = F.pmod(F.xxhash64(F.lit(seed + 7919), F.col("review_id"), F.col("_s")), F.lit(1 << 30)) / scale
-    return F.sqrt(-2 * F.log(u1)) * F.cos(2 * 3.141592653589793 * u2)
+def _surrogate_weights(x: np.ndarray, coefficients: np.ndarray, seed: int, samples: int) -> np.ndarray:
+    """Weights of a ridge fit to the logistic model's scores around ``x``, near copies counting more.
+
+    ``coefficients`` end with the constant's. The first copy is ``x`` itself, the others have
+    normal noise drawn from ``seed``, so a retried task draws the same.
+    """
+    moved = np.random.default_rng(seed).standard_normal((samples, len(x)))
+    moved[0] = 0
+    scores = 1 / (1 + np.exp(-((x + moved) @ coefficients[:-1] + coefficients[-1])))
+    width = 0.75 * np.sqrt(len(x))
+    near = np.sqrt(np.exp(-(moved**2).sum(axis=1) / width**2))
+    a = np.c_[moved, np.ones(samples)] * near[:, None]
+    return np.linalg.solve(a.T @ a + np.eye(a.shape[1]), a.T @ (scores * near))[:-1]
 
 
 def local_explanations(spark: SparkSession, root: str, samples: int = 200, top: int = 10) -> DataFrame:
-    """Per test review, the ten features with the largest local-surrogate weights.
+    """Per review, labelled or not, the ten features with the largest local-surrogate weights.
 
-    Each review is perturbed ``samples`` times (Gaussian noise per feature, fixed by
-    review id and copy), the fitted logistic model scores the copies, and a weighted ridge
-    fit per review (``applyInPandas``) gives each feature's local contribution.
+    The logistic model is fitted on the train rows. Each review is perturbed ``samples`` times
+    (Gaussian noise per feature, fixed by its id), the model scores the copies, and a weighted
+    ridge fit gives each feature's local contribution, all within the task that reads the review.
     """
-    frame = usefulness_frame(spark, root)
-    train = MO.with_features(frame.drop("features"), FEATURES, intercept_column=True)
-    model = MO.fit_logistic_l2(train.filter(F.col("split") == "train"), 0.05, train.count())
-    test = frame.filter(F.col("split") == "test").select("review_id", *FEATURES)
-    copies = test.withColumn("_s", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-    for i, c in enumerate(FEATURES):
-        noise = F.when(F.col("_s") == 0, F.lit(0.0)).otherwise(_hashed_normal(100 + i))
-        copies = copies.withColumn(f"_o_{c}", F.col(c)).withColumn(c, F.col(c) + noise)
-    scored = model.transform(MO.with_features(copies, FEATURES, intercept_column=True))
-    scored = scored.select("review_id", *FEATURES, *[f"_o_{c}" for c in FEATURES],
-                           vector_to_array("probability")[1].alias("p"))
-    feats = list(FEATURES)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = pdf[feats].to_numpy(dtype=float)
-        X0 = pdf[[f"_o_{c}" for c in feats]].to_numpy(dtype=float)[0]
-        d = np.sqrt(((X - X0) ** 2).sum(axis=1))
-        width = 0.75 * np.sqrt(len(feats))
-        w = np.sqrt(np.exp(-(d ** 2) / width ** 2))
-        A = np.c_[X - X0, np.ones(len(X))] * w[:, None]
-        y = pdf["p"].to_numpy(dtype=float) * w
-        coef = np.linalg.solve(A.T @ A + np.eye(A.shape[1]), A.T @ y)[:-1]
-        order = np.argsort(-np.abs(coef), kind="stable")[:top]
-        return pd.DataFrame({"review_id": pdf["review_id"].iloc[0], "rank": np.arange(1, len(order) + 1),
-                             "feature": [feats[i] for i in order], "weight": coef[order]})
-
-    expl = scored.groupBy("review_id").applyInPandas(fit, "review_id string, rank int, feature string, weight double")
+    frame = MO.with_features(usefulness_frame(spark, root, unlabelled=True).drop("features"), FEATURES,
+                             intercept_column=True)
+    train = frame.filter(F.col("split") == "train")
+    coefficients = MO.fit_logistic_l2(train, 0.05, train.count()).coefficients.toArray()
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            values = batch[FEATURES].to_numpy(dtype=float)
+            weights = np.array([_surrogate_weights(x, coefficients, seed, samples)
+                                for x, seed in zip(values, batch["seed"].to_numpy(np.int64).view(np.uint64).tolist())])
+            order = np.argsort(-np.abs(weights), axis=1, kind="stable")[:, :top]
+            yield pd.DataFrame({
+                "review_id": np.repeat(batch["review_id"].to_numpy(), order.shape[1]),
+                "rank": np.tile(np.arange(1, order.shape[1] + 1), len(batch)),
+                "feature": np.array(FEATURES)[order].ravel(),
+                "weight": np.take_along_axis(weights, order, axis=1).ravel(),
+            })
+
+    expl = frame.select("review_id", F.xxhash64("review_id").alias("seed"), *FEATURES).mapInPandas(
+        explain, "review_id string, rank int, feature string, weight double")
     text = T.reviews(spark, root).select("review_id", "text")
     return expl.join(text, "review_id", "left")
 

@@ -63,3 +63,10 @@ def test_stored_table_is_created_cleared_and_dropped(spark, sf0001):
     found = [tuple(r) for r in search_jobs.index_lifecycle(spark, sf0001).collect()]
     assert found == [(1, "create", True, 0), (2, "build", True, documents), (3, "clear", True, 0),
                      (4, "build", True, documents), (5, "drop", False, None)]
+
+
+def test_every_review_is_explained(spark, sf0001):
+    found = model_jobs.local_explanations(spark, sf0001).toPandas()
+    reviews = spark.read.parquet(f"{sf0001}/review.parquet").select("review_id").distinct().count()
+    assert found["review_id"].nunique() == reviews and (found.groupby("review_id").size() == 10).all()
+    assert found["text"].notna().any() and found["weight"].notna().all()
