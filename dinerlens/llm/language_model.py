@@ -1,20 +1,24 @@
 """Log probability of texts under a log-bilinear neural model over corpus word counts.
 
-The model predicts a word's class from the classes of the two words before it: each of the
-most frequent words is a class of its own and all others share one. The predicted vector is
-a linear map of the context vectors and its product with the class vectors gives the
-log-odds; noise-contrastive estimation trains it without summing over classes. Scoring
-does sum over them, once per distinct context of a batch, so probabilities are normalised.
-A word of the shared class has the class's probability times its own share of the corpus
+The model predicts a word's class from the classes of the two words before it. Each word
+with enough uses to learn from is a class of its own; rarer words are dealt by their hash to
+classes they share, whose number grows with the vocabulary too. The predicted vector is a
+linear map of the context vectors. Classes of like frequency form groups of equal mass, and
+groups form blocks: the model picks the block, the group in it, then the class, so it
+normalises over few choices at each step instead of over all classes. Every position of the training documents is
+learned from: tasks train side by side and their weights are averaged after each round.
+A word of a shared class has the class's probability times its own share of the class's
 counts, which cover every training document and every word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +26,17 @@ from dinerlens.llm.tables import id_remainder, read_table
 from dinerlens.llm.words import Words, find_words, mix, text_slices
 from dinerlens.sources.storage import checkpoint_table
 
-# Word classes of the model, and size of their vectors.
-CLASSES, DEPTH = 2048, 24
-# Training positions the vectors are fitted on, about; a hash takes them from all documents.
-FIT_POSITIONS = 300_000
-NOISE, ROUNDS, BATCH = 12, 3, 1024
+# Size of the vectors, and uses that give a word a class of its own.
+DEPTH, OWN_USES = 24, 50
+# Own classes for each shared one.
+OWN_PER_SHARED = 4
+# Rounds of training. Each reads a part of the documents; small corpora are read several times
+# over, until this many positions are seen or every round reads them all.
+ROUNDS, SEEN_POSITIONS = 5, 5_000_000
+# Positions a training task has at least, if there are as many.
+TASK_POSITIONS = 200_000
+# Positions a step learns from for each group of classes, and the first round's rate.
+BATCH, RATE = 48, 0.1
 # Most frequent words whose counts every task holds; the others are joined.
 SHARED_WORDS = 400_000
 SMOOTHING = 0.1
@@ -43,94 +53,141 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordCounts:
-    """Corpus totals, and the counts of the most frequent words with their classes."""
+    """Corpus totals, the counts of the most frequent words, and the class of every word.
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int, distinct: int):
+    Words of ``least`` uses or more have own classes, by rank. ``shared`` has the uses and the
+    distinct words of each class that the others are dealt to.
+    """
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int, distinct: int, least: int, shared: np.ndarray):
         self.total, self.distinct = total, distinct
         order = np.lexsort((hashes, -counts))
+        self.own = int((counts >= least).sum())
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         by_hash = np.argsort(hashes)
-        self.hashes, self.counts = hashes[by_hash], counts[by_hash]
-        self.classes = np.minimum(rank[by_hash], CLASSES - 1).astype(np.int32)
-        own = self.counts[self.classes < CLASSES - 1].sum()
-        # Mass of the shared class: its words' counts and one place for words never seen.
-        self.rest = total - own + SMOOTHING * (distinct - min(len(hashes), CLASSES - 1) + 1)
-        self.class_counts = np.zeros(CLASSES)
-        np.add.at(self.class_counts, self.classes, self.counts)
-        self.class_counts[-1] = total - own
+        self.hashes, self.counts, self.rank = hashes[by_hash], counts[by_hash], rank[by_hash]
+        self.class_counts = np.concatenate([counts[order][: self.own], shared[:, 0]]).astype(float)
+        # Mass of a shared class: its words' counts and one place for words never seen.
+        self.mass = shared[:, 0] + SMOOTHING * (shared[:, 1] + 1)
 
     def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and class of each token; the count is -1 where the word isn't held here."""
+        classes = self.own + np.mod(tokens.view(np.int64), len(self.mass))
         if not len(self.hashes):
-            return np.full(len(tokens), -1), np.full(len(tokens), CLASSES - 1, np.int32)
+            return np.full(len(tokens), -1), classes
         place = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
         held = self.hashes[place] == tokens
-        return np.where(held, self.counts[place], -1), np.where(held, self.classes[place], CLASSES - 1)
+        own = held & (self.rank[place] < self.own)
+        return np.where(held, self.counts[place], -1), np.where(own, self.rank[place], classes)
+
+
+def _equal_masses(share: np.ndarray, parts: float) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each item and the bounds of the parts: runs of items with about equal shares."""
+    part = ((np.cumsum(share) - share / 2) * parts).astype(np.int64)
+    _, starts, place = np.unique(part, return_index=True, return_inverse=True)
+    return place, np.append(starts, len(share))
 
 
 class LogBilinear:
-    """Context maps, class vectors and class biases."""
+    """One table of weights: vectors of both context places, of classes, groups and blocks.
+
+    The last column holds the biases of classes, groups and blocks.
+    """
 
     def __init__(self, class_counts: np.ndarray, seed: int = 5):
-        draw = np.random.default_rng(seed)
+        self.classes = size = len(class_counts)
         share = (class_counts + 1) / (class_counts + 1).sum()
-        self.noise = share
-        self.bias = np.log(share).astype(np.float32)
-        self.context = draw.normal(0, 0.1, (2, CLASSES + 1, DEPTH)).astype(np.float32)
-        self.output = draw.normal(0, 0.1, (CLASSES, DEPTH)).astype(np.float32)
-
-    def fit(self, triples: np.ndarray, seed: int = 6) -> None:
-        """Noise-contrastive estimation over (two words back, last word, word) with AdaGrad."""
-        draw = np.random.default_rng(seed)
-        grown = [np.full_like(w, 1e-2) for w in (self.context, self.output, self.bias)]
-        log_noise = np.log(NOISE * self.noise).astype(np.float32)
-        steps = np.cumsum(self.noise)
-        for _ in range(ROUNDS):
-            for rows in np.array_split(draw.permutation(len(triples)), max(1, len(triples) // BATCH)):
-                far, last, word = triples[rows].T
-                drawn = np.minimum(np.searchsorted(steps, draw.random((len(rows), NOISE))), CLASSES - 1)
-                words = np.column_stack([word, drawn])
-                expected = self.context[0, far] + self.context[1, last]
-                vectors = self.output[words]
-                odds = np.einsum("nd,nkd->nk", expected, vectors) + self.bias[words] - log_noise[words]
-                error = 1 / (1 + np.exp(-np.clip(odds, -20, 20)))
-                error[:, 0] -= 1
-                error /= np.sqrt(len(rows))
-                back = np.einsum("nk,nkd->nd", error, vectors)
-                change = [np.zeros_like(w) for w in (self.context, self.output, self.bias)]
-                np.add.at(change[0][0], far, back)
-                np.add.at(change[0][1], last, back)
-                np.add.at(change[1], words.ravel(), (error[:, :, None] * expected[:, None]).reshape(-1, DEPTH))
-                np.add.at(change[2], words.ravel(), error.ravel())
-                for weight, g, total in zip((self.context, self.output, self.bias), change, grown, strict=True):
-                    total += g * g
-                    weight -= 0.05 * g / np.sqrt(total)
+        self.group, self.classes_of = _equal_masses(share, 4 * np.sqrt(size))
+        group_share = np.add.reduceat(share, self.classes_of[:-1])
+        self.block, self.groups_of = _equal_masses(group_share, np.sqrt(len(group_share)))
+        block_share = np.add.reduceat(group_share, self.groups_of[:-1])
+        self.last, self.words = size + 1, 2 * (size + 1)
+        self.groups = self.words + size
+        self.blocks = self.groups + len(group_share)
+        shape = self.blocks + len(block_share), DEPTH + 1
+        self.table = np.random.default_rng(seed).normal(0, 0.1, shape).astype(np.float32)
+        odds = [share / group_share[self.group], group_share / block_share[self.block], block_share]
+        self.table[self.words :, DEPTH] = np.log(np.concatenate(odds))
+
+    def _expected(self, triples: np.ndarray) -> np.ndarray:
+        expected = self.table[triples[:, 0]] + self.table[self.last + triples[:, 1]]
+        expected[:, DEPTH] = 1
+        return expected
+
+    def _choices(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
+        """Rows of ``words``, what each chooses, and the first and last row of the weights it chooses from."""
+        groups = self.group[words]
+        blocks = self.block[groups]
+        yield np.arange(len(words)), blocks, self.blocks, len(self.table)
+        for parents, items, bounds, base in ((blocks, groups, self.groups_of, self.groups),
+                                             (groups, words, self.classes_of, self.words)):
+            order = np.argsort(parents, kind="stable")
+            found, first = np.unique(parents[order], return_index=True)
+            for parent, rows in zip(found.tolist(), np.split(order, first[1:]), strict=True):
+                start, stop = int(bounds[parent]), int(bounds[parent + 1])
+                if stop - start > 1:
+                    yield rows, items[rows] - start, base + start, base + stop
+
+    def learn(self, triples: np.ndarray, grown: np.ndarray, rate: float) -> None:
+        """One AdaGrad step on (two words back, last word, word); ``grown`` sums squared gradients."""
+        expected = self._expected(triples)
+        back = np.zeros_like(expected)
+        scale = np.float32(1 / np.sqrt(len(triples)))
+
+        def change(rows: slice | np.ndarray, gradient: np.ndarray) -> None:
+            gradient *= scale
+            total = grown[rows] + gradient * gradient
+            grown[rows] = total
+            total += 1e-6
+            np.sqrt(total, out=total)
+            gradient /= total
+            gradient *= rate
+            self.table[rows] -= gradient
+
+        for rows, chosen, start, stop in self._choices(triples[:, 2]):
+            weights, gradient = self.table[start:stop], np.zeros((stop - start, DEPTH + 1), np.float32)
+            for part in _blocks(len(rows), stop - start):
+                vectors = expected[rows[part]]
+                error = vectors @ weights.T
+                error -= error.max(1, keepdims=True)
+                np.exp(error, out=error)
+                error *= 1 / error.sum(1, keepdims=True)
+                error[np.arange(len(vectors)), chosen[part]] -= 1
+                back[rows[part]] += error @ weights
+                gradient += error.T @ vectors
+            change(slice(start, stop), gradient)
+        back[:, DEPTH] = 0
+        for places in (triples[:, 0], self.last + triples[:, 1]):
+            order = np.argsort(places, kind="stable")
+            found, first = np.unique(places[order], return_index=True)
+            change(found, np.add.reduceat(back[order], first, axis=0))
 
     def log_probability(self, triples: np.ndarray) -> np.ndarray:
         """Normalised natural log probability of the third of each row after the first two."""
-        pairs = triples[:, 0].astype(np.int64) * (CLASSES + 1) + triples[:, 1]
-        contexts, place = np.unique(pairs, return_inverse=True)
-        far, last = np.divmod(contexts, CLASSES + 1)
-        expected = self.context[0, far] + self.context[1, last]
-        norm = np.empty(len(contexts), np.float32)
-        for i in range(0, len(contexts), 512):
-            odds = expected[i : i + 512] @ self.output.T
-            odds += self.bias
-            high = odds.max(1, keepdims=True)
-            odds -= high
-            np.exp(odds, out=odds)
-            norm[i : i + 512] = np.log(odds.sum(1)) + high[:, 0]
-        word = triples[:, 2]
-        return np.einsum("nd,nd->n", expected[place], self.output[word]) + self.bias[word] - norm[place]
-
-
-def _triples(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """(two back, last, word) of every token; CLASSES stands before a text's first word."""
-    far, last = (np.concatenate([np.full(n, CLASSES, classes.dtype), classes[: len(classes) - n]]) for n in (2, 1))
-    far[bounds[:-1]] = last[bounds[:-1]] = CLASSES
+        expected, chance = self._expected(triples), np.zeros(len(triples), np.float32)
+        for rows, chosen, start, stop in self._choices(triples[:, 2]):
+            weights = self.table[start:stop]
+            for part in _blocks(len(rows), stop - start):
+                odds = expected[rows[part]] @ weights.T
+                odds -= odds.max(1, keepdims=True)
+                own = odds[np.arange(len(odds)), chosen[part]]
+                chance[rows[part]] += own - np.log(np.exp(odds, out=odds).sum(1))
+        return chance
+
+
+def _blocks(rows: int, width: int) -> Iterator[slice]:
+    """Slices of rows whose products with ``width`` weights fit a processor's cache."""
+    step = max(16, (1 << 18) // width)
+    return (slice(i, i + step) for i in range(0, rows, step))
+
+
+def _triples(classes: np.ndarray, bounds: np.ndarray, none: int) -> np.ndarray:
+    """(two back, last, word) of every token; ``none`` stands before a text's first word."""
+    far, last = (np.concatenate([np.full(n, none, classes.dtype), classes[: len(classes) - n]]) for n in (2, 1))
+    far[bounds[:-1]] = last[bounds[:-1]] = none
     second = bounds[:-1] + 1
-    far[second[second < bounds[1:]]] = CLASSES
+    far[second[second < bounds[1:]]] = none
     return np.column_stack([far, last, classes])
 
 
@@ -161,33 +218,74 @@ def _frequent(counts: DataFrame) -> DataFrame:
     return counts.where(step >= least if least is not None else F.lit(False))
 
 
-def fit_model(training: DataFrame, counts: DataFrame) -> tuple[WordCounts, LogBilinear]:
-    """Fit on ``training`` documents; ``counts`` are their word counts."""
+def _word_classes(counts: DataFrame) -> WordCounts:
+    """The most frequent words, and classes for all."""
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     top = _frequent(counts).toArrow().to_pandas()
-    shared = WordCounts(top["hash"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64), total, distinct)
-    model = LogBilinear(shared.class_counts)
-    known = training.sparkSession.sparkContext.broadcast(shared)
-    share = min(1.0, FIT_POSITIONS / max(1, total))
+    held = top["count"].to_numpy(np.int64)
+    least = max(OWN_USES, int(held.min()) if len(held) else 0)
+    shared = np.zeros((1 + int((held >= least).sum()) // OWN_PER_SHARED, 2))
+    others = counts.where(F.col("count") < least) if len(held) else counts
+    others = others.groupBy(F.pmod("hash", F.lit(len(shared))).alias("place")).agg(F.sum("count"), F.count("*"))
+    for place, uses, words in others.collect():
+        shared[place] = uses, words
+    return WordCounts(top["hash"].to_numpy(np.int64).view(np.uint64), held, total, distinct, least, shared)
+
+
+def _train_round(docs: DataFrame, words: Broadcast, model: LogBilinear, rate: float) -> None:
+    """Train on every position of ``docs``, a copy of the model in each task, and average the copies.
 
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A row's average is weighted by what each task learned about it.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(model)
+    columns = [f"w{i}" for i in range(DEPTH + 1)]
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = copy(known.value)
+        model.table = model.table.copy()
+        grown = np.zeros_like(model.table)
+        size, waiting, count = BATCH * (len(model.classes_of) - 1), [], 0
         for batch in batches:
-            parts = [np.zeros((0, 4), np.int64)]
             for _, _, data, offsets in text_slices(batch.column("text")):
                 tokens, bounds = _tokens(find_words(data, offsets))
-                rows = _triples(known.value.find(tokens)[1], bounds)
-                # A position is taken by a hash of its words and place, the same in any retry.
-                place = mix(tokens + mix(np.arange(len(tokens), dtype=np.uint64)))
-                taken = (place >> np.uint64(11)) < np.uint64(share * 2**53)
-                parts.append(np.column_stack([place[taken].view(np.int64), rows[taken]]))
-            columns = np.concatenate(parts).T
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["place", "far", "last", "word"])
+                waiting.append(_triples(words.value.find(tokens)[1], bounds, model.classes))
+                count += len(tokens)
+                if count >= size:
+                    rows = np.concatenate(waiting)
+                    for part in np.array_split(rows, count // size):
+                        model.learn(part, grown, rate)
+                    waiting, count = [], 0
+        if count:
+            model.learn(np.concatenate(waiting), grown, rate)
+        weight = grown.sum(1)
+        for rows in np.array_split(np.flatnonzero(weight), 1 + len(weight) // 50_000):
+            values = (model.table[rows] * weight[rows, None]).T
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(weight[rows]), *map(pa.array, values)],
+                                             names=["row", "weight", *columns])
+
+    schema = ", ".join(["row long", "weight float", *(f"{c} float" for c in columns)])
+    learned = docs.mapInArrow(train, schema).groupBy("row").agg(
+        *((F.sum(c) / F.sum("weight")).cast("float").alias(c) for c in columns))
+    learned = learned.toArrow()
+    known.destroy()
+    rows = learned.column("row").to_numpy()
+    for i, c in enumerate(columns):
+        model.table[rows, i] = learned.column(c).to_numpy()
+
 
-    taken = training.select("text").mapInArrow(positions, "place long, far long, last long, word long")
-    taken = taken.toArrow().to_pandas().sort_values(["place", "far", "last", "word"])
-    if len(taken):
-        model.fit(taken[["far", "last", "word"]].to_numpy(np.int64))
-    return shared, model
+def fit_model(training: DataFrame, counts: DataFrame) -> tuple[WordCounts, LogBilinear]:
+    """Fit on every position of the ``training`` documents; ``counts`` are their word counts."""
+    words = _word_classes(counts)
+    model = LogBilinear(words.class_counts)
+    context = training.sparkSession.sparkContext
+    known = context.broadcast(words)
+    reads = min(ROUNDS, -(-SEEN_POSITIONS // max(1, words.total)))
+    tasks = max(1, min(context.defaultParallelism, words.total * reads // ROUNDS // TASK_POSITIONS))
+    turn = F.pmod(F.xxhash64("text"), F.lit(ROUNDS))
+    for i in range(ROUNDS):
+        part = training.select("text").where(F.pmod(turn + i, F.lit(ROUNDS)) < reads)
+        _train_round(part.coalesce(tasks), known, model, RATE / (1 + i))
+    return words, model
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, words: WordCounts, model: LogBilinear) -> DataFrame:
@@ -209,8 +307,9 @@ def score_texts(docs: DataFrame, counts: DataFrame, words: WordCounts, model: Lo
                 count, classes = words.find(tokens)
                 here, first = count >= 0, bounds[:-1]
                 own = np.where(here, np.log10(np.maximum(count, 0) + SMOOTHING), 0)
-                chance = model.log_probability(_triples(classes, bounds)) / np.log(10)
-                chance += np.where(classes == CLASSES - 1, own - np.log10(words.rest), 0)
+                chance = model.log_probability(_triples(classes, bounds, model.classes)) / np.log(10)
+                shared = classes >= words.own
+                chance[shared] += own[shared] - np.log10(words.mass[classes[shared] - words.own])
                 size = np.diff(bounds)
                 place = np.arange(len(tokens), dtype=np.uint64) - np.repeat(first, size).astype(np.uint64)
                 keys.append(np.add.reduceat(mix(tokens ^ mix(place)), first))

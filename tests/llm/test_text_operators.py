@@ -219,10 +219,22 @@ def test_language_model_is_normalised_and_beats_word_counts(spark):
     scored = {r.doc_id: r for r in language_model.score_texts(docs, counts, words, model).collect()}
     assert all(scored[i].score > scored[i].base_score for i in range(300))
     assert scored[901].n_tokens == scored[900].n_tokens == 1
-    every = np.column_stack([np.zeros((language_model.CLASSES, 2), np.int64), np.arange(language_model.CLASSES)])
+    every = np.column_stack([np.zeros((model.classes, 2), np.int64), np.arange(model.classes)])
     assert np.exp(model.log_probability(every)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_language_model_tells_every_repeated_word_apart(spark):
+    # Made up: 3,000 words in pairs, more than the most frequent 2,048, each pair 60 times.
+    pairs = np.array([f"w{i}" for i in range(3000)]).reshape(-1, 2)
+    draw = np.random.default_rng(3)
+    docs = frame(spark, [(i, " ".join(pairs[draw.permutation(1500)].ravel())) for i in range(60)])
+    counts = language_model.count_words(docs).persist()
+    words, model = language_model.fit_model(docs, counts)
+    assert words.own == 3001 and len(np.unique(words.find(words.hashes)[1])) == 3001
+    scored = language_model.score_texts(docs, counts, words, model).collect()
+    assert all(r.score > r.base_score + 0.1 * r.n_tokens for r in scored)
+
+
 def test_empty_tables(spark):
     empty = frame(spark, []).where(F.lit(False))
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
