@@ -171,6 +171,24 @@ def boost(
     return stumps
 
 
+def round_weights(
+    train: DataFrame, stumps: list[Stump], features: list[str], key: str, label: str = "label",
+    cost_factor: float | None = None,
+) -> DataFrame:
+    """``key`` and the row's weight at the start and after each round; each round's weights sum to 1."""
+    sign = F.when(F.col(label) > 0.5, F.lit(1.0)).otherwise(F.lit(-1.0))
+    counts = {r[0]: r[1] for r in train.groupBy(sign).count().collect()}
+    smaller = min(counts, key=lambda k: (counts[k], k)) if counts and cost_factor is not None else None
+    # Sums of costs so far stay small numbers, so the weights of all rounds fit one pass.
+    costs, logs = F.lit(0.0), [F.lit(0.0)]
+    for stump in stumps:
+        costs = costs + F.lit(stump.alpha) * _cost(stump, features, sign, smaller, cost_factor or 1.0)
+        logs.append(costs)
+    rows = train.select(key, *(F.exp(x).alias(f"w{i}") for i, x in enumerate(logs)))
+    totals = rows.agg(*(F.sum(f"w{i}") for i in range(len(logs)))).first()
+    return rows.select(key, F.array(*(F.col(f"w{i}") / F.lit(t or 1.0) for i, t in enumerate(totals))).alias("weights"))
+
+
 def boosted_votes(df: DataFrame, stumps: list[Stump], features: list[str]) -> DataFrame:
     """Add ``total`` = sum of alpha * vote and ``probability`` of the positive class
     (alpha share of positive votes)."""

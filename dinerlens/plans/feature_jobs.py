@@ -6,6 +6,7 @@ reviews and is applied to all rows.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -14,6 +15,7 @@ from dinerlens.operators import features as FE
 from dinerlens.operators import reviews as R
 from dinerlens.operators import text_features as TF
 from dinerlens.operators.broadcast import broadcast_if_small
+from dinerlens.operators.table_features import TableFeatures
 from dinerlens.plans import review_jobs as RJ
 from dinerlens.sources import storage
 from dinerlens.sources import tables as T
@@ -23,9 +25,9 @@ SKEWED_COLUMNS = [
     "business_review_count", "user_review_count", "fans", "user_total_votes", "user_total_compliments",
     "region_income",
 ]
-# Numeric features the usefulness models use (no vote counts, which define the label).
-MODEL_SCALED_COLUMNS = ["stars", "average_stars", "business_stars", "parking_count", "ambience_count"]
-MODEL_FEATURE_COLUMNS = MODEL_SCALED_COLUMNS + SKEWED_COLUMNS
+LOGGED_COLUMNS = [f"{c}_log" for c in SKEWED_COLUMNS]
+# Features of the usefulness models: the scaled numbers, then the log-scaled skewed ones.
+MODEL_FEATURE_COLUMNS = [*R.MODEL_NUMERIC_COLUMNS, *LOGGED_COLUMNS]
 
 
 def split_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -95,18 +97,16 @@ def log_scale_skewed(spark: SparkSession, root: str) -> DataFrame:
     shifts = FE.fit_log_shift(train, SKEWED_COLUMNS)
     logged = FE.apply_log(rows, shifts)
     stats = FE.fit_standard(logged.filter(F.col("split") == "train"), SKEWED_COLUMNS)
-    # A missing value takes the train mean, which is 0 after scaling.
-    return _long(FE.apply_standard(logged, stats).fillna(0.0, subset=SKEWED_COLUMNS), SKEWED_COLUMNS)
+    return _long(FE.apply_standard(logged, stats), SKEWED_COLUMNS)
 
 
 def scaled_model_features(rows: DataFrame) -> DataFrame:
-    """Add the model's scaled features (fitted on the train rows)."""
-    train = rows.filter(F.col("split") == "train")
-    shifts = FE.fit_log_shift(train, SKEWED_COLUMNS)
+    """Add the model's scaled features, fitted on the train rows. A missing value takes the mean, 0."""
+    rows = rows.withColumns({logged: F.col(c) for logged, c in zip(LOGGED_COLUMNS, SKEWED_COLUMNS)})
+    shifts = FE.fit_log_shift(rows.filter(F.col("split") == "train"), LOGGED_COLUMNS)
     logged = FE.apply_log(rows, shifts)
     stats = FE.fit_standard(logged.filter(F.col("split") == "train"), MODEL_FEATURE_COLUMNS)
-    scaled = FE.apply_standard(logged, stats)
-    return scaled.fillna(0.0, subset=MODEL_FEATURE_COLUMNS)
+    return FE.apply_standard(logged, stats).fillna(0.0, subset=MODEL_FEATURE_COLUMNS)
 
 
 IMPUTE_NUMERIC = ["stars", "business_stars", "average_stars"]
@@ -153,16 +153,8 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     standardised), in the order of ``model_rows``, then an indicator per price and attire bucket."""
     rows = model_rows(spark, root).drop("price_binary", "attire_binary")
     numeric = [f.name for f in rows.schema.fields if isinstance(f.dataType, NumericType)]
-    fills = FE.fit_impute(rows.filter(F.col("split") == "train"), numeric, IMPUTE_CATEGORICAL)
-    filled = FE.apply_impute(rows, fills, numeric)
-    train = filled.filter(F.col("split") == "train")
-    scaled = FE.apply_standard(filled, FE.fit_standard(train, numeric))
-    indicators = [
-        x.cast("double") for c in IMPUTE_CATEGORICAL
-        for x in FE.one_hot_columns(c, FE.fit_categories(train, c, include_null=False))
-    ]
-    # A column without any train value says nothing and is 0 everywhere.
-    return scaled.select("review_id", F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in numeric], *indicators).alias("features"))
+    model = TableFeatures(numbers=numeric, categories=IMPUTE_CATEGORICAL).fit(rows.filter(F.col("split") == "train"))
+    return model.transform(rows).select("review_id", vector_to_array("features").alias("features"))
 
 
 # --- text ---------------------------------------------------------------------------

@@ -80,15 +80,18 @@ BOOSTING_INPUTS = ("review.parquet", "reviewer.parquet", "business.parquet", "zi
 def _boosted(spark: SparkSession, root: str, cost_factor: float | None, rounds: int = 50) -> tuple[DataFrame, list]:
     """The model frame and its boosted stumps.
 
-    Rounds are kept in a folder named by the input files and the settings, so a stopped run
+    Rounds and, with costs, the row weights of each round are kept in a folder named by the input files and the settings, so a stopped run
     goes on after its last round and a finished model isn't trained again.
     """
     frame = usefulness_frame(spark, root)
     train = frame.filter(F.col("split") == "train")
     settings = hashlib.sha1(repr((root, FEATURES, rounds, cost_factor)).encode()).hexdigest()[:12]
     version = storage.folder_version(spark, root, BOOSTING_INPUTS)
-    stumps = B.boost(spark, train, FEATURES, rounds=rounds, cost_factor=cost_factor,
-                     state_dir=f"{storage.shared_root(spark)}/boosting/{version}-{settings}")
+    folder = f"{storage.shared_root(spark)}/boosting/{version}-{settings}"
+    stumps = B.boost(spark, train, FEATURES, rounds=rounds, cost_factor=cost_factor, state_dir=folder)
+    if cost_factor is not None and storage.latest_snapshot(spark, f"{folder}/weights") is None:
+        storage.write_snapshot(B.round_weights(train, stumps, FEATURES, "review_id", cost_factor=cost_factor),
+                               f"{folder}/weights")
     return frame, stumps
 
 
@@ -113,14 +116,7 @@ def train_adacost(spark: SparkSession, root: str) -> DataFrame:
 
 def weighted_vote(spark: SparkSession, root: str) -> DataFrame:
     """Per review, the alpha-weighted sum of the cost-sensitive stumps' votes."""
-    frame, stumps = _boosted(spark, root, 2.0)
-    votes = frame.select(
-        "review_id",
-        F.explode(F.array(*[F.struct(F.lit(s.alpha).alias("alpha"), B.vote(s, FEATURES).alias("vote"))
-                            for s in stumps])).alias("v"),
-    )
-    total = votes.groupBy("review_id").agg(F.sum(F.col("v.alpha") * F.col("v.vote")).alias("total"))
-    return total.select(
+    return B.boosted_votes(*_boosted(spark, root, 2.0), FEATURES).select(
         "review_id", "total",
         F.when(F.col("total") >= 0, F.lit(MO.POSITIVE)).otherwise(F.lit(MO.NEGATIVE)).alias("prediction"),
     )
