@@ -2,11 +2,15 @@
 
 The model predicts a word's class from the classes of the two words before it. Each word
 with enough uses to learn from is a class of its own; rarer words are dealt by their hash to
-classes they share, whose number grows with the vocabulary too. The predicted vector is a
-linear map of the context vectors. Classes of like frequency form groups of equal mass, and
-groups form blocks: the model picks the block, the group in it, then the class, so it
-normalises over few choices at each step instead of over all classes. Every position of the training documents is
-learned from: tasks train side by side and their weights are averaged after each round.
+classes they share. The number of both grows with the square root of the corpus. The predicted
+vector is a linear map of the context vectors. Classes of like frequency form groups of equal
+mass: the model picks the group, then the class in it, so it normalises over few choices at both
+steps instead of over all classes.
+
+Training is noise-contrastive: at both steps the model learns to tell the choice in
+the text from choices drawn by frequency alone, so it touches a few rows of weights for each
+position and never sums over all. Every position of the training documents is learned from:
+tasks train side by side and their weights are averaged after each round.
 A word of a shared class has the class's probability times its own share of the class's
 counts, which cover every training document and every word.
 """
@@ -18,7 +22,7 @@ from copy import copy
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,17 +30,19 @@ from dinerlens.llm.tables import id_remainder, read_table
 from dinerlens.llm.words import Words, find_words, mix, text_slices
 from dinerlens.sources.storage import checkpoint_table
 
-# Size of the vectors, and uses that give a word a class of its own.
-DEPTH, OWN_USES = 24, 50
+# Size of the vectors.
+DEPTH = 15
+# A word has a class of its own with this share of the square root of all uses, or more.
+OWN_SHARE = 1 / 40
 # Own classes for each shared one.
 OWN_PER_SHARED = 4
-# Rounds of training. Each reads a part of the documents; small corpora are read several times
-# over, until this many positions are seen or every round reads them all.
-ROUNDS, SEEN_POSITIONS = 5, 5_000_000
+# Rounds of training, and how many of them read each document.
+ROUNDS, READS = 4, 1
 # Positions a training task has at least, if there are as many.
 TASK_POSITIONS = 200_000
-# Positions a step learns from for each group of classes, and the first round's rate.
-BATCH, RATE = 48, 0.1
+# Positions a step learns from for each group of classes, the first round's rate, and the
+# noise drawn for each choice.
+BATCH, RATE, NOISE = 80, 0.1, 16
 # Most frequent words whose counts every task holds; the others are joined.
 SHARED_WORDS = 400_000
 SMOOTHING = 0.1
@@ -90,25 +96,24 @@ def _equal_masses(share: np.ndarray, parts: float) -> tuple[np.ndarray, np.ndarr
 
 
 class LogBilinear:
-    """One table of weights: vectors of both context places, of classes, groups and blocks.
+    """One table of weights: vectors of both context places, of classes and of groups.
 
-    The last column holds the biases of classes, groups and blocks.
+    The last column holds the biases of classes and groups.
     """
 
     def __init__(self, class_counts: np.ndarray, seed: int = 5):
         self.classes = size = len(class_counts)
         share = (class_counts + 1) / (class_counts + 1).sum()
-        self.group, self.classes_of = _equal_masses(share, 4 * np.sqrt(size))
+        self.group, self.classes_of = _equal_masses(share, np.sqrt(size))
         group_share = np.add.reduceat(share, self.classes_of[:-1])
-        self.block, self.groups_of = _equal_masses(group_share, np.sqrt(len(group_share)))
-        block_share = np.add.reduceat(group_share, self.groups_of[:-1])
         self.last, self.words = size + 1, 2 * (size + 1)
         self.groups = self.words + size
-        self.blocks = self.groups + len(group_share)
-        shape = self.blocks + len(block_share), DEPTH + 1
+        shape = self.groups + len(group_share), DEPTH + 1
         self.table = np.random.default_rng(seed).normal(0, 0.1, shape).astype(np.float32)
-        odds = [share / group_share[self.group], group_share / block_share[self.block], block_share]
-        self.table[self.words :, DEPTH] = np.log(np.concatenate(odds))
+        self.table[self.words :, DEPTH] = np.log(np.concatenate([share / group_share[self.group], group_share]))
+        # How often noise makes each choice: the frequencies that the biases start from.
+        self.noise = self.table[:, DEPTH] + np.log(NOISE).astype(np.float32)
+        self.reach = [np.append(0, np.cumsum(part)) for part in (group_share, share)]
 
     def _expected(self, triples: np.ndarray) -> np.ndarray:
         expected = self.table[triples[:, 0]] + self.table[self.last + triples[:, 1]]
@@ -118,50 +123,65 @@ class LogBilinear:
     def _choices(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
         """Rows of ``words``, what each chooses, and the first and last row of the weights it chooses from."""
         groups = self.group[words]
-        blocks = self.block[groups]
-        yield np.arange(len(words)), blocks, self.blocks, len(self.table)
-        for parents, items, bounds, base in ((blocks, groups, self.groups_of, self.groups),
-                                             (groups, words, self.classes_of, self.words)):
-            order = np.argsort(parents, kind="stable")
-            found, first = np.unique(parents[order], return_index=True)
-            for parent, rows in zip(found.tolist(), np.split(order, first[1:]), strict=True):
-                start, stop = int(bounds[parent]), int(bounds[parent + 1])
-                if stop - start > 1:
-                    yield rows, items[rows] - start, base + start, base + stop
-
-    def learn(self, triples: np.ndarray, grown: np.ndarray, rate: float) -> None:
+        yield np.arange(len(words)), groups, self.groups, len(self.table)
+        order = np.argsort(groups, kind="stable")
+        found, first = np.unique(groups[order], return_index=True)
+        for group, rows in zip(found.tolist(), np.split(order, first[1:]), strict=True):
+            start, stop = int(self.classes_of[group]), int(self.classes_of[group + 1])
+            if stop - start > 1:
+                yield rows, words[rows] - start, self.words + start, self.words + stop
+
+    def learn(self, triples: np.ndarray, grown: np.ndarray, rate: float, draw: np.random.Generator) -> None:
         """One AdaGrad step on (two words back, last word, word); ``grown`` sums squared gradients."""
+        # Classes stand in the order of their groups, so those of a group are neighbours.
+        triples = triples[np.argsort(triples[:, 2], kind="stable")]
+        words = triples[:, 2]
+        groups = self.group[words]
         expected = self._expected(triples)
-        back = np.zeros_like(expected)
-        scale = np.float32(1 / np.sqrt(len(triples)))
-
-        def change(rows: slice | np.ndarray, gradient: np.ndarray) -> None:
-            gradient *= scale
-            total = grown[rows] + gradient * gradient
-            grown[rows] = total
-            total += 1e-6
-            np.sqrt(total, out=total)
-            gradient /= total
-            gradient *= rate
-            self.table[rows] -= gradient
-
-        for rows, chosen, start, stop in self._choices(triples[:, 2]):
-            weights, gradient = self.table[start:stop], np.zeros((stop - start, DEPTH + 1), np.float32)
-            for part in _blocks(len(rows), stop - start):
-                vectors = expected[rows[part]]
-                error = vectors @ weights.T
-                error -= error.max(1, keepdims=True)
-                np.exp(error, out=error)
-                error *= 1 / error.sum(1, keepdims=True)
-                error[np.arange(len(vectors)), chosen[part]] -= 1
-                back[rows[part]] += error @ weights
-                gradient += error.T @ vectors
-            change(slice(start, stop), gradient)
+        back, gradient = np.zeros_like(expected), np.zeros_like(self.table)
+        whole = np.array([0, len(self.classes_of) - 1])
+        for chosen, parents, bounds, base, reach in (
+            (groups, np.zeros_like(groups), whole, self.groups, self.reach[0]),
+            (words, groups, self.classes_of, self.words, self.reach[1]),
+        ):
+            parent, first = np.unique(parents, return_index=True)
+            start, stop = bounds[parent], bounds[parent + 1]
+            several = stop - start > 1
+            ends = np.append(first[1:], len(words))
+            rows = base + chosen
+            weights = self.table[rows]
+            error = _chance(np.einsum("ij,ij->i", expected, weights) - self.noise[rows]) - 1
+            error *= np.repeat(several, ends - first)
+            weights *= error[:, None]
+            back += weights
+            runs = np.flatnonzero(np.diff(rows, prepend=-1))
+            np.multiply(expected, error[:, None], out=weights)
+            gradient[rows[runs]] += np.add.reduceat(weights, runs)
+
+            low, high = reach[start[several]][:, None], reach[stop[several]][:, None]
+            drawn = np.searchsorted(reach, low + draw.random((several.sum(), NOISE)) * (high - low), side="right") - 1
+            drawn = base + np.clip(drawn, start[several][:, None], stop[several][:, None] - 1)
+            pushed = np.zeros((*drawn.shape, DEPTH + 1), np.float32)
+            weights, noise = self.table[drawn], self.noise[drawn]
+            for i, (a, b) in enumerate(zip(first[several].tolist(), ends[several].tolist(), strict=True)):
+                error = _chance(expected[a:b] @ weights[i].T - noise[i])
+                back[a:b] += error @ weights[i]
+                pushed[i] = error.T @ expected[a:b]
+            order = np.argsort(drawn, axis=None)
+            drawn = drawn.ravel()[order]
+            runs = np.flatnonzero(np.diff(drawn, prepend=-1))
+            if len(runs):
+                gradient[drawn[runs]] += np.add.reduceat(pushed.reshape(-1, DEPTH + 1)[order], runs)
         back[:, DEPTH] = 0
         for places in (triples[:, 0], self.last + triples[:, 1]):
             order = np.argsort(places, kind="stable")
             found, first = np.unique(places[order], return_index=True)
-            change(found, np.add.reduceat(back[order], first, axis=0))
+            gradient[found] += np.add.reduceat(back[order], first, axis=0)
+        rows = np.flatnonzero(gradient.any(1))
+        change = gradient[rows] / np.float32(np.sqrt(len(triples)))
+        total = grown[rows] + change * change
+        grown[rows] = total
+        self.table[rows] -= rate * change / np.sqrt(total + 1e-6)
 
     def log_probability(self, triples: np.ndarray) -> np.ndarray:
         """Normalised natural log probability of the third of each row after the first two."""
@@ -176,6 +196,11 @@ class LogBilinear:
         return chance
 
 
+def _chance(odds: np.ndarray) -> np.ndarray:
+    """The probability that goes with the log odds."""
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
 def _blocks(rows: int, width: int) -> Iterator[slice]:
     """Slices of rows whose products with ``width`` weights fit a processor's cache."""
     step = max(16, (1 << 18) // width)
@@ -223,7 +248,7 @@ def _word_classes(counts: DataFrame) -> WordCounts:
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     top = _frequent(counts).toArrow().to_pandas()
     held = top["count"].to_numpy(np.int64)
-    least = max(OWN_USES, int(held.min()) if len(held) else 0)
+    least = max(2, int(OWN_SHARE * total**0.5), int(held.min()) if len(held) else 0)
     shared = np.zeros((1 + int((held >= least).sum()) // OWN_PER_SHARED, 2))
     others = counts.where(F.col("count") < least) if len(held) else counts
     others = others.groupBy(F.pmod("hash", F.lit(len(shared))).alias("place")).agg(F.sum("count"), F.count("*"))
@@ -232,7 +257,7 @@ def _word_classes(counts: DataFrame) -> WordCounts:
     return WordCounts(top["hash"].to_numpy(np.int64).view(np.uint64), held, total, distinct, least, shared)
 
 
-def _train_round(docs: DataFrame, words: Broadcast, model: LogBilinear, rate: float) -> None:
+def _train_round(docs: DataFrame, words: Broadcast, model: LogBilinear, rate: float, number: int) -> None:
     """Train on every position of ``docs``, a copy of the model in each task, and average the copies.
 
     A row's average is weighted by what each task learned about it.
@@ -244,6 +269,7 @@ def _train_round(docs: DataFrame, words: Broadcast, model: LogBilinear, rate: fl
         model = copy(known.value)
         model.table = model.table.copy()
         grown = np.zeros_like(model.table)
+        draw = np.random.default_rng([number, TaskContext.get().partitionId()])
         size, waiting, count = BATCH * (len(model.classes_of) - 1), [], 0
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column("text")):
@@ -253,10 +279,10 @@ def _train_round(docs: DataFrame, words: Broadcast, model: LogBilinear, rate: fl
                 if count >= size:
                     rows = np.concatenate(waiting)
                     for part in np.array_split(rows, count // size):
-                        model.learn(part, grown, rate)
+                        model.learn(part, grown, rate, draw)
                     waiting, count = [], 0
         if count:
-            model.learn(np.concatenate(waiting), grown, rate)
+            model.learn(np.concatenate(waiting), grown, rate, draw)
         weight = grown.sum(1)
         for rows in np.array_split(np.flatnonzero(weight), 1 + len(weight) // 50_000):
             values = (model.table[rows] * weight[rows, None]).T
@@ -279,12 +305,11 @@ def fit_model(training: DataFrame, counts: DataFrame) -> tuple[WordCounts, LogBi
     model = LogBilinear(words.class_counts)
     context = training.sparkSession.sparkContext
     known = context.broadcast(words)
-    reads = min(ROUNDS, -(-SEEN_POSITIONS // max(1, words.total)))
-    tasks = max(1, min(context.defaultParallelism, words.total * reads // ROUNDS // TASK_POSITIONS))
+    tasks = max(1, min(context.defaultParallelism, words.total * READS // ROUNDS // TASK_POSITIONS))
     turn = F.pmod(F.xxhash64("text"), F.lit(ROUNDS))
     for i in range(ROUNDS):
-        part = training.select("text").where(F.pmod(turn + i, F.lit(ROUNDS)) < reads)
-        _train_round(part.coalesce(tasks), known, model, RATE / (1 + i))
+        part = training.select("text").where(F.pmod(turn + i, F.lit(ROUNDS)) < READS)
+        _train_round(part.coalesce(tasks), known, model, RATE / (1 + i), i)
     return words, model
 
 
@@ -331,9 +356,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, words: WordCounts, model: Lo
 
     schema = "doc_id long, key long, n_tokens long, held long, base double, full double, rare array<long>"
     scored = checkpoint_table(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema))
-    texts = scored.where(F.size("rare") > 0).groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    once = scored.where(F.size("rare") > 0).join(texts, ["key", "doc_id"], "left_semi")
-    rare = once.select("key", "rare").dropDuplicates(["key"]).select("key", F.explode("rare").alias("hash"))
+    rare = scored.where(F.size("rare") > 0).select("key", "rare").dropDuplicates(["key"])
+    rare = rare.select("key", F.explode("rare").alias("hash"))
     rare = rare.groupBy("key", "hash").count().withColumnRenamed("count", "uses").join(counts, "hash", "left")
     number = F.coalesce("count", F.lit(0))
     sums = rare.groupBy("key").agg(
