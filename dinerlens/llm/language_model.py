@@ -33,7 +33,7 @@ from dinerlens.sources.storage import checkpoint_table
 # Size of the vectors.
 DEPTH = 15
 # A word has a class of its own with this share of the square root of all uses, or more.
-OWN_SHARE = 1 / 40
+OWN_SHARE = 1 / 25
 # Own classes for each shared one.
 OWN_PER_SHARED = 4
 # Rounds of training, and how many of them read each document.
@@ -42,10 +42,12 @@ ROUNDS, READS = 4, 1
 TASK_POSITIONS = 200_000
 # Positions a step learns from for each group of classes, the first round's rate, and the
 # noise drawn for each choice.
-BATCH, RATE, NOISE = 80, 0.1, 16
+BATCH, RATE, NOISE = 200, 0.1, 16
 # Most frequent words whose counts every task holds; the others are joined.
 SHARED_WORDS = 400_000
 SMOOTHING = 0.1
+# Log odds are cut here, so that sums of their powers stay finite.
+LARGEST = np.float32(70)
 END = np.uint64(0x6A09E667F3BCC909)
 
 
@@ -124,7 +126,7 @@ class LogBilinear:
         """Rows of ``words``, what each chooses, and the first and last row of the weights it chooses from."""
         groups = self.group[words]
         yield np.arange(len(words)), groups, self.groups, len(self.table)
-        order = np.argsort(groups, kind="stable")
+        order = _order(groups)
         found, first = np.unique(groups[order], return_index=True)
         for group, rows in zip(found.tolist(), np.split(order, first[1:]), strict=True):
             start, stop = int(self.classes_of[group]), int(self.classes_of[group + 1])
@@ -134,7 +136,7 @@ class LogBilinear:
     def learn(self, triples: np.ndarray, grown: np.ndarray, rate: float, draw: np.random.Generator) -> None:
         """One AdaGrad step on (two words back, last word, word); ``grown`` sums squared gradients."""
         # Classes stand in the order of their groups, so those of a group are neighbours.
-        triples = triples[np.argsort(triples[:, 2], kind="stable")]
+        triples = triples[_order(triples[:, 2])]
         words = triples[:, 2]
         groups = self.group[words]
         expected = self._expected(triples)
@@ -173,10 +175,11 @@ class LogBilinear:
             if len(runs):
                 gradient[drawn[runs]] += np.add.reduceat(pushed.reshape(-1, DEPTH + 1)[order], runs)
         back[:, DEPTH] = 0
-        for places in (triples[:, 0], self.last + triples[:, 1]):
-            order = np.argsort(places, kind="stable")
-            found, first = np.unique(places[order], return_index=True)
-            gradient[found] += np.add.reduceat(back[order], first, axis=0)
+        for base, places in ((0, triples[:, 0]), (self.last, triples[:, 1])):
+            order = _order(places)
+            places = places[order]
+            runs = np.flatnonzero(np.diff(places, prepend=-1))
+            gradient[base + places[runs]] += np.add.reduceat(back[order], runs)
         rows = np.flatnonzero(gradient.any(1))
         change = gradient[rows] / np.float32(np.sqrt(len(triples)))
         total = grown[rows] + change * change
@@ -190,12 +193,18 @@ class LogBilinear:
             weights = self.table[start:stop]
             for part in _blocks(len(rows), stop - start):
                 odds = expected[rows[part]] @ weights.T
-                odds -= odds.max(1, keepdims=True)
+                np.minimum(odds, LARGEST, out=odds)
                 own = odds[np.arange(len(odds)), chosen[part]]
-                chance[rows[part]] += own - np.log(np.exp(odds, out=odds).sum(1))
+                chance[rows[part]] += own - np.log(np.exp(odds, out=odds) @ np.ones(odds.shape[1], np.float32))
         return chance
 
 
+def _order(numbers: np.ndarray) -> np.ndarray:
+    """The stable order of numbers from 0; those below 65,536 are sorted in linear time."""
+    small = not len(numbers) or numbers.max() < 1 << 16
+    return np.argsort(numbers.astype(np.uint16) if small else numbers, kind="stable")
+
+
 def _chance(odds: np.ndarray) -> np.ndarray:
     """The probability that goes with the log odds."""
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
