@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import product
 from multiprocessing.pool import ThreadPool
 
@@ -367,8 +367,9 @@ def fuse_and_classify(rows: DataFrame) -> DataFrame:
     )
 
 
-def embed_text(spark: SparkSession, root: str) -> DataFrame:
-    """Hashed unit vectors for review texts, profile sentences and queries."""
+def embed_text(spark: SparkSession, root: str, make_encoder: Callable | None = None) -> DataFrame:
+    """Vectors of review texts, profile sentences and queries, by the encoder that
+    ``make_encoder`` loads in each worker (see ``encoders.encoded_text``) or else hashed ones."""
     reviews = T.reviews(spark, root).select(F.lit("review").alias("source"), F.col("review_id").alias("id"),
                                              F.col("text"))
     profiles = D.profile_sentences(T.businesses(spark, root)).select(
@@ -376,9 +377,9 @@ def embed_text(spark: SparkSession, root: str) -> DataFrame:
         F.array_join("profile_text_list", " ").alias("text"))
     queries = T.read_table(spark, root, "search_query").select(
         F.lit("query").alias("source"), F.col("query_id").cast("string").alias("id"), F.col("query").alias("text"))
-    return EN.hashed_text_vectors(reviews.unionByName(profiles).unionByName(queries), "text").select(
-        "source", "id", "vector"
-    )
+    texts = reviews.unionByName(profiles).unionByName(queries)
+    vectors = EN.encoded_text(texts, "text", make_encoder) if make_encoder else EN.hashed_text_vectors(texts, "text")
+    return vectors.select("source", "id", "vector")
 
 
 # --- evaluation -----------------------------------------------------------------------

@@ -246,6 +246,32 @@ FROM s LEFT JOIN photo p ON p.photo_id = s.photo_id LEFT JOIN dish_class c ON c.
 """
 
 
+SURE = 0.9
+
+
+def restaurant_dishes(spark: SparkSession, root: str) -> DataFrame:
+    """The dishes each restaurant serves, as recognised in its food photos.
+
+    One row per business and predicted dish: photos of it, those with a confidence of at least
+    0.9, and the highest confidence. Photos of unknown businesses are left out.
+    """
+    business = TB.businesses(spark, root).select("business_id", "name")
+    dishes = pseudo_label(spark, root).groupBy("business_id", "prediction").agg(
+        F.first("prediction_name").alias("prediction_name"), F.count("*").alias("photos"),
+        F.count_if(F.col("confidence") >= SURE).alias("sure_photos"), F.max("confidence").alias("best_confidence"),
+    )
+    return dishes.join(business, "business_id").select(
+        "business_id", "name", "prediction", "prediction_name", "photos", "sure_photos", "best_confidence")
+
+
+RESTAURANT_DISHES_SQL = """
+SELECT b.business_id, b.name, p.prediction, p.prediction_name, count(*) AS photos,
+       count(*) FILTER (p.confidence >= 0.9) AS sure_photos, max(p.confidence) AS best_confidence
+FROM (""" + PSEUDO_LABEL_SQL + """) p JOIN business b ON b.business_id = p.business_id
+GROUP BY ALL
+"""
+
+
 def filter_confidence_band(
     spark: SparkSession, root: str, low: float = 0.5, high: float = 0.9, n: int = 5, class_id: int | None = None
 ) -> DataFrame:
