@@ -1,8 +1,9 @@
 """Conversations as training texts of bounded length.
 
-A conversation is cut into windows at turns: prefix sums of turn tokens give each turn its
-window. Every window starts with the conversation's system turn and repeats a limited
-number of tokens of earlier turns. The loss mask covers assistant texts where they first
+A conversation is cut into windows at turns: a running sum of turn tokens ends a window before
+the turn that would take it over its budget. Every window starts with the conversation's system
+turn and repeats a limited number of tokens of earlier turns; both count towards its budget, and
+fewer turns are repeated where a long new one needs the room. The loss mask covers assistant texts where they first
 appear; repeated ones are context only.
 """
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tokens of new turns in a window, and of repeated turns before them.
+# Most tokens of a window, and of the turns it repeats besides the system turn.
 WINDOW_TOKENS, HISTORY_TOKENS = 1024, 256
 BYTES_PER_TOKEN = 4
 START, END, REPEATED = "<s>", "</s>", "<r>"
@@ -39,6 +40,11 @@ def unescape(text: str) -> str:
     return re.sub(r"\\.", lambda m: _PLAIN[m[0]], text)
 
 
+def turn_tokens(text: str) -> int:
+    """Estimated tokens of a turn."""
+    return 1 + len(text.encode()) // BYTES_PER_TOKEN
+
+
 def _turn_text(role: str, text: str, repeated: bool) -> tuple[str, int]:
     """A formatted turn, and where its text starts."""
     head = f"{REPEATED if repeated else ''}[{escape(role).replace("]", "\\e")}]\n"
@@ -50,7 +56,7 @@ class _Conversation:
 
     def __init__(self, conv_id, window_tokens: int, history_tokens: int):
         self.conv_id, self.window_tokens, self.history_tokens = conv_id, window_tokens, history_tokens
-        self.tokens = self.window = self.number = 0
+        self.tokens = self.number = 0
         self.system: tuple[str, str] | None = None
         self.turns: list[tuple[str, str]] = []
         self.history: deque[tuple[int, str, str]] = deque()
@@ -58,15 +64,21 @@ class _Conversation:
 
     def add(self, role: str, text: str) -> Iterator[tuple]:
         """Add a turn; yields the window before it if the turn opens a new one."""
-        window = self.tokens // self.window_tokens
-        if window != self.window and self.turns:
+        size = turn_tokens(text)
+        if self.turns and self.tokens + size > self.window_tokens:
             yield self.close()
-        self.window = window
+        if not self.turns:
+            self.tokens = turn_tokens(self.system[1]) if self.system else 0
+            room = min(self.history_tokens, self.window_tokens - self.tokens - size)
+            repeated = sum(tokens for tokens, *_ in self.history)
+            while self.history and repeated > room:
+                repeated -= self.history.popleft()[0]
+            self.tokens += repeated
         if not self.seen and role == "system":
             self.system = (role, text)
         self.seen += 1
         self.turns.append((role, text))
-        self.tokens += 1 + len(text.encode()) // BYTES_PER_TOKEN
+        self.tokens += size
 
     def close(self) -> tuple:
         repeated = [turn for _, *turn in self.history]
@@ -83,9 +95,7 @@ class _Conversation:
         result = (self.conv_id, self.number, "".join(pieces), loss)
         first = self.number == 0 and self.system is not None
         for role, text in self.turns[first:]:
-            self.history.append((1 + len(text.encode()) // BYTES_PER_TOKEN, role, text))
-        while sum(size for size, *_ in self.history) > self.history_tokens:
-            self.history.popleft()
+            self.history.append((turn_tokens(text), role, text))
         self.turns, self.number = [], self.number + 1
         return result
 
@@ -101,8 +111,8 @@ def format_windows(
     """Format ``turns`` (conv_id, turn, role, text) as windows of training text.
 
     Returns conv_id, window (from 0), text, and loss: the first and last + 1 character of each
-    assistant text that is trained on. Turns are never cut, so a turn longer than a window has
-    a longer window. Turns go by number, then role and text; one without a number comes first.
+    assistant text that is trained on. Turns are never cut: a window is over its budget only if
+    one new turn and the system turn are. Turns go by number, then role and text; one without a number comes first.
     NULL roles and texts are empty, repeated turns are kept, and an empty table gives no window.
     Turns stream through a task; it holds one window, however long the conversation is.
     """
