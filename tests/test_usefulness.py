@@ -6,9 +6,10 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from dinerlens.operators import boosting, features, usefulness
+from dinerlens.operators import boosting, encoders, features, usefulness
 from dinerlens.operators.table_features import TableFeatures
-from dinerlens.plans import feature_jobs, usefulness_jobs
+from dinerlens.plans import feature_jobs, model_jobs, usefulness_jobs
+from dinerlens.sources import storage
 
 
 def test_every_review_is_ranked_within_its_business(spark, sf001):
@@ -68,3 +69,26 @@ def test_round_weights_follow_the_cost_rule(spark):
     found = {r.id: r.weights for r in boosting.round_weights(train, stumps, ["x"], "id", cost_factor=2.0).collect()}
     assert [found[i][0] for i in (1, 2, 3, 4)] == [0.25] * 4
     assert [found[i][1] for i in (1, 2, 3, 4)] == pytest.approx([1 / 2, 1 / 6, 1 / 6, 1 / 6], abs=1e-6)
+
+
+def test_boosting_stores_the_weights_of_each_round(spark, sf0001):
+    frame, stumps = model_jobs._boosted(spark, sf0001, 2.0, rounds=2)
+    root = f"{storage.shared_root(spark)}/boosting"
+    folders = [f"{root}/{name}/weights" for name in storage.list_names(spark, root)]
+    [stored] = [path for path in map(lambda f: storage.latest_snapshot(spark, f), folders) if path]
+    weights = spark.read.parquet(stored)
+    assert weights.count() == frame.where("split = 'train'").count()
+    assert weights.where(F.size("weights") != len(stumps) + 1).isEmpty()
+    assert weights.agg(F.sum(F.element_at("weights", -1))).first()[0] == pytest.approx(1)
+    assert model_jobs._vote_output(frame, stumps).count() == frame.count()
+
+
+def test_texts_are_encoded_by_a_supplied_encoder(spark):
+    def load():
+        import numpy as np
+
+        return lambda texts: np.array([[len(text), text.count("a")] for text in texts], np.float32)
+
+    rows = spark.createDataFrame([("banana",), ("",), (None,)], "text string")
+    found = encoders.encoded_text(rows, "text", load, batch_size=2).collect()
+    assert [r.vector for r in found] == [[6, 3], [0, 0], [0, 0]]
