@@ -1,75 +1,95 @@
-"""The stored search document table: build, resume, read, upsert, delete, summarise.
+"""The stored search document table: create, build, upsert, delete, summarise, drop.
 
-Layout: ``<location>/part=<i>/attempt=<id>/`` Parquet folders. Documents are split
-into parts by a hash of business_id; each part is written as one attempt and counts
-once it holds ``_SUCCESS``. A stopped build resumes by writing only the parts with no
-committed attempt, and readers take the first committed attempt of each part, so a
-rerun never duplicates a document. Upserts and deletes write a new snapshot.
+Documents live in a Spark table of the session's catalog and warehouse, partitioned by a
+hash of business_id. A build is one write. Upserts and deletes rewrite only the partitions
+that hold a listed business, whatever the size of the table.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dinerlens.sources import storage
 
-DEFAULT_PARTS = 8
+DEFAULT_PARTS = 16
 VECTOR_DIMENSIONS = 64
+PART, PARTS_PROPERTY = "part", "document_parts"
+INPUTS = ("business.parquet", "photo.parquet", "vector_store.parquet", "review_summary.parquet")
 
 
-INPUTS = ("business.parquet", "photo.parquet", "vector_store.parquet", "review_summary.parquet")
+def default_table(spark: SparkSession, root: str) -> str:
+    """The table of this application for the documents of ``root``; changed input files give a new name."""
+    place = f"{root.rstrip('/')} {spark.sparkContext.applicationId}"
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
+    return f"search_documents_{digest}_{storage.folder_version(spark, root, INPUTS)}"
+
+
+def create_table(spark: SparkSession, name: str, columns: StructType, parts: int = DEFAULT_PARTS) -> None:
+    """An empty document table with ``columns``; Spark refuses a name in use."""
+    fields = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in columns)
+    spark.sql(f"CREATE TABLE {name} ({fields}, {PART} INT) USING parquet "
+              f"OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY ({PART}) "
+              f"TBLPROPERTIES ('{PARTS_PROPERTY}' = '{parts}')")
 
 
-def default_location(spark: SparkSession, root: str) -> str:
-    """Where the table of ``root`` is stored; changed input files give a new place, so a new build."""
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{storage.shared_root(spark)}/search_index/{digest}-{storage.folder_version(spark, root, INPUTS)}"
+def drop_table(spark: SparkSession, name: str) -> None:
+    spark.sql(f"DROP TABLE {name}")
 
 
-def _committed_attempt(spark: SparkSession, part_dir: str) -> str | None:
-    for name in storage.list_names(spark, part_dir):
-        if name.startswith("attempt=") and storage.path_exists(spark, f"{part_dir}/{name}/_SUCCESS"):
-            return f"{part_dir}/{name}"
-    return None
+def clear_table(spark: SparkSession, name: str) -> None:
+    """Drop the table and create it again with the same columns and number of partitions."""
+    columns, parts = read_table(spark, name).schema, _parts(spark, name)
+    drop_table(spark, name)
+    create_table(spark, name, columns, parts)
 
 
-def build_index(spark: SparkSession, documents: DataFrame, location: str, parts: int = DEFAULT_PARTS) -> str:
-    """Write the documents below ``location``, skipping parts already committed."""
-    missing = [i for i in range(parts) if _committed_attempt(spark, f"{location}/part={i}") is None]
-    if missing:
-        keyed = documents.withColumn("_part", F.pmod(F.xxhash64("business_id"), F.lit(parts)))
-        for i in missing:
-            path = f"{location}/part={i}/attempt={uuid.uuid4().hex}"
-            keyed.filter(F.col("_part") == i).drop("_part").write.mode("errorifexists").parquet(path)
-    return location
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    return spark.table(name).drop(PART)
 
 
-def committed_paths(spark: SparkSession, location: str) -> list[str]:
-    paths = []
-    for name in storage.list_names(spark, location):
-        if name.startswith("part="):
-            found = _committed_attempt(spark, f"{location}/{name}")
-            if found:
-                paths.append(found)
-    return paths
+def build_table(documents: DataFrame, name: str, parts: int = DEFAULT_PARTS) -> DataFrame:
+    """Write ``documents`` as table ``name`` unless it holds some already; returns the stored documents.
+
+    A write that stops before its end leaves the table empty, so that the next call writes it
+    whole: no document is stored twice.
+    """
+    spark = documents.sparkSession
+    if not spark.catalog.tableExists(name):
+        create_table(spark, name, documents.schema, parts)
+    if spark.table(name).isEmpty():
+        _write_parts(documents, name)
+    return read_table(spark, name)
+
 
+def _parts(spark: SparkSession, name: str) -> int:
+    return int(spark.sql(f"SHOW TBLPROPERTIES {name} ('{PARTS_PROPERTY}')").first()["value"])
 
-def read_index(spark: SparkSession, location: str) -> DataFrame:
-    """The committed documents of a built index."""
-    paths = committed_paths(spark, location)
-    if not paths:
-        raise FileNotFoundError(f"no committed search index at {location}")
-    return spark.read.parquet(*paths)
 
+def _part(spark: SparkSession, name: str) -> Column:
+    return F.pmod(F.xxhash64("business_id"), F.lit(_parts(spark, name))).cast("int")
 
-def index_stats(spark: SparkSession, location: str) -> DataFrame:
-    """Document count, mean rating, number of top-level fields and stored bytes."""
-    docs = read_index(spark, location)
+
+def _write_parts(documents: DataFrame, name: str) -> None:
+    """Replace the partitions that ``documents`` fall into; all others stay as they are."""
+    spark = documents.sparkSession
+    columns = read_table(spark, name).columns
+    # Rebalancing brings a partition's rows together and splits large partitions over tasks.
+    rows = documents.select(*columns, _part(spark, name).alias(PART)).hint("rebalance", PART)
+    rows.write.insertInto(name, overwrite=True)
+
+
+def _touched(spark: SparkSession, name: str, ids: DataFrame) -> DataFrame:
+    """The stored documents of the partitions that the businesses of ``ids`` fall into."""
+    parts = [r[0] for r in ids.select(_part(spark, name)).distinct().collect()]
+    return spark.table(name).where(F.col(PART).isin(parts))
+
+
+def index_stats(docs: DataFrame) -> DataFrame:
+    """Document count, mean rating, number of top-level fields and stored bytes of a stored table."""
     size_bytes = (
         docs.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]
     )
@@ -105,13 +125,11 @@ def _valid_vectors(col: str, dims: int):
     return F.coalesce(F.forall(F.col(col), lambda v: F.size(v) == dims), F.lit(True))
 
 
-def upsert(old: DataFrame, new: DataFrame, dims: int = VECTOR_DIMENSIONS) -> tuple[DataFrame, DataFrame]:
-    """Replace or add documents by business_id.
+def check_batch(new: DataFrame, dims: int = VECTOR_DIMENSIONS) -> DataFrame:
+    """``new`` documents with the ``reason`` why one cannot be stored, else NULL.
 
-    Returns ``(table, failures)``. A new document fails when its business_id is
-    NULL, a vector does not have ``dims`` elements, or its id appears twice in the
-    batch (both rows fail). Valid new documents replace old ones whole; old
-    documents absent from the batch stay. Rerunning the same batch gives the same table.
+    A document fails when its business_id is NULL, a vector does not have ``dims`` elements,
+    or its id appears twice in the batch (both rows fail).
     """
     repeats = new.groupBy("business_id").agg(F.count(F.lit(1)).alias("_n"))
     counted = new.join(repeats, new["business_id"].eqNullSafe(repeats["business_id"]), "left").drop(
@@ -122,77 +140,40 @@ def upsert(old: DataFrame, new: DataFrame, dims: int = VECTOR_DIMENSIONS) -> tup
         .when(F.col("_n") > 1, "repeated_business_id")
         .when(~(_valid_vectors("text_embeddings", dims) & _valid_vectors("photo_embeddings", dims)), "bad_dimensions")
     )
-    checked = counted.withColumn("reason", reason).drop("_n")
-    good = checked.filter(F.col("reason").isNull()).drop("reason")
-    failures = checked.filter(F.col("reason").isNotNull())
-    kept = old.join(good.select("business_id"), "business_id", "left_anti")
-    table = kept.withColumn("source", F.lit("old")).unionByName(good.withColumn("source", F.lit("new")))
-    return table, failures
-
+    return counted.withColumn("reason", reason).drop("_n")
 
-def store_upsert(old: DataFrame, new: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Apply ``upsert`` and write both results as new snapshots; returns the stored ``(table, failures)``."""
-    read = old.sparkSession.read
-    table, failures = upsert(old, new)
-    return (read.parquet(storage.write_snapshot(table, f"{folder}/documents")),
-            read.parquet(storage.write_snapshot(failures, f"{folder}/failures")))
 
+def upsert(name: str, new: DataFrame, dims: int = VECTOR_DIMENSIONS) -> tuple[DataFrame, DataFrame]:
+    """Replace or add documents of table ``name`` by business_id.
 
-def delete(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose business_id is not listed in ``ids`` (column business_id)."""
-    return docs.join(ids.select("business_id").distinct(), "business_id", "left_anti")
-
-
-class StoredTable:
-    """A named document table whose every change is a new version; the newest finished one counts.
-
-    Dropping a table writes a version without documents or columns. Files of earlier
-    versions stay, so that running readers finish. One job at a time may change a table.
+    Returns ``(table, failures)``: the stored documents with their ``source`` (``new`` for those
+    of this batch, else ``old``) and the refused ones with the ``reason``. A valid new document
+    replaces the old one whole. Storing the same batch again gives the same table.
     """
+    spark = new.sparkSession
+    # The batch may be read from the table itself, so it is stored before the table changes.
+    checked = storage.checkpoint_table(check_batch(new, dims))
+    good = checked.where(F.col("reason").isNull()).drop("reason")
+    kept = _touched(spark, name, good).drop(PART).join(good.select("business_id"), "business_id", "left_anti")
+    _write_parts(kept.unionByName(good), name)
+    marks = good.select("business_id", F.lit("new").alias("source"))
+    table = read_table(spark, name).join(marks, "business_id", "left").fillna("old", ["source"])
+    return table, checked.where(F.col("reason").isNotNull())
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark, self.folder = spark, f"{storage.shared_root(spark)}/search_tables/{name}"
-
-    def _next(self) -> str:
-        return f"{self.folder}/version={len(storage.list_names(self.spark, self.folder)):06d}"
-
-    def _current(self) -> str | None:
-        for name in reversed(storage.list_names(self.spark, self.folder)):
-            if name.endswith(".dropped"):
-                return None
-            if storage.path_exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                return f"{self.folder}/{name}"
-        return None
-
-    def exists(self) -> bool:
-        return self._current() is not None
 
-    def read(self) -> DataFrame:
-        path = self._current()
-        if path is None:
-            raise FileNotFoundError(f"no stored search table at {self.folder}")
-        return self.spark.read.parquet(path)
+def delete(name: str, ids: DataFrame) -> DataFrame:
+    """Remove the businesses listed in ``ids`` (column business_id) from table ``name``; returns the rest.
 
-    def write(self, documents: DataFrame) -> None:
-        """Replace all documents."""
-        documents.write.mode("errorifexists").parquet(self._next())
-
-    def create(self, columns: StructType) -> None:
-        """An empty table; refused where one exists."""
-        if self.exists():
-            raise FileExistsError(f"a stored search table exists at {self.folder}")
-        self.write(self.spark.createDataFrame([], columns))
-
-    def drop(self) -> None:
-        storage.write_small_text(self.spark, f"{self._next()}.dropped", "")
-
-    def clear(self) -> None:
-        """Drop the table and create it again with the same columns."""
-        columns = self.read().schema
-        self.drop()
-        self.create(columns)
-
-
-def write_table_snapshot(df: DataFrame, folder: str) -> str:
-    """Persist a document table as a new snapshot and return its path."""
-    return storage.write_snapshot(df, folder)
+    Unknown, repeated and NULL ids are ignored.
+    """
+    spark = ids.sparkSession
+    listed = storage.checkpoint_table(ids.select("business_id").where(F.col("business_id").isNotNull()).distinct())
+    touched = _touched(spark, name, listed)
+    kept = touched.join(listed, "business_id", "left_anti")
+    parts_of = lambda rows: {r[0] for r in rows.select(PART).distinct().collect()}
+    emptied = parts_of(touched) - parts_of(kept)
+    _write_parts(kept.drop(PART), name)
+    # A partition without any row left is not replaced by the write.
+    for part in sorted(emptied):
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION ({PART} = {part})")
+    return read_table(spark, name)

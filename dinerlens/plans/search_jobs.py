@@ -95,10 +95,14 @@ def search_index_documents(spark: SparkSession, root: str) -> DataFrame:
     return D.search_documents(*_inputs(spark, root))
 
 
+def stored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The full document table, written once for all jobs of an application."""
+    return IX.build_table(search_index_documents(spark, root), IX.default_table(spark, root))
+
+
 def build_search_index(spark: SparkSession, root: str) -> DataFrame:
-    """Build (or resume) the stored document table and return its documents."""
-    location = IX.build_index(spark, search_index_documents(spark, root), IX.default_location(spark, root))
-    return IX.read_index(spark, location).select(D.DOCUMENT_COLUMNS)
+    """Build the stored document table, or find it built, and return its documents."""
+    return stored_documents(spark, root).select(D.DOCUMENT_COLUMNS)
 
 
 BUILD_SEARCH_INDEX_SQL = """
@@ -410,17 +414,17 @@ def index_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     One row per step with the state right after it: whether the table is found, and its
     number of documents (NULL once dropped). Each build reads the input tables anew.
     """
-    table = IX.StoredTable(spark, f"lifecycle-{uuid.uuid4().hex}")
-    build = lambda: table.write(search_index_documents(spark, root))
+    name = f"search_documents_{uuid.uuid4().hex}"
+    build = lambda: IX.build_table(search_index_documents(spark, root), name)
     steps = [
-        ("create", lambda: table.create(search_index_documents(spark, root).schema)), ("build", build),
-        ("clear", table.clear), ("build", build), ("drop", table.drop),
+        ("create", lambda: IX.create_table(spark, name, search_index_documents(spark, root).schema)), ("build", build),
+        ("clear", lambda: IX.clear_table(spark, name)), ("build", build), ("drop", lambda: IX.drop_table(spark, name)),
     ]
     states = []
     for number, (action, act) in enumerate(steps, 1):
         act()
-        found = table.exists()
-        states.append((number, action, found, table.read().count() if found else None))
+        found = spark.catalog.tableExists(name)
+        states.append((number, action, found, spark.table(name).count() if found else None))
     return spark.createDataFrame(states, "step int, action string, table_exists boolean, documents long")
 
 
@@ -435,8 +439,7 @@ UNION ALL SELECT 5, 'drop', false, NULL
 
 
 def index_stats(spark: SparkSession, root: str) -> DataFrame:
-    location = IX.build_index(spark, search_index_documents(spark, root), IX.default_location(spark, root))
-    return IX.index_stats(spark, location)
+    return IX.index_stats(stored_documents(spark, root))
 
 
 # The document count and mean rating of the stored table; its field count and size

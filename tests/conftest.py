@@ -18,7 +18,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="dinerlens-tests-")
     session = build_session(
         "local[4]", app_name="dinerlens-tests", shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"), "spark.driver.memory": "4g"},
+        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"), "spark.driver.memory": "4g",
+               "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

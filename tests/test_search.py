@@ -86,16 +86,18 @@ def test_profile_sentences(spark):
     ]
 
 
-def test_index_build_resumes_without_duplicates(spark, sf0001, tmp_path):
+def test_second_build_stores_no_document_twice(spark, sf0001):
+    import uuid
+
     from dinerlens.operators import index as IX
     from dinerlens.plans import search_jobs
 
-    docs = search_jobs.search_index_documents(spark, sf0001)
-    loc = str(tmp_path / "idx")
-    IX.build_index(spark, docs, loc)
-    IX.build_index(spark, docs, loc)
-    stored = IX.read_index(spark, loc)
-    assert stored.count() == stored.select("business_id").distinct().count() == docs.count()
+    docs, name = search_jobs.search_index_documents(spark, sf0001), f"documents_{uuid.uuid4().hex}"
+    # As left by a build that stopped before its write ended.
+    IX.create_table(spark, name, docs.schema)
+    for _ in range(2):
+        stored = IX.build_table(docs, name)
+        assert stored.count() == stored.select("business_id").distinct().count() == docs.count() > 0
 
 
 def test_modes_are_compared_over_the_same_documents(spark, sf0001):

@@ -1,6 +1,9 @@
 """Line checks, document upserts and saved models: what is kept, what is refused and why."""
 
+import uuid
+
 import pytest
+from pyspark.sql import functions as F
 
 from dinerlens.operators import index
 from dinerlens.plans import feature_jobs, model_jobs
@@ -33,22 +36,50 @@ def test_checked_lines_are_stored_apart(spark, tmp_path):
         (2, "malformed", '{"review_id": "c'), (3, "missing_id", '{"other": 1}'), (4, "malformed", "[1]")]
 
 
-def test_upsert_stores_documents_and_failures(spark, tmp_path):
-    columns = ("business_id string, name string, text_embeddings array<array<float>>, "
-               "photo_embeddings array<array<float>>")
-    vector = [[0.5] * 64]
-    old = spark.createDataFrame([("a", "old a", vector, vector), ("b", "old b", vector, vector)], columns)
-    batch = [("b", "new b", vector, vector), ("c", "new c", [], vector), (None, "no id", vector, vector),
-             ("short", "bad", vector, [[1.0]]), ("twice", "one", vector, vector), ("twice", "two", vector, vector)]
-    new = spark.createDataFrame(batch, columns)
-    table, failures = index.store_upsert(old, new, str(tmp_path))
-    expected = {("a", "old a", "old"), ("b", "new b", "new"), ("c", "new c", "new")}
-    assert {(r.business_id, r.name, r.source) for r in table.collect()} == expected
-    assert sorted((r.business_id or "", r.reason) for r in failures.collect()) == [
-        ("", "null_business_id"), ("short", "bad_dimensions"), ("twice", "repeated_business_id"),
-        ("twice", "repeated_business_id")]
-    again, _ = index.store_upsert(table.drop("source"), new, str(tmp_path))
-    assert {r.name for r in again.collect()} == {name for _, name, _ in expected}
+DOCUMENT = ("business_id string, name string, text_embeddings array<array<float>>, "
+            "photo_embeddings array<array<float>>")
+VECTOR = [[0.5] * 64]
+
+
+def stored_parts(spark, name):
+    """Files of each partition of a stored table."""
+    rows = spark.table(name).select("part", "_metadata.file_path").distinct().collect()
+    return {part: {r.file_path for r in rows if r.part == part} for part in {r.part for r in rows}}
+
+
+def test_upsert_stores_documents_and_refuses_bad_ones(spark):
+    name = f"documents_{uuid.uuid4().hex}"
+    old = spark.createDataFrame([(i, f"old {i}", VECTOR, VECTOR) for i in "abdefghij"], DOCUMENT)
+    index.build_table(old, name)
+    before = stored_parts(spark, name)
+    batch = [("b", "new b", VECTOR, VECTOR), ("c", "new c", [], VECTOR), (None, "no id", VECTOR, VECTOR),
+             ("short", "bad", VECTOR, [[1.0]]), ("twice", "one", VECTOR, VECTOR), ("twice", "two", VECTOR, VECTOR)]
+    new = spark.createDataFrame(batch, DOCUMENT)
+    expected = {(i, f"old {i}", "old") for i in "adefghij"} | {("b", "new b", "new"), ("c", "new c", "new")}
+    for _ in range(2):
+        table, failures = index.upsert(name, new)
+        assert sorted((r.business_id, r.name, r.source) for r in table.collect()) == sorted(expected)
+        assert sorted((r.business_id or "", r.reason) for r in failures.collect()) == [
+            ("", "null_business_id"), ("short", "bad_dimensions"), ("twice", "repeated_business_id"),
+            ("twice", "repeated_business_id")]
+    after = stored_parts(spark, name)
+    assert len({p for p in before if before[p] != after[p]}) <= 2 < len(before)
+
+
+def test_a_batch_may_come_from_the_table_it_changes(spark):
+    name = f"documents_{uuid.uuid4().hex}"
+    stored = index.build_table(spark.createDataFrame([(i, i, VECTOR, VECTOR) for i in "abc"], DOCUMENT), name)
+    table, _ = index.upsert(name, stored.withColumn("name", F.concat("name", F.lit("!"))))
+    assert sorted(r.name for r in table.collect()) == ["a!", "b!", "c!"]
+
+
+def test_delete_empties_partitions_and_ignores_unknown_ids(spark):
+    name = f"documents_{uuid.uuid4().hex}"
+    index.build_table(spark.createDataFrame([(i, i, VECTOR, VECTOR) for i in "abcdef"], DOCUMENT), name)
+    ids = lambda *values: spark.createDataFrame([(v,) for v in values], "business_id string")
+    assert sorted(r[0] for r in index.delete(name, ids("a", "a", "none", None)).collect()) == list("bcdef")
+    assert sorted(r[0] for r in index.delete(name, ids()).collect()) == list("bcdef")
+    assert index.delete(name, ids(*"bcdef")).count() == 0
 
 
 def test_saved_model_predicts_alike_in_a_new_session(spark, sf0001):
