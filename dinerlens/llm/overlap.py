@@ -303,12 +303,14 @@ def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     first text stays. Rows without an id all stay.
     """
     groups = overlap_groups(docs, words, percent).where("doc_id = component_id")
-    first = checkpoint_table(groups.groupBy("doc_id").agg(F.count("*").alias("_rows")))
+    # A name that no column of the documents has.
+    rows = "_rows" + "_" * max(map(len, docs.columns))
+    first = checkpoint_table(groups.groupBy("doc_id").agg(F.count("*").alias(rows)))
     kept = docs.join(first, "doc_id")
-    if not first.where("_rows > 1").isEmpty():
+    if not first.where(F.col(rows) > 1).isEmpty():
         order = Window.partitionBy("doc_id").orderBy("text")
-        repeated = kept.where("_rows > 1").withColumn("_rows", F.row_number().over(order))
-        kept = kept.where("_rows = 1").union(repeated.where("_rows = 1"))
+        repeated = kept.where(F.col(rows) > 1).withColumn(rows, F.row_number().over(order))
+        kept = kept.where(F.col(rows) == 1).union(repeated.where(F.col(rows) == 1))
     return kept.select(*docs.columns).union(docs.where("doc_id is null"))
 
 

@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlens.llm.tables import id_remainder, labelled_sample, read_table
@@ -190,20 +190,27 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, fit_rows: in
     return AdditiveModel(features, fitted["label"].to_numpy(np.float64))
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``docs`` (any columns, among them text) with quality_score from 0 to 1 added."""
+def _quality(docs: DataFrame, model: AdditiveModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def quality(texts: pd.Series) -> pd.Series:
         return pd.Series(shared.value.score(text_features(pa.array(texts, pa.string(), from_pandas=True))))
 
-    return docs.withColumn("quality_score", quality("text"))
+    return quality(docs["text"])
+
+
+def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
+    """``docs`` (any columns, among them text) with quality_score from 0 to 1 added.
+
+    NULL and empty texts have the score of a text without words. A column of that name is replaced.
+    """
+    return docs.withColumn("quality_score", _quality(docs, model))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """``docs`` without those whose quality score is below ``least``; columns stay as they are."""
-    return score_quality(docs, fit_quality(docs, labels)).where(F.col("quality_score") >= least).select(*docs.columns)
+    """``docs`` without those whose quality score is below ``least``; columns of any name stay as they are."""
+    return docs.where(_quality(docs, fit_quality(docs, labels)) >= least)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

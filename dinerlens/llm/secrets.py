@@ -1,9 +1,11 @@
 """Credentials in text: fixed patterns, and a character network for what they miss.
 
 Every run of credential characters that is long enough and has a digit is a candidate. A
-small convolutional network reads its characters with those around it. It is trained on
-findings of the patterns in the documents themselves and on generated credentials, and its
-threshold is the highest that still finds ``RECALL`` of the labelled credentials held back.
+small convolutional network reads its characters with those around it, a long candidate in
+overlapping windows. It is trained on findings of the patterns in the documents themselves and
+on generated credentials. A fifth of these is held back: on it the scores are calibrated to
+probabilities, and the threshold is set, the highest that still finds ``RECALL`` of the
+credentials.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ RECALL = 0.98
 MIN_CANDIDATE = 16
 # Characters the network reads: some before the candidate, then it and what follows.
 BEFORE, WIDTH = 16, 64
+# Characters between the windows of one candidate.
+STRIDE = 32
 FILTERS, KERNEL, DEPTH = 24, 5, 8
 
 ASSIGN = re.compile(
@@ -54,6 +58,13 @@ def _windows(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(inside, data[np.clip(places, 0, max(0, len(data) - 1))], 0).astype(np.uint8)
 
 
+def _cover(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start of each window needed to read the candidates whole, and the candidate it belongs to."""
+    count = 1 + np.maximum(0, -(-(ends - starts - (WIDTH - BEFORE)) // STRIDE))
+    owner = np.repeat(np.arange(len(starts)), count)
+    return starts[owner] + STRIDE * (np.arange(len(owner)) - (np.cumsum(count) - count)[owner]), owner
+
+
 class CharacterNetwork:
     """Character vectors, one convolution, the maximum over places, and a logistic output."""
 
@@ -66,7 +77,7 @@ class CharacterNetwork:
             draw.normal(0, 0.3, FILTERS).astype(np.float32),
             np.zeros(1, np.float32),
         ]
-        self.threshold = 1.0
+        self.scale, self.shift, self.threshold = 1.0, 0.0, 1.0
 
     def _forward(self, windows: np.ndarray) -> tuple:
         vectors, filters, shift, output, base = self.weights
@@ -77,12 +88,27 @@ class CharacterNetwork:
         top = np.maximum(np.take_along_axis(felt, best[:, None], 1)[:, 0], 0)
         return near, best, top, 1 / (1 + np.exp(-np.clip(top @ output + base, -30, 30)))
 
+    def _log_odds(self, windows: np.ndarray) -> np.ndarray:
+        parts = [self._forward(windows[i : i + 512])[2] @ self.weights[3] + self.weights[4]
+                 for i in range(0, len(windows), 512)]
+        return np.concatenate([np.zeros(0), *parts])
+
     def score(self, windows: np.ndarray) -> np.ndarray:
-        parts = [self._forward(windows[i : i + 512])[3] for i in range(0, len(windows), 512)]
-        return np.concatenate(parts) if parts else np.zeros(0, np.float32)
+        """Calibrated probability that each window shows a credential."""
+        return 1 / (1 + np.exp(-np.clip(self.scale * self._log_odds(windows) + self.shift, -30, 30)))
+
+    def _calibrate(self, windows: np.ndarray, labels: np.ndarray) -> None:
+        """Fit scale and shift of the log odds to held-back labels, by Newton's steps."""
+        x = np.column_stack([self._log_odds(windows), np.ones(len(windows))])
+        w, start = np.array([1.0, 0.0]), np.array([1.0, 0.0])
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2), x.T @ (labels - p) - (w - start))
+        # A model that ranks held-back rows the wrong way round is left as it is.
+        self.scale, self.shift = w.tolist() if w[0] > 0 else (1.0, 0.0)
 
     def fit(self, windows: np.ndarray, labels: np.ndarray, rounds: int = 6, seed: int = 8) -> None:
-        """Adam on the log loss; a fifth of the rows sets the threshold."""
+        """Adam on the log loss; a fifth of the rows calibrates the scores and sets the threshold."""
         draw = np.random.default_rng(seed)
         order = draw.permutation(len(labels))
         held, order = order[: len(order) // 5], order[len(order) // 5 :]
@@ -98,8 +124,11 @@ class CharacterNetwork:
                     m += 0.1 * (g - m)
                     v += 0.001 * (g * g - v)
                     w -= 0.004 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+        self._calibrate(windows[held], labels[held])
         scores = np.sort(self.score(windows[held][labels[held] == 1]))
-        self.threshold = max(0.5, float(scores[int((1 - RECALL) * len(scores))])) if len(scores) else 1.0
+        # One standard error below the allowed misses, so that new credentials are found as often.
+        missed = (1 - RECALL) * len(scores)
+        self.threshold = float(scores[max(0, int(missed - np.sqrt(missed * RECALL)))]) if len(scores) else 1.0
 
     def _gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         near, best, top, p = self._forward(windows)
@@ -127,7 +156,7 @@ def generated_credentials(count: int, seed: int = 9) -> tuple[np.ndarray, np.nda
         before = " ".join(words(3) for _ in range(3))
         if i % 2:
             lead = ["", " key = ", ' "', ": ", " Bearer "][draw.integers(5)]
-            run = pick(alphabets[draw.integers(4)], int(draw.integers(20, 64)))
+            run = pick(alphabets[draw.integers(4)], int(draw.integers(20, 64) if i % 8 > 1 else draw.integers(64, 200)))
         else:
             lead = [" ", " www.", " ("][draw.integers(3)]
             run = [f"{words(5)}-{draw.integers(9999)}", f"{words(4)}/{words(4)}/{draw.integers(99)}",
@@ -135,7 +164,8 @@ def generated_credentials(count: int, seed: int = 9) -> tuple[np.ndarray, np.nda
                    "-".join(str(x) for x in draw.integers(100, 9999, 5)), pick(string.digits, 16)][draw.integers(6)]
         text = f"{before}{lead}{run} {words(3)} {words(4)}. {words(6)} {words(6)}"
         data = np.frombuffer(text.encode(), np.uint8)
-        windows.append(_windows(data, np.array([len(before) + len(lead)]))[0])
+        begin = np.array([len(before) + len(lead)])
+        windows.append(draw.choice(_windows(data, _cover(begin, begin + len(run))[0])))
         labels.append(i % 2)
     return np.array(windows), np.array(labels, np.float32)
 
@@ -178,8 +208,10 @@ def fit_network(docs: DataFrame, fit_rows: int = FIT_ROWS) -> CharacterNetwork:
             for _, data, starts, ends, _ in _candidates(batch.column("text")):
                 covered = [s for s in pattern_spans(data.tobytes().decode())] if len(starts) else []
                 a, b = _characters(data, starts), _characters(data, ends)
-                windows += [w.tobytes() for w in _windows(data, starts)]
-                labels += [any(s < y and x < e for _, s, e in covered) for x, y in zip(a, b, strict=True)]
+                secret = np.array([any(s < y and x < e for _, s, e in covered) for x, y in zip(a, b, strict=True)], bool)
+                places, owner = _cover(starts, ends)
+                windows += [w.tobytes() for w in _windows(data, places)]
+                labels += secret[owner].tolist()
             yield pa.RecordBatch.from_pydict(
                 {"seen": pa.array(windows, pa.binary()), "label": pa.array(map(int, labels), pa.int32())}
             )
@@ -200,14 +232,20 @@ def fit_network(docs: DataFrame, fit_rows: int = FIT_ROWS) -> CharacterNetwork:
 
 def text_spans(texts: pa.Array, network: CharacterNetwork) -> Iterator[tuple[int, list[tuple[str, int, int]]]]:
     """(row, spans) of the texts with a finding; network spans never overlap pattern spans."""
-    waiting, windows = [], []
+    waiting, windows, owners, count = [], [], [], 0
     for row, data, starts, ends, may_match in _candidates(texts):
         fixed = pattern_spans(data.tobytes().decode()) if may_match else []
         a, b = _characters(data, starts).tolist(), _characters(data, ends).tolist()
         free = [i for i in range(len(a)) if not any(s < b[i] and a[i] < e for _, s, e in fixed)]
-        windows.append(_windows(data, starts[free]))
+        places, owner = _cover(starts[free], ends[free])
+        windows.append(_windows(data, places))
+        owners.append(owner + count)
+        count += len(free)
         waiting.append((row, fixed, [("model", a[i], b[i]) for i in free]))
-    likely = network.score(np.concatenate(windows)) >= network.threshold if windows else []
+    likely = np.zeros(count, bool)
+    if count:
+        # A candidate counts by its most suspicious window.
+        np.logical_or.at(likely, np.concatenate(owners), network.score(np.concatenate(windows)) >= network.threshold)
     place = 0
     for row, fixed, more in waiting:
         spans = fixed + [s for s, good in zip(more, likely[place : place + len(more)], strict=True) if good]
@@ -236,7 +274,7 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork) -> DataFrame:
 
 
 def redact(docs: DataFrame, network: CharacterNetwork, mark: str = "[secret]") -> DataFrame:
-    """``docs`` (any columns, among them text) with every finding replaced by ``mark``."""
+    """``docs`` (any columns, among them text) with every finding replaced by ``mark``; NULL texts stay NULL."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     @F.pandas_udf("string")

@@ -29,12 +29,13 @@ from dinerlens.llm.words import ALPHANUMERIC, Words, find_words, text_slices
 FIT_ROWS = 20_000
 # Word beginnings (bytes) that can be insults; 0 is the whole word.
 FORMS = (0, 4, 5, 6, 8)
-# Contexts an insult needs in toxic documents, its least log ratio, and the lexicon's size.
-MIN_CONTEXTS, MIN_LOG_RATIO, MAX_LEXICON = 5, 2.5, 50_000
+# Contexts an insult needs in toxic documents, and its least log ratio.
+MIN_CONTEXTS, MIN_LOG_RATIO = 5, 2.5
 
 # Closed word classes in English, German, French and Spanish.
 TARGETS = "you your youre he she they them these those people du dich dir ihr euch sie er ihnen tu te toi vous il elle ils elles usted ustedes ella ellos vosotros"
-NEGATIONS = "not no never isnt arent wasnt dont nicht kein keine nie pas jamais aucun nunca jamás ni"
+# "n't" is recognised at the apostrophe; a typographic one is part of the word.
+NEGATIONS = "not no never cannot isnt arent wasnt dont isn’t aren’t wasn’t weren’t don’t doesn’t didn’t can’t won’t nicht kein keine nie pas jamais aucun nunca jamás ni"
 REPORTS = "said says say called calls wrote quoted claimed sagte sagt nannte dit disait appelé dijo dice llamó"
 THREATS = "kill hurt destroy beat shoot stab burn töten schlagen tuer frapper brûler matar golpear quemar"
 
@@ -102,6 +103,9 @@ def _hashes(text: str) -> np.ndarray:
     return find_words(data, np.array([0, len(data)]), ALPHANUMERIC).hash
 
 
+_NOT_ENDING = _hashes("t")[0]
+
+
 def _forms(words: Words) -> Iterator[tuple[int, np.ndarray]]:
     for length in FORMS:
         yield length, words.prefix_hash(length) if length else words.hash
@@ -138,6 +142,10 @@ class Grammar:
             place = np.minimum(np.searchsorted(self.known, words.hash), len(self.known) - 1)
             symbols = np.where(self.known[place] == words.hash, self.symbols[place], ord(OTHER)).astype(np.uint8)
             symbols[value > 0] = ord(INSULT)
+            ending = (words.hash == _NOT_ENDING) & (words.start > 1)
+            ending[ending] = (data[words.start[ending] - 1] == ord("'")) & ((data[words.start[ending] - 2] | 32) == ord("n"))
+            symbols[ending] = ord(NEGATION)
+            value[ending] = 0
             value[symbols == ord(THREAT)] = 1.0
             ends = np.concatenate([[0], np.cumsum(_CLAUSE_ENDS[data])])
             clause = ends[words.start] + words.doc
@@ -189,8 +197,8 @@ def _learn_lexicon(rows: DataFrame) -> pd.DataFrame:
     toxic = rows.where("label = 1").select("text").mapInArrow(toxic_forms, "form long, hash long, context long")
     toxic = toxic.groupBy("form", "hash", "context").count().groupBy("form", "hash")
     toxic = toxic.agg(F.count("*").alias("contexts"), F.sum("count").alias("uses"))
-    frequent = toxic.where(F.col("contexts") >= MIN_CONTEXTS)
-    found = frequent.orderBy(F.desc("contexts"), "form", "hash").limit(MAX_LEXICON).toArrow().to_pandas()
+    # The labelled sample bounds their number.
+    found = toxic.where(F.col("contexts") >= MIN_CONTEXTS).toArrow().to_pandas()
     wanted = rows.sparkSession.sparkContext.broadcast(
         {f: np.sort(found.loc[found["form"] == f, "hash"].to_numpy(np.int64).view(np.uint64)) for f in FORMS}
     )
@@ -232,7 +240,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fit_rows: i
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
-    """``docs`` (any columns, among them text) with toxicity from 0 to 1 added."""
+    """``docs`` (any columns, among them text) with toxicity from 0 to 1 added.
+
+    NULL and empty texts match no clause and have the score of such a text. A column of that name is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(grammar)
 
     @F.pandas_udf("double")

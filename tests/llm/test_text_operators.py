@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +106,34 @@ def test_benchmark_passages_are_found_and_clean_texts_are_not(spark):
     assert frame(spark, rows).count() - decontaminate.drop_contaminated(frame(spark, rows), benchmark).count() == 12
 
 
+def test_changed_passages_are_found_as_by_brute_force(spark, monkeypatch):
+    """Every passage of similarity 0.8 or more is found, whatever the number of passes over the items."""
+    items = {i: prose(700 + i, 30 + i % 9) for i in range(40)}
+    items[40] = items[3][:20] + prose(800, 12)
+    rows, expected = [], set()
+    shingles = lambda words: Counter(zip(*(words[k:] for k in range(5)), strict=False))
+    held = Counter(s for words in items.values() for s in set(shingles(words)))
+    weigh = lambda bag: sum(n * np.log1p(len(items) / max(1, held[s])) for s, n in bag.items())
+    for i, words in items.items():
+        for place in (0, 2, len(words) // 2, len(words) - 1):
+            changed = [*words[:place], "another", *words[place + 1 :]]
+            doc_id = i * 100 + place
+            rows.append((doc_id, " ".join([*prose(900 + i, 15), *changed, *prose(950 + i, 15)])))
+            for j, other in items.items():
+                text, size = rows[-1][1].split(), len(other)
+                bags = [shingles(text[k : k + size]) for k in range(len(text) - size + 1)]
+                if any(weigh(b & shingles(other)) >= 0.8 * weigh(b | shingles(other)) for b in bags):
+                    expected.add((doc_id, j))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    assert len(expected) > 60
+    for size in (4000, 15):
+        monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", size)
+        found = decontaminate.find_passages(frame(spark, rows), benchmark).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == expected
+    unnamed = frame(spark, [(None, text) for _, text in rows])
+    assert decontaminate.drop_contaminated(unnamed, benchmark).count() == len(rows) - len({d for d, _ in expected})
+
+
 def test_token_ids_equal_merging_and_decode(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.WORD_TOKENIZER)
     from tokenizers import Tokenizer
@@ -155,6 +185,25 @@ def test_secrets_are_found_and_hidden(spark):
     assert ((network.score(windows) >= network.threshold) == labels).mean() > 0.9
 
 
+def test_credential_scores_are_probabilities_and_keep_the_recall():
+    network = secrets.CharacterNetwork()
+    network.fit(*secrets.generated_credentials(4000))
+    windows, labels = secrets.generated_credentials(4000, seed=77)
+    scores = network.score(windows)
+    assert (scores[labels == 1] >= network.threshold).mean() > 0.97
+    assert abs(scores.mean() - labels.mean()) < 0.02
+
+
+def test_windows_cover_long_candidates():
+    starts, ends = np.array([5, 100, 300]), np.array([25, 148, 1000])
+    places, owner = secrets._cover(starts, ends)
+    for i, (start, end) in enumerate(zip(starts, ends, strict=True)):
+        own = places[owner == i]
+        read = {c for p in own for c in range(p - secrets.BEFORE, p - secrets.BEFORE + secrets.WIDTH)}
+        assert own[0] == start and read >= set(range(start, end))
+    assert (np.bincount(owner) == [1, 1, 22]).all()
+
+
 def test_quality_and_toxicity_learn_planted_labels(spark):
     # Made up: shouted texts are poor, and texts that call people "zorgel..." are toxic.
     rows, labels = odd_rows(), []
@@ -183,6 +232,15 @@ def test_clauses_weigh_insults_by_context():
     assert weigh("..I") > weigh("N.I")
 
 
+def test_contractions_deny_insults_and_threats():
+    # Made up: "zorgel" stands for an insult.
+    lexicon = pd.DataFrame({"form": [0], "hash": toxicity._hashes("zorgel").view(np.int64), "weight": [1.0]})
+    weight = lambda text: np.expm1(toxicity.Grammar(lexicon).measure(pa.array([text]))[0, 0])
+    for said, denied in (("you are a zorgel", "you aren't a zorgel"), ("you are a zorgel", "you aren’t a zorgel"),
+                         ("you kill time", "you don't kill time")):
+        assert weight(said) > 2 * weight(denied) > 0
+
+
 def test_shards_follow_weights_and_move_only_into_the_new_one(spark):
     docs = spark.range(6000).withColumnRenamed("id", "doc_id")
     tree = Tree((((1.0, 3.0), (2.0,)), ((2.0,),)))
