@@ -118,10 +118,12 @@ class Items:
     def places(self, grams: np.ndarray, least: float) -> list[tuple[int, int, int, float, int]]:
         """(item, first word, words, similarity, bits apart) of the item passages in one text."""
         hits = np.flatnonzero(self.flags[(grams % np.uint64(_FLAGS)).astype(np.int64)])
-        hits = hits[np.isin(grams[hits], self.known)]
+        if len(hits):
+            place = np.minimum(np.searchsorted(self.known, grams[hits]), len(self.known) - 1)
+            hits = hits[self.known[place] == grams[hits]]
         best: dict[int, tuple] = {}
         found = []
-        for item, start, apart in self._close_windows(grams, hits):
+        for item, start, apart in self._close_windows(grams, hits, least):
             span = len(self.grams[item])
             if item in best and start >= best[item][1] + span:
                 found.append(best.pop(item))
@@ -130,8 +132,12 @@ class Items:
                 best[item] = (item, start, span + self.words - 1, score, apart)
         return sorted([*found, *best.values()])
 
-    def _close_windows(self, grams: np.ndarray, hits: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(item, start, bits apart) of the windows near an item; starts of one item ascend."""
+    def _close_windows(self, grams: np.ndarray, hits: np.ndarray, least: float) -> Iterator[tuple[int, int, int]]:
+        """(item, start, bits apart) of the windows near an item; starts of one item ascend.
+
+        A window and an item share known shingles only, so a window with less than ``least`` of
+        its weight in these is similar to no item and needs no fingerprint.
+        """
         longest, done = max(self.blocks, default=0), 0
         while len(hits := hits[np.searchsorted(hits, done) :]):
             low = max(done, int(hits[0]) - longest + 1)
@@ -139,19 +145,27 @@ class Items:
             done = min(low + WINDOWS_AT_ONCE, int(hits[gaps[0] if len(gaps) else -1]) + 1)
             size = done - low
             region = grams[low : done + longest]
+            weights = self.weights.of(region).astype(np.float64)
+            total, known = np.zeros((2, len(region) + 1))
+            np.cumsum(weights, out=total[1:])
+            near = hits[: np.searchsorted(hits, low + len(region))] - low
+            known[near + 1] = weights[near]
+            np.cumsum(known, out=known)
+            # A text shorter than the item is one window.
+            starts = {span: np.arange(min(size, max(low == 0, len(grams) - span + 1 - low))) for span in self.blocks}
+            for span, every in starts.items():
+                end = np.minimum(every + span, len(region))
+                held = known[end] - known[every]
+                starts[span] = every[(held > 0) & (held >= least * (total[end] - total[every]) - 1e-6)]
+            if not any(map(len, starts.values())):
+                continue
             sums = np.zeros((len(region) + 1, BITS))
-            np.cumsum(_bit_signs(region) * self.weights.of(region)[:, None], axis=0, out=sums[1:])
-            near = hits[: np.searchsorted(hits, done + longest)]
-            for span in self.blocks:
-                # Windows that hold a hit; a text shorter than the item is one window.
-                last = max(0, len(grams) - span)
-                edges = np.zeros(size + 1, np.int64)
-                np.add.at(edges, np.clip(np.minimum(near - span + 1, last) - low, 0, size), 1)
-                np.add.at(edges, np.clip(np.minimum(near, last) + 1 - low, 0, size), -1)
-                starts = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
-                marks = fingerprints(sums[np.minimum(starts + span, len(region))] - sums[starts])
-                window, item, apart = self.retrieve(span, marks)
-                yield from zip(item.tolist(), (starts[window] + low).tolist(), apart.tolist(), strict=True)
+            np.cumsum(_bit_signs(region) * weights[:, None], axis=0, out=sums[1:])
+            for span, some in starts.items():
+                if len(some):
+                    marks = fingerprints(sums[np.minimum(some + span, len(region))] - sums[some])
+                    window, item, apart = self.retrieve(span, marks)
+                    yield from zip(item.tolist(), (some[window] + low).tolist(), apart.tolist(), strict=True)
 
     def search(self, texts: pa.Array, least: float) -> Iterator[tuple]:
         """(row, item id, first word, words, similarity, bits apart) of the passages in lower-case texts."""
