@@ -179,14 +179,16 @@ def round_weights(
     sign = F.when(F.col(label) > 0.5, F.lit(1.0)).otherwise(F.lit(-1.0))
     counts = {r[0]: r[1] for r in train.groupBy(sign).count().collect()}
     smaller = min(counts, key=lambda k: (counts[k], k)) if counts and cost_factor is not None else None
-    # Sums of costs so far stay small numbers, so the weights of all rounds fit one pass.
-    costs, logs = F.lit(0.0), [F.lit(0.0)]
-    for stump in stumps:
-        costs = costs + F.lit(stump.alpha) * _cost(stump, features, sign, smaller, cost_factor or 1.0)
-        logs.append(costs)
-    rows = train.select(key, *(F.exp(x).alias(f"w{i}") for i, x in enumerate(logs)))
-    totals = rows.agg(*(F.sum(f"w{i}") for i in range(len(logs)))).first()
-    return rows.select(key, F.array(*(F.col(f"w{i}") / F.lit(t or 1.0) for i, t in enumerate(totals))).alias("weights"))
+    costs = F.array(*(F.lit(s.alpha) * _cost(s, features, sign, smaller, cost_factor or 1.0) for s in stumps))
+    # One running sum over the rounds: a column for each round would repeat the terms of all rounds before it.
+    logs = F.aggregate(
+        costs.cast("array<double>"), F.array(F.lit(0.0)),
+        lambda done, cost: F.concat(done, F.array(F.element_at(done, -1) + cost)),
+    )
+    rows = train.select(key, F.transform(logs, F.exp).alias("weights"))
+    sums = rows.select(F.posexplode("weights").alias("i", "w")).groupBy("i").agg(F.sum("w").alias("total")).collect()
+    totals = F.array(*(F.lit(t or 1.0) for _, t in sorted(map(tuple, sums))))
+    return rows.select(key, F.zip_with("weights", totals, lambda w, total: w / total).alias("weights"))
 
 
 def boosted_votes(df: DataFrame, stumps: list[Stump], features: list[str]) -> DataFrame:

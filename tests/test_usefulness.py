@@ -71,6 +71,20 @@ def test_round_weights_follow_the_cost_rule(spark):
     assert [found[i][1] for i in (1, 2, 3, 4)] == pytest.approx([1 / 2, 1 / 6, 1 / 6, 1 / 6], abs=1e-6)
 
 
+def test_weights_of_many_rounds_are_found_in_one_pass(spark):
+    train = spark.createDataFrame([(i, float(i % 10), float(i % 3 == 0)) for i in range(60)], "id int, x double, label double")
+    stumps = [boosting.Stump(i, 0, float(i % 9), 1, 0.01 * (i % 5), 0.4) for i in range(50)]
+    found = {r.id: r.weights for r in boosting.round_weights(train, stumps, ["x"], "id", cost_factor=2.0).collect()}
+    logs = {i: [0.0] for i in range(60)}
+    for i, total in logs.items():
+        for s in stumps:
+            right = (i % 10 > s.threshold) == (i % 3 == 0)
+            total.append(total[-1] + s.alpha * (0 if right else 2 if i % 3 == 0 else 1))
+    for place in (0, 1, 25, 50):
+        whole = sum(math.exp(total[place]) for total in logs.values())
+        assert [found[i][place] for i in logs] == pytest.approx([math.exp(total[place]) / whole for total in logs.values()])
+
+
 def test_boosting_stores_the_weights_of_each_round(spark, sf0001):
     frame, stumps = model_jobs._boosted(spark, sf0001, 2.0, rounds=2)
     root = f"{storage.shared_root(spark)}/boosting"
