@@ -1,20 +1,23 @@
 """Boosted decision stumps (AdaBoost and its cost-sensitive form) on Spark.
 
-Each round is one grouped aggregate: rows are exploded into (feature, bin, label)
-with their current weight and summed, giving a table of features x bins x 2 cells
-from which the best stump (feature, threshold, direction) is chosen on the driver.
-Row weights are never stored between rounds: they are a closed-form expression of
-the stumps so far (``w0 * exp(sum of alpha * cost)``), and the training table is
-checkpointed to the shared folder every few rounds. Round parameters are written
-as they are found, so a stopped run resumes from the last finished round.
+Every training row is stored once as the bins of its features. Each round is one pass over
+these: a task sums the current weights of its rows by (feature, bin, label), and the sums of
+all tasks give a table of features x bins x 2 cells from which the best stump (feature,
+threshold, direction) is chosen on the driver. Row weights follow from the stumps so far
+(``w0 * exp(sum of alpha * cost)``); they are checkpointed with the bins to the shared folder
+every few rounds. Round parameters are written as they are found, so a stopped run resumes
+from the last finished round.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +62,77 @@ def weight_expr(stumps: list[Stump], features: list[str], label_sign: Column, mi
     return F.exp(total)
 
 
+def _binned(rows: DataFrame, features: list[str], thresholds: list[list[float]]) -> DataFrame:
+    """_bins, the number of cut points below each feature's value, with _y and _w0."""
+    cuts = [np.array(c, np.float64) for c in thresholds]
+
+    def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Missing numbers lie above every cut point.
+            values = [np.searchsorted(c, batch.column(j).to_numpy(zero_copy_only=False)) for j, c in enumerate(cuts)]
+            flat = pa.array(np.stack(values, axis=1).astype(np.int16).ravel())
+            places = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * len(cuts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(places, flat), batch.column(len(cuts)), batch.column(len(cuts) + 1)],
+                names=["_bins", "_y", "_w0"],
+            )
+
+    numbers = [F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(features)]
+    return rows.select(*numbers, "_y", "_w0").mapInArrow(bins, "_bins array<smallint>, _y double, _w0 double")
+
+
+def _row_weights(
+    bins: np.ndarray, y: np.ndarray, start: np.ndarray, stumps: list[tuple[Stump, int]], minority_sign: float | None,
+    cost_factor: float,
+) -> np.ndarray:
+    """``start`` times exp(sum of alpha * cost); each stump comes with the number of its cut point."""
+    total = np.zeros(len(y))
+    for stump, cut in stumps:
+        right = ((bins[:, stump.feature] > cut) == (stump.direction == 1)) == (y > 0)
+        if minority_sign is None:
+            total += np.where(right, -stump.alpha, stump.alpha)
+        else:
+            total += stump.alpha * np.where(right, 0.0, np.where(y == minority_sign, cost_factor, 1.0))
+    return start * np.exp(total)
+
+
+def _weight_sums(base: DataFrame, sizes: list[int], rule: tuple) -> DataFrame:
+    """Current weights summed by feature j, bin b and label _y; ``rule`` ends the arguments of ``_row_weights``."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = [np.zeros(2 * size) for size in sizes]
+        for batch in filter(len, batches):
+            bins, y, start = _arrays(batch)
+            weights = _row_weights(bins, y, start, *rule)
+            for j, cell in enumerate(cells):
+                cell += np.bincount(2 * bins[:, j].astype(np.int64) + (y > 0), weights, len(cell))
+        for j, cell in enumerate(cells):
+            held = np.flatnonzero(cell)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(held), j, np.int32)), pa.array((held // 2).astype(np.int32)),
+                 pa.array(2.0 * (held % 2) - 1), pa.array(cell[held])],
+                names=["j", "b", "_y", "w"],
+            )
+
+    return base.mapInArrow(sums, "j int, b int, _y double, w double").groupBy("j", "b", "_y").agg(F.sum("w").alias("w"))
+
+
+def _reweighted(base: DataFrame, rule: tuple) -> DataFrame:
+    """``base`` with the current weights as _w0."""
+
+    def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            weights = pa.array(_row_weights(*_arrays(batch), *rule))
+            yield pa.RecordBatch.from_arrays([batch.column("_bins"), batch.column("_y"), weights], names=["_bins", "_y", "_w0"])
+
+    return base.mapInArrow(change, base.schema)
+
+
+def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    bins = batch.column("_bins").flatten().to_numpy().reshape(len(batch), -1)
+    return bins, batch.column("_y").to_numpy(), batch.column("_w0").to_numpy()
+
+
 def _best_stump(hist: list, thresholds: list[list[float]], total_pos: float, total_neg: float, rnd: int):
     """Choose feature, cut and direction with the least weighted error."""
     best = None
@@ -118,32 +192,21 @@ def boost(
         counts = {r[0]: r[1] for r in data.groupBy("_y").count().collect()}
         minority_sign = min(counts, key=lambda k: (counts[k], k)) if counts else 1.0
     cost = cost_factor or 1.0
-    bucket_cols = []
-    for j, cuts in enumerate(thresholds):
-        b = F.lit(0)
-        for c in cuts:
-            b = b + (F.col(features[j]) > F.lit(c)).cast("int")
-        bucket_cols.append(b)
-    exploded_bins = F.array(*[F.struct(F.lit(j).alias("j"), bucket_cols[j].alias("b")) for j in range(len(features))])
-
-    def reweighted(frame: DataFrame, since: list[Stump]) -> Column:
-        return F.col("_w0") * weight_expr(since, features, F.col("_y"), minority_sign, cost)
-
-    ck = 0
-    base = data.withColumn("_w0", F.lit(1.0))
+    # Rounds of a stopped run may have other cut points, so their weights come from the values themselves.
+    taken = weight_expr(stumps, features, F.col("_y"), minority_sign, cost)
+    base = _binned(data.withColumn("_w0", taken), features, thresholds)
     if checkpoint_every:
         base = storage.checkpoint_table(base)
+    ck = len(stumps)
     while len(stumps) < rounds:
         rnd = len(stumps)
+        rule = ([(s, thresholds[s.feature].index(s.threshold)) for s in stumps[ck:]], minority_sign, cost)
         if checkpoint_every and rnd - ck >= checkpoint_every:
-            moved = base.withColumn("_w0", reweighted(base, stumps[ck:]))
+            moved = _reweighted(base, rule)
             total = moved.agg(F.sum("_w0")).first()[0] or 1.0
             base = storage.checkpoint_table(moved.withColumn("_w0", F.col("_w0") / F.lit(total)))
-            ck = rnd
-        data_w = base.withColumn("_w", reweighted(base, stumps[ck:]))
-        hist_df = data_w.select(F.explode(exploded_bins).alias("s"), "_y", "_w").groupBy("s.j", "s.b", "_y").agg(
-            F.sum("_w").alias("w")
-        )
+            ck, rule = rnd, ([], minority_sign, cost)
+        hist_df = _weight_sums(base, [len(cuts) + 1 for cuts in thresholds], rule)
         hist = [(r["j"], r["b"], r["_y"], r["w"]) for r in hist_df.collect()]
         n_feat = max(len(features), 1)
         tot_pos = sum(h[3] for h in hist if h[2] > 0) / n_feat

@@ -71,6 +71,22 @@ def test_round_weights_follow_the_cost_rule(spark):
     assert [found[i][1] for i in (1, 2, 3, 4)] == pytest.approx([1 / 2, 1 / 6, 1 / 6, 1 / 6], abs=1e-6)
 
 
+def test_a_boosting_round_sums_weights_by_bin_in_its_tasks(spark):
+    rows = spark.createDataFrame([(float(i % 4), float(i % 3), 1.0 if i % 2 else -1.0, 1.0) for i in range(120)],
+                                 "x double, z double, _y double, _w0 double").repartition(3)
+    base = boosting._binned(rows, ["x", "z"], [[0.0, 1.0, 2.0], [0.0, 1.0]])
+    assert base.count() == 120
+    missed = boosting.Stump(0, 0, 1.0, 1, 0.5, 0.25)
+    found = {(r.j, r.b, r._y): r.w for r in boosting._weight_sums(base, [4, 3], ([(missed, 1)], 1.0, 2.0)).collect()}
+    wanted: dict = {}
+    for i in range(120):
+        right = (i % 4 > 1) == (i % 2 == 1)
+        weight = math.exp(0.5 * (0 if right else 2 if i % 2 else 1))
+        for cell in ((0, i % 4, 1.0 if i % 2 else -1.0), (1, i % 3, 1.0 if i % 2 else -1.0)):
+            wanted[cell] = wanted.get(cell, 0) + weight
+    assert found == pytest.approx(wanted)
+
+
 def test_weights_of_many_rounds_are_found_in_one_pass(spark):
     train = spark.createDataFrame([(i, float(i % 10), float(i % 3 == 0)) for i in range(60)], "id int, x double, label double")
     stumps = [boosting.Stump(i, 0, float(i % 9), 1, 0.01 * (i % 5), 0.4) for i in range(50)]
