@@ -1,6 +1,7 @@
 """File round trips, damaged lines, staging refusals, images and exact neighbours."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +98,18 @@ def test_smote_counts_and_segments(spark):
     assert counts == {"a": 20, "b": 20}
     synth = [r.f for r in out.filter(F.col("synthetic")).collect()]
     assert all(abs(f[1] - 5.0) < 1e-9 and 0.0 <= f[0] <= 5.0 for f in synth)
+
+
+def test_a_batch_of_images_is_passed_on_in_small_parts(spark):
+    files_read = pd.DataFrame({"path": [f"p{i}" for i in range(40)], "content": [IM.encode_bmp(np.zeros((2, 2, 3), np.uint8))] * 40})
+    parts = list(IM._decoded(iter([files_read]), lambda rgb, row: {"width": rgb.shape[1]}, {"width": "width int"}, ["path"]))
+    assert [len(p) for p in parts] == [16, 16, 8]
+    assert [path for p in parts for path in p["path"]] == files_read["path"].tolist()
+
+
+def test_activation_maps_read_one_row_per_image(spark):
+    # Channel weights of the first image are 1 and -1; the second is flat.
+    rows = [("a", [1.0, 0.0, 3.0, 1.0, 0.0, 5.0], [1.0, -2.0, 1.0, 0.0, 1.0, -1.0]), ("b", [2.0, 2.0], [1.0, 1.0])]
+    images = spark.createDataFrame(rows, "image_id string, activations array<float>, gradients array<double>")
+    found = {(r.image_id, r.cell): r.value for r in IM.activation_maps(images, channels=2).collect()}
+    assert found == {("a", 0): 0.5, ("a", 1): 1.0, ("a", 2): 0.0, ("b", 0): 0.0}
