@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from dinerlens.operators import search as S
+from dinerlens.plans import search_jobs
 
 
 def _docs(spark, rows):
@@ -121,3 +122,15 @@ def test_cosine_grid_is_whole_for_any_block_size(spark, sf0001):
     rows = lambda **sizes: {(r.query_id, r.item_id, r.slot, round(r.score, 9)) for r in
                             search_jobs.cosine_score(spark, sf0001, **sizes).collect()}
     assert rows() == rows(vectors_per_block=7, queries_per_block=1) != set()
+
+
+def test_cuisine_pairs_are_not_shuffled_to_drop_repeats(spark, tmp_path):
+    spark.createDataFrame([(1, "Latin American"), (2, "None"), (3, "thai"), (1, "Latin American")], "query_id long, cuisine string").write.parquet(
+        f"{tmp_path}/search_query.parquet")
+    places = [("a", "American (New), Latin American"), ("b", "Americana, Thai"), ("c", None), ("a", "American (New), Latin American")]
+    spark.createDataFrame(places, "business_id string, categories string").write.parquet(f"{tmp_path}/business.parquet")
+    pairs = search_jobs.filter_cuisine_match(spark, str(tmp_path))
+    assert sorted(map(tuple, pairs.collect())) == [(1, "a"), (3, "b")]
+    # Nothing is grouped or dealt out again once the pairs are made.
+    above_join = pairs._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "Aggregate" not in above_join
