@@ -2,11 +2,14 @@
 
 import json
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from dinerlens.operators import boosting
+from dinerlens.operators import boosting, models
 from dinerlens.plans import feature_jobs, model_jobs, search_jobs
 from dinerlens.sources import storage
 
@@ -70,3 +73,17 @@ def test_every_review_is_explained(spark, sf0001):
     reviews = spark.read.parquet(f"{sf0001}/review.parquet").select("review_id").distinct().count()
     assert found["review_id"].nunique() == reviews and (found.groupby("review_id").size() == 10).all()
     assert found["text"].notna().any() and found["weight"].notna().all()
+
+
+def test_parts_of_a_forest_equal_smaller_forests(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    rows = [(Vectors.dense(x), float(x[0] + x[1] * x[2] + rng.normal(0, 0.3) > 0.7)) for x in rng.random((600, 4))]
+    table = spark.createDataFrame(rows, ["features", "label"]).persist()
+    # Without draws of rows and features, a tree depends on its depth only.
+    fit = lambda depth: RandomForestClassifier(numTrees=1, maxDepth=depth, bootstrap=False, featureSubsetStrategy="all").fit(table)
+    whole = fit(6)
+    whole.write().save(f"{tmp_path}/forest")
+    found = models.smaller_forests(whole, f"{tmp_path}/forest", table, (1,), (1, 3, 6))
+    for depth in (1, 3, 6):
+        expected = fit(depth).transform(table).groupBy("label", "prediction").count().collect()
+        assert sorted(found[1, depth]) == sorted(map(tuple, expected))
