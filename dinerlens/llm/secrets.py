@@ -2,14 +2,15 @@
 
 Every run of credential characters that is long enough and has a digit is a candidate. A
 small convolutional network reads its characters with those around it, a long candidate in
-overlapping windows. It is trained on findings of the patterns in the documents themselves and
-on generated credentials. A fifth of these is held back: on it the scores are calibrated to
-probabilities, and the threshold is set, the highest that still finds ``RECALL`` of the
-credentials.
+overlapping windows. It is trained on all candidates of the documents themselves, labelled by
+the patterns, and on generated credentials. A fifth of these is held back: on it the scores are
+calibrated to probabilities, and the threshold is set, the highest that still finds ``RECALL`` of
+the credentials.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections.abc import Iterator
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from dinerlens.llm.tables import read_table
 from dinerlens.llm.words import find_words, text_slices
 
-# Candidates the network is trained on, at most; half of them are generated.
+# Candidates that one task learns from in a round; half of them are generated.
 FIT_ROWS = 8000
+ROUNDS = 6
 RECALL = 0.98
 MIN_CANDIDATE = 16
 # Characters the network reads: some before the candidate, then it and what follows.
@@ -77,8 +79,24 @@ class CharacterNetwork:
             draw.normal(0, 0.3, FILTERS).astype(np.float32),
             np.zeros(1, np.float32),
         ]
+        # Running means of the gradients and of their squares, and the number of steps so far.
+        self.first, self.second = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
+        self.step = np.zeros(1, np.float32)
         self.scale, self.shift, self.threshold = 1.0, 0.0, 1.0
 
+    def state(self) -> np.ndarray:
+        """All that training changes, as one vector."""
+        return np.concatenate([part.ravel() for part in self._parts()])
+
+    def restore(self, state: np.ndarray) -> None:
+        place = 0
+        for part in self._parts():
+            part[...] = state[place : place + part.size].reshape(part.shape)
+            place += part.size
+
+    def _parts(self) -> list[np.ndarray]:
+        return [*self.weights, *self.first, *self.second, self.step]
+
     def _forward(self, windows: np.ndarray) -> tuple:
         vectors, filters, shift, output, base = self.weights
         places = np.arange(WIDTH - KERNEL + 1)[:, None] + np.arange(KERNEL)
@@ -88,47 +106,56 @@ class CharacterNetwork:
         top = np.maximum(np.take_along_axis(felt, best[:, None], 1)[:, 0], 0)
         return near, best, top, 1 / (1 + np.exp(-np.clip(top @ output + base, -30, 30)))
 
-    def _log_odds(self, windows: np.ndarray) -> np.ndarray:
+    def log_odds(self, windows: np.ndarray) -> np.ndarray:
         parts = [self._forward(windows[i : i + 512])[2] @ self.weights[3] + self.weights[4]
                  for i in range(0, len(windows), 512)]
         return np.concatenate([np.zeros(0), *parts])
 
     def score(self, windows: np.ndarray) -> np.ndarray:
         """Calibrated probability that each window shows a credential."""
-        return 1 / (1 + np.exp(-np.clip(self.scale * self._log_odds(windows) + self.shift, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.scale * self.log_odds(windows) + self.shift, -30, 30)))
 
-    def _calibrate(self, windows: np.ndarray, labels: np.ndarray) -> None:
-        """Fit scale and shift of the log odds to held-back labels, by Newton's steps."""
-        x = np.column_stack([self._log_odds(windows), np.ones(len(windows))])
+    def calibrate(self, odds: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> None:
+        """Fit scale and shift of the log odds to held-back labels, by Newton's steps, and set the threshold.
+
+        Each pair of log odds and label stands for ``counts`` rows.
+        """
+        x = np.column_stack([odds, np.ones(len(odds))])
         w, start = np.array([1.0, 0.0]), np.array([1.0, 0.0])
         for _ in range(30):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2), x.T @ (labels - p) - (w - start))
+            w += np.linalg.solve((x * (counts * p * (1 - p))[:, None]).T @ x + np.eye(2),
+                                 x.T @ (counts * (labels - p)) - (w - start))
         # A model that ranks held-back rows the wrong way round is left as it is.
         self.scale, self.shift = w.tolist() if w[0] > 0 else (1.0, 0.0)
-
-    def fit(self, windows: np.ndarray, labels: np.ndarray, rounds: int = 6, seed: int = 8) -> None:
-        """Adam on the log loss; a fifth of the rows calibrates the scores and sets the threshold."""
-        draw = np.random.default_rng(seed)
-        order = draw.permutation(len(labels))
+        order = np.argsort(odds)
+        order = order[labels[order] == 1]
+        if len(order):
+            reached = np.cumsum(counts[order])
+            # One standard error below the allowed misses, so that new credentials are found as often.
+            missed = (1 - RECALL) * reached[-1]
+            last = odds[order[np.searchsorted(reached, max(0, int(missed - np.sqrt(missed * RECALL))), "right")]]
+            self.threshold = float(1 / (1 + np.exp(-np.clip(self.scale * last + self.shift, -30, 30))))
+
+    def learn(self, windows: np.ndarray, labels: np.ndarray, seed: int) -> None:
+        """One pass of Adam on the log loss, in an order drawn from ``seed``."""
+        order = np.random.default_rng(seed).permutation(len(labels))
+        for i in range(0, len(order), 64):
+            rows = order[i : i + 64]
+            self.step += 1
+            for w, g, m, v in zip(self.weights, self._gradients(windows[rows], labels[rows]), self.first, self.second,
+                                  strict=True):
+                m += 0.1 * (g - m)
+                v += 0.001 * (g * g - v)
+                w -= 0.004 * (m / (1 - 0.9**self.step)) / (np.sqrt(v / (1 - 0.999**self.step)) + 1e-8)
+
+    def fit(self, windows: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS, seed: int = 8) -> None:
+        """Learn from rows in memory; a fifth of them calibrates the scores and sets the threshold."""
+        order = np.random.default_rng(seed).permutation(len(labels))
         held, order = order[: len(order) // 5], order[len(order) // 5 :]
-        first, second = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
-        step = 0
-        for _ in range(rounds):
-            draw.shuffle(order)
-            for i in range(0, len(order), 64):
-                rows = order[i : i + 64]
-                step += 1
-                for w, g, m, v in zip(self.weights, self._gradients(windows[rows], labels[rows]), first, second,
-                                      strict=True):
-                    m += 0.1 * (g - m)
-                    v += 0.001 * (g * g - v)
-                    w -= 0.004 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-        self._calibrate(windows[held], labels[held])
-        scores = np.sort(self.score(windows[held][labels[held] == 1]))
-        # One standard error below the allowed misses, so that new credentials are found as often.
-        missed = (1 - RECALL) * len(scores)
-        self.threshold = float(scores[max(0, int(missed - np.sqrt(missed * RECALL)))]) if len(scores) else 1.0
+        for number in range(rounds):
+            self.learn(windows[order], labels[order], seed + number)
+        self.calibrate(self.log_odds(windows[held]), labels[held], np.ones(len(held)))
 
     def _gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         near, best, top, p = self._forward(windows)
@@ -195,12 +222,8 @@ def _characters(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[places]
 
 
-def fit_network(docs: DataFrame, fit_rows: int = FIT_ROWS) -> CharacterNetwork:
-    """Train on candidates of ``docs``, labelled by the patterns, and on generated ones.
-
-    At most ``fit_rows`` rows in all: a quarter pattern findings, a quarter other candidates,
-    taken by a hash of their text, so that copies count once, and half generated.
-    """
+def _labelled_candidates(docs: DataFrame) -> DataFrame:
+    """Each distinct window of the candidates once: seen, and label 1 if a pattern finds it anywhere."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,16 +240,60 @@ def fit_network(docs: DataFrame, fit_rows: int = FIT_ROWS) -> CharacterNetwork:
             )
 
     found = docs.select("text").mapInArrow(label, "seen binary, label int")
-    found = found.groupBy("seen").agg(F.max("label").alias("label")).withColumn("place", F.xxhash64("seen")).persist()
+    return found.groupBy("seen").agg(F.max("label").alias("label"))
+
+
+def _read_windows(seen: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(seen.to_pylist()), np.uint8).reshape(-1, WIDTH)
+
+
+def _learn_round(rows: DataFrame, network: CharacterNetwork, seed: int) -> None:
+    """Each part of ``rows`` trains a copy of the network, which then takes the mean of the copies."""
+
+    def learn(part: pa.Table) -> pa.Table:
+        # In a fixed order, so that a repeated task learns the same.
+        part = part.sort_by([("seen", "ascending"), ("label", "ascending")])
+        network.learn(_read_windows(part["seen"]), part["label"].to_numpy().astype(np.float32), seed)
+        state = network.state().astype(np.float64)
+        return pa.table({"place": np.arange(len(state), dtype=np.int32), "total": state * len(part),
+                         "rows": np.full(len(state), len(part), np.int64)})
+
+    learned = rows.groupBy("part").applyInArrow(learn, "place int, total double, rows long")
+    means = learned.groupBy("place").agg((F.sum("total") / F.sum("rows")).alias("mean")).collect()
+    network.restore(np.array([mean for _, mean in sorted(map(tuple, means))]))
+
+
+def fit_network(docs: DataFrame, fit_rows: int = FIT_ROWS) -> CharacterNetwork:
+    """Train on every distinct candidate of ``docs``, labelled by the patterns, and on generated ones.
+
+    The candidates are dealt to parts of about ``fit_rows`` / 2, and each part has as many
+    generated ones beside them. In every round, tasks train a copy of the network on each part
+    and the copies are averaged, so that memory does not grow with the documents.
+    """
+    spark = docs.sparkSession
+    found = _labelled_candidates(docs).persist()
+    parts = max(1, math.ceil(found.count() / (fit_rows // 2)))
     windows, labels = generated_credentials(fit_rows // 2)
-    for value in (0, 1):
-        rows = found.where(F.col("label") == value).orderBy("place", "seen").limit(fit_rows // 4).collect()
-        if rows:
-            windows = np.concatenate([windows, np.array([np.frombuffer(r.seen, np.uint8) for r in rows])])
-            labels = np.concatenate([labels, np.full(len(rows), value, np.float32)])
-    found.unpersist()
+    made = spark.createDataFrame(
+        [(bytearray(w.tobytes()), int(x)) for w, x in zip(windows, labels, strict=True)], "seen binary, label int")
+    made = made.crossJoin(spark.range(parts).select(F.col("id").alias("part")))
+    rows = found.withColumn("part", F.pmod(F.xxhash64("seen"), F.lit(parts))).unionByName(made)
+    rows = rows.withColumn("held", F.pmod(F.xxhash64("seen", F.lit(1)), F.lit(5)) == 0).persist()
     network = CharacterNetwork()
-    network.fit(windows, labels)
+    for number in range(ROUNDS):
+        _learn_round(rows.where("NOT held").select("part", "seen", "label"), network, number)
+
+    def odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            steps = np.floor(np.clip(network.log_odds(_read_windows(batch.column("seen"))), -60, 60) * 256)
+            yield pa.RecordBatch.from_arrays([pa.array(steps.astype(np.int32)), batch.column("label")], names=["odds", "label"])
+
+    # Log odds are counted in steps of 1/256, so all held-back rows fit in one small table.
+    held = rows.where("held").select("seen", "label").mapInArrow(odds, "odds int, label int")
+    counted = np.array(sorted(map(tuple, held.groupBy("odds", "label").count().collect())), float).reshape(-1, 3)
+    network.calibrate(counted[:, 0] / 256, counted[:, 1], counted[:, 2])
+    rows.unpersist()
+    found.unpersist()
     return network
 
 

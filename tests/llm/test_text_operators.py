@@ -307,3 +307,19 @@ def test_empty_tables(spark):
     turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert chat.conversation_digests(chat.format_windows(turns)).count() == 0
     assert len(quality.text_features(pa.array([], pa.string()))) == 0
+
+
+def test_credential_network_learns_from_every_candidate(spark, monkeypatch):
+    # Made-up addresses, each a candidate of its own.
+    docs = spark.createDataFrame([(i, f"see www-made-up-site-{i:05}") for i in range(600)], "doc_id long, text string")
+    seen, learn = [], secrets._learn_round
+
+    def watched(rows, network, seed):
+        seen.append([r["count"] for r in rows.groupBy("part").count().collect()])
+        learn(rows, network, seed)
+
+    monkeypatch.setattr(secrets, "_learn_round", watched)
+    monkeypatch.setattr(secrets, "ROUNDS", 1)
+    secrets.fit_network(docs, fit_rows=100)
+    # Twelve parts of about 50 candidates and 50 generated ones, a fifth of them held back.
+    assert len(seen[0]) == 12 and max(seen[0]) < 150 and sum(seen[0]) > 850
