@@ -134,3 +134,21 @@ def test_cuisine_pairs_are_not_shuffled_to_drop_repeats(spark, tmp_path):
     # Nothing is grouped or dealt out again once the pairs are made.
     above_join = pairs._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
     assert "Aggregate" not in above_join
+
+
+def test_each_business_meets_all_its_queries_in_a_row(spark, tmp_path):
+    asked = [(i, ("None", "1", "2")[i % 3], (-1.0, 2.5, 4.0)[i % 2 + i % 4 // 3]) for i in range(30)]
+    places = [(f"b{i}", float(i % 5 + 1), {"RestaurantsPriceRange2": str(i % 3)}) for i in range(40)]
+    spark.createDataFrame(asked, "query_id long, price_range string, rating double").write.parquet(f"{tmp_path}/search_query.parquet")
+    spark.createDataFrame(places, "business_id string, stars double, attributes map<string, string>").write.parquet(
+        f"{tmp_path}/business.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = [tuple(r) for r in search_jobs.filter_price_rating(spark, str(tmp_path), pairs_per_task=300).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(found) == sorted((q, b) for q, price, rating in asked for b, stars, has in places
+                                   if price in ("None", *has.values()) and (rating == -1 or stars >= rating))
+    names = [b for _, b in found]
+    assert 1 + sum(a != b for a, b in zip(names, names[1:])) == len(set(names))
