@@ -27,3 +27,15 @@ def test_polarity_follows_stars_negation_and_rare_words(spark):
                                  "review_id string, text string")
     found = {r.review_id: r.polarity for r in TF.sentiment_polarity(rows, lexicon).collect()}
     assert found == pytest.approx({"a": 0.8, "b": -0.8, "c": -0.4, "d": 0.0, "e": 1 / 6})
+
+
+def test_all_features_start_from_one_reading_of_the_texts(spark, monkeypatch):
+    words, reads = ["good", "bad", "soup", "bread", "wine", "late", "warm"], []
+    texts = [(f"r{i}", " ".join(words[(i * j) % 7] for j in range(1, 6)), float(i % 5 + 1), "train" if i % 3 else None)
+             for i in range(60)]
+    table = spark.createDataFrame(texts, "review_id string, text string, stars double, split string")
+    monkeypatch.setattr(feature_jobs, "all_review_text", lambda *args: reads.append(args) or table)
+    found = text_jobs.text_features(spark, "unused").collect()
+    assert len(reads) == 1 and {r.review_id for r in found} == {t[0] for t in texts}
+    weights = {(r.review_id, term): round(w, 9) for r in found for term, w in (r.tfidf or {}).items()}
+    assert weights == {(r.review_id, r.term): round(r.weight, 9) for r in feature_jobs.text_tfidf(table).collect()}
