@@ -87,3 +87,17 @@ def test_parts_of_a_forest_equal_smaller_forests(spark, tmp_path):
     for depth in (1, 3, 6):
         expected = fit(depth).transform(table).groupBy("label", "prediction").count().collect()
         assert sorted(found[1, depth]) == sorted(map(tuple, expected))
+
+
+def test_models_of_all_folds_are_scored_in_one_pass(spark):
+    rows = [(Vectors.dense([i % 5 - 2.0, i % 3 - 1.0]), float(i % 2), i % 3, i / 50) for i in range(50)]
+    table = spark.createDataFrame(rows, ["features", "label", "fold", "_u"]).repartition(7)
+    fitted = [(0.3, 0, np.array([1.0, 0.5]), 0.1), (1.0, 2, np.array([-1.0, 2.0]), -0.2)]
+    expected = {}
+    for size, f, weights, intercept in fitted:
+        for x, label, fold, u in rows:
+            if fold == f or u < size:
+                key = (size, f, "val" if fold == f else "train", label, float(x.dot(weights) + intercept > 0))
+                expected[key] = expected.get(key, 0) + 1
+    found = model_jobs._fold_predictions(table, fitted).collect()
+    assert {tuple(r)[:5]: r["count"] for r in found} == expected
