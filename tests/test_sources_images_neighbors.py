@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dinerlens.operators import images as IM
 from dinerlens.operators import neighbors as NB
+from dinerlens.plans import image_jobs
 from dinerlens.sources import files
 
 
@@ -107,6 +108,18 @@ def test_a_batch_of_images_is_passed_on_in_small_parts(spark):
     assert [path for p in parts for path in p["path"]] == files_read["path"].tolist()
 
 
+def test_resized_photos_are_listed_without_reading_the_images_back(spark, tmp_path):
+    photo = IM.encode_bmp(np.full((4, 6, 3), 9, np.uint8))
+    rows = [("a/p1.jpg", photo), ("p2.jpg", photo), ("p3.jpg", b"cut")]
+    spark.createDataFrame(rows, "path string, content binary").write.parquet(str(tmp_path / "photo_file.parquet"))
+    out = image_jobs.resize_images(spark, str(tmp_path))
+    size = 54 + 224 * 224 * 3
+    assert sorted(map(tuple, out.collect())) == [("a/p1.jpg", 224, 224, size), ("p2.jpg", 224, 224, size)]
+    assert "image" not in out._jdf.queryExecution().executedPlan().toString()
+    stored = spark.read.parquet(out.inputFiles()[0].rsplit("/", 1)[0]).select("path", "image").collect()
+    assert {r.path: IM.decode_bmp(bytes(r.image)).shape for r in stored} == {p: (224, 224, 3) for p in ("a/p1.jpg", "p2.jpg")}
+
+
 def test_activation_maps_read_one_row_per_image(spark):
     # Channel weights of the first image are 1 and -1; the second is flat.
     rows = [("a", [1.0, 0.0, 3.0, 1.0, 0.0, 5.0], [1.0, -2.0, 1.0, 0.0, 1.0, -1.0]), ("b", [2.0, 2.0], [1.0, 1.0])]
