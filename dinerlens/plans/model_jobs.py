knn_cv_accuracy: store the folds before the neighbour join reads them

Symptom: The fold accuracy shuffled several times what it reads.
Evidence: The folds were a lazy join of rows and ranks. Counting them, choosing pivots, both sides of the neighbour join and the final scores each ran that join again, five times a column.
Fix: The folds are stored once per column, with only the id, the numbers and the code that the search needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1516 -> 1324 s, shuffle 3.33 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 305 -> 186 MB; at 6 GB of input CPU 7389 -> 6296 s, shuffle 26.75 -> 15.81 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.32 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 420 -> 294 MB; with hot keys, at 1 GB of input CPU 1350 -> 1189 s, shuffle 2.79 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 272 -> 186 MB.

@@ -537,7 +537,9 @@ def knn_cv_accuracy(spark: SparkSession, root: str, k: int = 5, folds: int = 5)
     out = None
     for col in BINARY_TARGETS:
         known = rows.filter((F.col("split") == "train") & F.col(col).isNotNull())
-        folded = SM.stratified_folds(known, col, "review_id", folds)
+        # Stored, as the neighbour join reads it several times and the scores once more.
+        folded = storage.checkpoint_table(
+            SM.stratified_folds(known.select("review_id", "x", col), col, "review_id", folds))
         nn = NB.knn_join(folded, folded, "x", k, "review_id", "review_id", payload=[col], group="fold")
         pred = NB.majority_vote(nn, col).select(F.col("qid").alias("review_id"), F.col(col).alias("_pred"))
         scored = folded.join(pred, "review_id").groupBy("fold").agg(
