@@ -135,3 +135,22 @@ def test_group_rank_after_shuffle_with_wide_rows(spark):
     for _ in range(2):
         got = {r.id: r.rank for r in group_rank(shuffled, ["g"], ["v", "id"], partitions=11).select("id", "rank").collect()}
         assert got == want
+
+
+def test_a_split_with_stored_labels_computes_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # One id comes twice, one row has no label and one no id.
+    rows = [(f"r{i}", "a" if i % 4 else "b", i) for i in range(60)] + [("r1", "a", 7), ("none", None, 8), (None, "b", 9)]
+    table = spark.createDataFrame(rows, "id string, label string, more int")
+    costly = table.mapInPandas(count, table.schema)
+    found = SM.stratified_split(costly, "label", "id", labels=table.select("id", "label")).collect()
+    assert read.value == len(rows)
+    assert sorted(found, key=repr) == sorted(SM.stratified_split(table, "label", "id").collect(), key=repr)
+    ids = [row.id for row in found]
+    assert ids.count("r1") == 4 and ids.count(None) == 1 and "none" not in ids
